@@ -1,0 +1,3 @@
+"""Reference SQL for queries whose result plain SQL can state."""
+
+ORACLE_SQL: dict[str, str] = {}
