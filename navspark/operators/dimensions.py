@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from navspark.functions import sql as _q
 from navspark.functions.rules import DEFAULT_RULES, Rules, classify
 from navspark.functions.text import field, split_fields, strip
 from navspark.operators.feeds import carry_forward
@@ -235,3 +236,93 @@ def benchmark_id_for(index: DataFrame, name: str) -> DataFrame:
     if ids.isEmpty():
         raise MissingBenchmark(f"benchmark {name!r} is not in benchmark_index")
     return ids
+
+
+# ------------------------------------------------ reference SQL (DuckDB)
+
+_CLASSIFIED = f"SELECT *, {_q.classify('scheme_name', 'scheme_type')} AS benchmark_name FROM mutual_fund_scheme"
+
+CLASSIFY_SCHEMES_SQL = f"SELECT scheme_id, scheme_code, benchmark_name FROM ({_CLASSIFIED})"
+
+MAP_SCHEMES_SQL = f"""
+SELECT c.scheme_id, c.scheme_code, b.benchmark_id FROM ({_CLASSIFIED}) c
+JOIN benchmark_index b ON b.benchmark_name = c.benchmark_name
+"""
+
+_STATUS = f"""
+SELECT c.*, CASE WHEN c.benchmark_name IS NULL THEN 'no_rule'
+                 WHEN c.benchmark_name IN (SELECT benchmark_name FROM benchmark_index) THEN 'mapped'
+                 ELSE 'unknown_benchmark' END AS status
+FROM ({_CLASSIFIED}) c
+"""
+
+MAPPING_COVERAGE_SQL = f"""
+SELECT count(*) AS schemes, count(*) FILTER (WHERE status = 'mapped') AS mapped,
+       count(*) FILTER (WHERE status = 'no_rule') AS unclassified,
+       count(*) FILTER (WHERE status = 'unknown_benchmark') AS unknown_benchmark
+FROM ({_STATUS})
+"""
+
+UNMAPPED_SCHEMES_SQL = f"""
+SELECT scheme_id, scheme_code, status AS reason, benchmark_name FROM ({_STATUS}) WHERE status <> 'mapped'
+"""
+
+_FRESH = f"SELECT DISTINCT scheme_code, benchmark_id FROM ({MAP_SCHEMES_SQL})"
+
+MAPPING_DRIFT_SQL = f"""
+(SELECT scheme_code, benchmark_id, 'stored_only' AS side FROM
+   (SELECT scheme_code, benchmark_id FROM scheme_benchmark_mapping EXCEPT SELECT * FROM ({_FRESH})))
+UNION ALL
+(SELECT scheme_code, benchmark_id, 'fresh_only' AS side FROM
+   (SELECT * FROM ({_FRESH}) EXCEPT SELECT scheme_code, benchmark_id FROM scheme_benchmark_mapping))
+"""
+
+NEW_MAPPING_KEYS_SQL = f"""
+SELECT * FROM ({_FRESH}) f WHERE f.scheme_code NOT IN (SELECT scheme_code FROM scheme_benchmark_mapping)
+"""
+
+LIST_SCHEMES_SQL = """
+SELECT scheme_id, scheme_code, scheme_name, scheme_type FROM mutual_fund_scheme ORDER BY scheme_code, scheme_id
+"""
+
+SCHEME_DIMENSION_CONFLICTS_SQL = """
+SELECT scheme_code, count(*) AS copies, count(DISTINCT scheme_name) AS names, count(DISTINCT scheme_type) AS types,
+       count(DISTINCT company_id) AS companies
+FROM mutual_fund_scheme GROUP BY scheme_code HAVING count(*) >= 2
+"""
+
+LOOKUP_BENCHMARKS_SQL = """
+SELECT benchmark_name, benchmark_id FROM benchmark_index
+WHERE benchmark_name IN ('NIFTY 50', 'BSE Sensex', 'NIFTY Next 50', 'NIFTY Smallcap 100')
+"""
+
+_COMPANY_LINES = f"""
+SELECT path, line_no, {_q.strip('line')} AS company_name FROM nav_feed_lines
+WHERE starts_with(path, 'landing/amfi/latest/') AND NOT contains(line, ';') AND {_q.strip('line')} <> ''
+"""
+
+EXTRACT_COMPANIES_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY min(path || chr(1) || lpad(CAST(line_no AS VARCHAR), 20, '0'))) AS BIGINT)
+         AS company_id, company_name
+FROM ({_COMPANY_LINES}) GROUP BY company_name
+"""
+
+_SCHEME_LINES = f"""
+WITH l AS (SELECT path, line_no, line, {_q.fields('line')} AS f,
+                  CASE WHEN NOT contains(line, ';') AND {_q.strip('line')} <> '' THEN {_q.strip('line')} END AS co
+           FROM nav_feed_lines WHERE starts_with(path, 'landing/amfi/latest/')),
+c AS (SELECT *, last_value(co IGNORE NULLS) OVER (PARTITION BY path ORDER BY line_no
+                 ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS company_name FROM l)
+SELECT path, line_no, try_cast({_q.fld('f', 0)} AS BIGINT) AS scheme_code, {_q.fld('f', 3)} AS scheme_name,
+       nullif({_q.fld('f', 1)}, '') AS scheme_type, company_name
+FROM c WHERE len(f) >= 4 AND regexp_full_match({_q.fld('f', 0)}, '[0-9]+') AND {_q.fld('f', 3)} <> ''
+  AND company_name IS NOT NULL
+"""
+
+EXTRACT_SCHEMES_SQL = _SCHEME_LINES
+
+ATTACH_COMPANY_ID_SQL = f"""
+SELECT s.path, s.line_no, s.scheme_code, c.company_id FROM ({_SCHEME_LINES}) s
+JOIN (SELECT company_name, min(company_id) AS company_id FROM mutual_fund_company GROUP BY company_name) c
+  USING (company_name)
+"""

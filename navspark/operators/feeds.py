@@ -13,6 +13,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from navspark.functions import sql as _q
 from navspark.functions.text import (
     as_feed_date,
     as_integer,
@@ -325,3 +326,144 @@ def parse_sectioned(lines: DataFrame, file_date: Column) -> DataFrame:
 
 def with_dialect(d: Dialect, **changes) -> Dialect:
     return replace(d, **changes)
+
+
+# ------------------------------------------------ reference SQL (DuckDB)
+
+
+def _dialect_sql(where: str, d: Dialect, out: str, history_files: bool = False, amc: str = "0") -> str:
+    """Reference SQL for a non-quoting dialect: kept lines with values."""
+    toks = ", ".join(f"'{t}'" for t in d.null_tokens) or "NULL"
+    x4, x5, x6 = (_q.fld("f", i) for i in (4, 5, 6))
+    date_raw = _q.last("f") if d.date_field is None else _q.fld("f", d.date_field)
+
+    def val(x: str) -> str:
+        return f"CASE WHEN {x} IN ({toks}) THEN NULL ELSE {_q.decimal(x)} END"
+
+    def ok(x: str) -> str:
+        if d.bad_number == "null":
+            return "TRUE"
+        return f"({x} IS NULL OR {x} IN ({toks}) OR {_q.decimal(x)} IS NOT NULL)"
+
+    if d.prices == "none":
+        rep = sale = "CAST(NULL AS DECIMAL(10,4))"
+        checks = ok(x4)
+    else:
+        rep, sale = val(x5), val(x6)
+        checks = f"{ok(x4)} AND {ok(x5)} AND {ok(x6)}"
+    if d.nav_required:
+        checks += f" AND {val(x4)} IS NOT NULL"
+    files = ""
+    amc_expr = amc
+    if history_files:
+        files = (
+            " AND starts_with(regexp_extract(path, '([^/]*)$', 1), 'mf_') AND ends_with(path, '.txt')"
+            " AND regexp_extract(regexp_extract(path, '([^/]*)$', 1), '^mf_([0-9]+)[._]', 1) <> ''"
+        )
+        amc_expr = "try_cast(regexp_extract(regexp_extract(path, '([^/]*)$', 1), '^mf_([0-9]+)[._]', 1) AS BIGINT)"
+    skip = " AND line_no <> 1" if d.skip == "line1" else ""
+    return f"""
+WITH l AS (SELECT path, line_no, line, {_q.fields('line')} AS f FROM nav_feed_lines WHERE {where}{files}{skip})
+SELECT {out} FROM (
+  SELECT path, line_no, {_q.integer(_q.fld('f', 0))} AS scheme_code, {_q.fld('f', 3)} AS scheme_name,
+         {_q.feed_date(date_raw)} AS nav_date, {val(x4)} AS nav, {rep} AS repurchase_price,
+         {sale} AS sale_price, CAST({amc_expr} AS BIGINT) AS amc_code
+  FROM l WHERE len(f) >= {d.min_fields} AND {_q.integer(_q.fld('f', 0))} IS NOT NULL
+    AND {_q.feed_date(date_raw)} IS NOT NULL AND {checks}
+) q
+"""
+
+
+_LATEST = "starts_with(path, 'landing/amfi/latest/')"
+_HIST = "starts_with(path, 'landing/amfi/history/')"
+_NAMED = "path, line_no, scheme_code, scheme_name, nav_date, nav, repurchase_price, sale_price, amc_code"
+_UNNAMED = "path, line_no, scheme_code, nav_date, nav, repurchase_price, sale_price, amc_code"
+
+PARSE_SNAPSHOT_SQL = _dialect_sql(_LATEST, SNAPSHOT, "path, line_no, scheme_code, scheme_name, nav_date, nav")
+PARSE_NAV_DAILY_SPLIT_SQL = _dialect_sql(_LATEST, DAILY_SPLIT, _NAMED)
+PARSE_NAV_BACKFILL_SQL = (
+    _dialect_sql(_LATEST, BACKFILL, _UNNAMED) + " WHERE nav_date BETWEEN DATE '2025-12-22' AND DATE '2025-12-31'"
+)
+PARSE_NAV_HISTORY_SQL = _dialect_sql(_HIST, HISTORY, _UNNAMED, history_files=True)
+PARSE_NAV_HISTORY_LENIENT_SQL = _dialect_sql(_HIST, HISTORY_LENIENT, _NAMED, history_files=True)
+PARSE_NAV_HISTORY_STRICT_SQL = _dialect_sql(_HIST, HISTORY_STRICT, _NAMED, history_files=True)
+
+TAG_FEED_LINES_SQL = f"""
+WITH l AS (SELECT path, line_no, line, {_q.fields('line')} AS f FROM nav_feed_lines)
+SELECT path, line_no,
+  CASE WHEN {_q.strip('line')} = '' THEN 'blank'
+       WHEN lower({_q.fld('f', 0)}) = 'scheme code' THEN 'header'
+       WHEN NOT contains(line, ';') THEN 'company'
+       WHEN len(f) >= 2 AND regexp_full_match({_q.fld('f', 0)}, '[0-9]{{1,3}}') THEN 'amc'
+       WHEN len(f) >= 4 AND regexp_full_match({_q.fld('f', 0)}, '[0-9]{{4,}}') THEN 'scheme'
+       ELSE 'other' END AS kind,
+  CAST(len(f) AS INTEGER) AS n_fields
+FROM l
+"""
+
+PROFILE_FEED_SQL = f"""
+WITH t AS ({TAG_FEED_LINES_SQL}),
+g AS (SELECT path, kind, n_fields, count(*) AS lines FROM t GROUP BY ALL)
+SELECT path, kind, n_fields, lines, sum(lines) OVER (PARTITION BY path) AS total_lines FROM g
+"""
+
+_HIST_CLASSIFIED = f"""
+WITH l AS (SELECT path, line_no, line, {_q.fields('line')} AS f, regexp_extract(path, '([^/]*)$', 1) AS fname
+           FROM nav_feed_lines WHERE {_HIST})
+SELECT path, line_no,
+  CASE WHEN NOT (starts_with(fname, 'mf_') AND ends_with(fname, '.txt')
+                 AND regexp_extract(fname, '^mf_([0-9]+)[._]', 1) <> '') THEN 'file_skipped'
+       WHEN {_q.strip('line')} = '' THEN 'blank'
+       WHEN len(f) < 5 THEN 'too_few_fields'
+       WHEN {_q.integer(_q.fld('f', 0))} IS NULL THEN 'bad_code'
+       WHEN {_q.feed_date(_q.last('f'))} IS NULL THEN 'bad_date'
+       WHEN NOT ({' AND '.join(f"({_q.fld('f', i)} IS NULL OR {_q.fld('f', i)} IN ('', 'N.A.') OR {_q.decimal(_q.fld('f', i))} IS NOT NULL)" for i in (4, 5, 6))})
+         THEN 'bad_number' END AS reason
+FROM l
+"""
+
+REJECTED_LINES_SQL = f"SELECT path, line_no, reason FROM ({_HIST_CLASSIFIED}) WHERE reason IS NOT NULL"
+
+LOAD_SUMMARY_SQL = f"""
+WITH c AS (SELECT * FROM ({_HIST_CLASSIFIED}) WHERE reason IS DISTINCT FROM 'file_skipped'),
+p AS (SELECT path, count(*) FILTER (WHERE reason IS NULL) AS rows_loaded,
+             count(*) FILTER (WHERE reason IS NOT NULL) AS lines_skipped FROM c GROUP BY path)
+SELECT path, rows_loaded, lines_skipped, CAST(NULL AS BIGINT) AS files_read, CAST(NULL AS BIGINT) AS files_with_rows FROM p
+UNION ALL
+SELECT NULL, coalesce(sum(rows_loaded), 0), coalesce(sum(lines_skipped), 0), count(*),
+       count(*) FILTER (WHERE rows_loaded > 0) FROM p
+"""
+
+DATED_FEED_FILES_SQL = """
+WITH f AS (SELECT path, CASE WHEN regexp_full_match(regexp_extract(path, 'NAVAll_([^/]*)\\.txt$', 1),
+                                                    '[0-9]{1,2}-[A-Za-z]{3}-[0-9]{4}')
+                             THEN CAST(try_strptime(regexp_extract(path, 'NAVAll_([^/]*)\\.txt$', 1), '%d-%b-%Y') AS DATE)
+                        END AS feed_date
+           FROM nav_feed_lines
+           WHERE starts_with(path, 'landing/amfi/dated/')
+             AND regexp_full_match(regexp_extract(path, '([^/]*)$', 1), 'NAVAll_.+\\.txt')),
+g AS (SELECT feed_date, count(DISTINCT path) AS files, count(*) AS lines FROM f WHERE feed_date IS NOT NULL GROUP BY 1),
+d AS (SELECT CAST(unnest(generate_series(DATE '2025-12-15', DATE '2025-12-31', INTERVAL 1 DAY)) AS DATE) AS feed_date)
+SELECT d.feed_date, coalesce(g.files, 0) AS files, coalesce(g.lines, 0) AS lines FROM d LEFT JOIN g USING (feed_date)
+"""
+
+PARSE_SECTIONED_SQL = f"""
+WITH l AS (SELECT path, line_no, {_q.fields('line')} AS f,
+                  CAST(try_strptime(regexp_extract(path, 'NAVAll_([^/]*)\\.txt$', 1), '%d-%b-%Y') AS DATE) AS fd
+           FROM nav_feed_lines
+           WHERE starts_with(path, 'landing/amfi/dated/')
+             AND regexp_full_match(regexp_extract(path, '([^/]*)$', 1), 'NAVAll_[0-9]{{1,2}}-[A-Za-z]{{3}}-[0-9]{{4}}\\.txt')),
+a AS (SELECT *, last_value(CASE WHEN len(f) >= 2 AND regexp_full_match({_q.fld('f', 0)}, '[0-9]{{1,3}}')
+                                THEN CAST({_q.fld('f', 0)} AS BIGINT) END IGNORE NULLS)
+                OVER (PARTITION BY path ORDER BY line_no ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS amc
+      FROM l WHERE fd IS NOT NULL),
+s AS (SELECT *, {_q.decimal(_q.fld('f', 4))} AS v4, {_q.decimal(_q.fld('f', 5))} AS v5, {_q.decimal(_q.fld('f', 6))} AS v6,
+             {_q.decimal(_q.fld('f', 7))} AS v7, {_q.decimal(_q.fld('f', 8))} AS v8
+      FROM a WHERE len(f) >= 6 AND regexp_full_match({_q.fld('f', 0)}, '[0-9]{{4,}}') AND amc IS NOT NULL)
+SELECT path, line_no, CAST({_q.fld('f', 0)} AS BIGINT) AS scheme_code, fd AS nav_date,
+       coalesce(v4, v5, v6) AS nav,
+       CASE WHEN v4 IS NOT NULL THEN v5 WHEN v5 IS NOT NULL THEN v6 ELSE v7 END AS repurchase_price,
+       CASE WHEN v4 IS NOT NULL THEN v6 WHEN v5 IS NOT NULL THEN v7 ELSE v8 END AS sale_price,
+       amc AS amc_code
+FROM s WHERE coalesce(v4, v5, v6) IS NOT NULL
+"""

@@ -134,3 +134,15 @@ def feed_vs_history_diff(feed: DataFrame, history: DataFrame) -> DataFrame:
         .otherwise("same")
     )
     return j.select("scheme_code", "nav_date", status.alias("status"), "feed_nav", "stored_nav")
+
+
+# ------------------------------------------------ reference SQL (DuckDB)
+
+UPSERT_COUNTS_SQL = """
+WITH b AS (SELECT scheme_code, nav_date, count(*) AS k FROM current_nav GROUP BY 1, 2),
+t AS (SELECT scheme_code, nav_date, count(*) AS k FROM nav_history GROUP BY 1, 2)
+SELECT CAST(sum(b.k) AS BIGINT) AS staged, count(*) AS batch_keys, CAST(coalesce(sum(t.k), 0) AS BIGINT) AS updated,
+       count(*) FILTER (WHERE t.k IS NULL) AS inserted,
+       CAST(coalesce(sum(t.k), 0) AS BIGINT) + count(*) FILTER (WHERE t.k IS NULL) AS affected
+FROM b LEFT JOIN t USING (scheme_code, nav_date)
+"""

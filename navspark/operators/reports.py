@@ -182,3 +182,94 @@ def dated_feed_files(lines: DataFrame, start: date, end: date) -> DataFrame:
     return days.join(per, "feed_date", "left").select(
         "feed_date", F.coalesce("files", F.lit(0)).cast("bigint").alias("files"), F.coalesce("lines", F.lit(0)).cast("bigint").alias("lines")
     )
+
+
+# ------------------------------------------------ reference SQL (DuckDB)
+
+AMC_SUMMARY_SQL = """
+SELECT amc_code, count(*) AS rows, count(DISTINCT scheme_code) AS schemes,
+       min(nav_date) AS first_date, max(nav_date) AS last_date,
+       count(*) FILTER (WHERE nav IS NULL) AS null_navs
+FROM nav_history GROUP BY amc_code
+"""
+
+DISTINCT_COUNTS_SQL = """
+SELECT count(DISTINCT scheme_code) AS schemes, count(DISTINCT amc_code) AS amc_codes FROM nav_history
+"""
+
+ROWS_BY_DATE_SQL = "SELECT nav_date, count(*) AS rows FROM nav_history GROUP BY nav_date ORDER BY nav_date DESC"
+
+DUPLICATE_NAV_KEYS_SQL = """
+SELECT scheme_code, nav_date, count(*) AS copies,
+       arg_min_null(nav, nav_id) AS first_nav, arg_max_null(nav, nav_id) AS last_nav,
+       arg_min_null(nav, nav_id) IS DISTINCT FROM arg_max_null(nav, nav_id) AS restated
+FROM nav_history GROUP BY scheme_code, nav_date HAVING count(*) >= 2
+"""
+
+DEDUPE_NAV_HISTORY_SQL = """
+SELECT nav_id, scheme_code, nav_date, nav, repurchase_price, sale_price, amc_code, created_at
+FROM nav_history
+QUALIFY row_number() OVER (PARTITION BY scheme_code, nav_date ORDER BY nav_id DESC) = 1
+"""
+
+LATEST_NAV_PER_SCHEME_SQL = """
+SELECT scheme_code, nav_date, nav, repurchase_price, sale_price, amc_code, nav_id FROM current_nav
+QUALIFY row_number() OVER (PARTITION BY scheme_code ORDER BY nav_date DESC, nav_id DESC) = 1
+"""
+
+TARGET_DATE_SQL = "SELECT coalesce(max(nav_date), DATE '2025-12-22') AS target_date FROM current_nav"
+
+TABLE_COUNTS_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, count(*) AS row_count, "
+    f"CASE WHEN '{t}' = 'nav_history' AND count(*) = 0 THEN 'error' ELSE 'ok' END AS status FROM {t}"
+    for t in (
+        "mutual_fund_company",
+        "mutual_fund_scheme",
+        "nav_history",
+        "current_nav",
+        "scheme_benchmark_mapping",
+        "benchmark_index",
+        "benchmark_history",
+    )
+)
+
+NAV_GAPS_SQL = """
+WITH d AS (SELECT DISTINCT scheme_code, nav_date FROM nav_history),
+g AS (SELECT scheme_code, lag(nav_date) OVER (PARTITION BY scheme_code ORDER BY nav_date) AS prev_date,
+             nav_date AS next_date FROM d)
+SELECT scheme_code, prev_date, next_date, CAST(next_date - prev_date AS INTEGER) AS gap_days
+FROM g WHERE next_date - prev_date > 7
+"""
+
+STALE_SCHEMES_SQL = """
+WITH last AS (SELECT scheme_code, max(nav_date) AS last_nav_date FROM nav_history
+              WHERE nav IS NOT NULL AND nav_date <= DATE '2025-12-19' GROUP BY scheme_code)
+SELECT s.scheme_code, l.last_nav_date
+FROM (SELECT DISTINCT scheme_code FROM mutual_fund_scheme) s LEFT JOIN last l USING (scheme_code)
+WHERE l.last_nav_date IS NULL OR l.last_nav_date < DATE '2025-12-12'
+"""
+
+CURRENT_HISTORY_MISMATCH_SQL = """
+WITH r AS (SELECT min(nav_date) AS lo, max(nav_date) AS hi FROM current_nav),
+c AS (SELECT scheme_code, nav_date, nav FROM current_nav, r WHERE nav_date BETWEEN lo AND hi
+      QUALIFY row_number() OVER (PARTITION BY scheme_code, nav_date ORDER BY nav_id DESC) = 1),
+h AS (SELECT scheme_code, nav_date, nav FROM nav_history, r WHERE nav_date BETWEEN lo AND hi
+      QUALIFY row_number() OVER (PARTITION BY scheme_code, nav_date ORDER BY nav_id DESC) = 1)
+SELECT coalesce(c.scheme_code, h.scheme_code) AS scheme_code, coalesce(c.nav_date, h.nav_date) AS nav_date,
+       CASE WHEN h.scheme_code IS NULL THEN 'only_current' WHEN c.scheme_code IS NULL THEN 'only_history'
+            ELSE 'nav_differs' END AS status,
+       c.nav AS current_value, h.nav AS history_value
+FROM c FULL OUTER JOIN h ON c.scheme_code = h.scheme_code AND c.nav_date = h.nav_date
+WHERE h.scheme_code IS NULL OR c.scheme_code IS NULL OR c.nav IS DISTINCT FROM h.nav
+"""
+
+HISTORY_FOLDER_FILES_SQL = """
+WITH p AS (SELECT path, count(*) AS line_count, regexp_extract(path, '([^/]*)$', 1) AS file_name
+           FROM nav_feed_lines WHERE starts_with(path, 'landing/amfi/history/') GROUP BY path)
+SELECT path, file_name,
+       try_cast(nullif(regexp_extract(file_name, '^mf_([0-9]+)[._]', 1), '') AS BIGINT) AS amc_code,
+       starts_with(file_name, 'mf_') AND ends_with(file_name, '.txt')
+         AND regexp_extract(file_name, '^mf_([0-9]+)[._]', 1) <> '' AS accepted,
+       line_count
+FROM p
+"""

@@ -14,6 +14,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from navspark.functions import sql as _q
 from navspark.functions.returns import day_return, growth_from_start, pct_change, series_window
 from navspark.operators.ids import keep_last
 from navspark.operators.topk import top_k_per_group
@@ -252,3 +253,92 @@ def trailing_period_returns(nav: DataFrame, as_of: date, months: tuple[int, ...]
         "end_date",
         *[pct_change(F.col("_end"), F.col(f"_s{m}")).alias(f"ret_{m}m") for m in months],
     )
+
+
+# ------------------------------------------------ reference SQL (DuckDB)
+
+RECOMPUTE_RETURNS_SQL = f"""
+WITH s AS ({_q.NAV_LAST})
+SELECT scheme_code, nav_date, nav,
+       {_q.pct("nav", "first_value(nav) OVER w")} AS growth_from_start_pct,
+       coalesce({_q.pct("nav", "lag(nav) OVER w")}, 0) AS day_return_pct
+FROM s WINDOW w AS (PARTITION BY scheme_code ORDER BY nav_date)
+"""
+
+BENCHMARK_GROWTH_SQL = f"""
+WITH s AS ({_q.INDEX_LAST})
+SELECT benchmark_id, index_date, {_q.pct("index_value", "first_value(index_value) OVER w")} AS growth_from_start_pct
+FROM s WINDOW w AS (PARTITION BY benchmark_id ORDER BY index_date)
+"""
+
+MIRROR_RETURNS_SQL = f"""
+WITH t AS (SELECT coalesce(max(nav_date), DATE '2025-12-22') AS t FROM current_nav),
+s AS (SELECT n.* FROM ({_q.NAV_LAST}) n, t WHERE n.nav_date <= t.t),
+r AS (SELECT scheme_code, nav_date,
+             {_q.pct("nav", "first_value(nav) OVER w")} AS growth_from_start_pct,
+             coalesce({_q.pct("nav", "lag(nav) OVER w")}, 0) AS day_return_pct
+      FROM s WINDOW w AS (PARTITION BY scheme_code ORDER BY nav_date))
+SELECT c.nav_id, c.scheme_code, c.nav_date, r.growth_from_start_pct, r.day_return_pct
+FROM current_nav c JOIN t ON c.nav_date = t.t
+LEFT JOIN r ON r.scheme_code = c.scheme_code AND r.nav_date = c.nav_date
+"""
+
+COMPARE_TO_BENCHMARK_SQL = """
+SELECT n.scheme_code, s.scheme_name, n.nav_date, n.nav, b.index_value
+FROM nav_history n
+JOIN mutual_fund_scheme s ON s.scheme_code = n.scheme_code
+JOIN scheme_benchmark_mapping m ON m.scheme_code = n.scheme_code
+JOIN benchmark_history b ON b.benchmark_id = m.benchmark_id AND b.index_date = n.nav_date
+WHERE n.nav_date >= DATE '2025-11-19'
+"""
+
+GROWTH_COMPARISON_SQL = f"""
+WITH f AS (SELECT scheme_code, nav_date, nav,
+                  {_q.pct("nav", "first_value(nav) OVER (PARTITION BY scheme_code ORDER BY nav_date)")} AS fund_growth_pct
+           FROM ({_q.NAV_LAST})),
+b AS (SELECT benchmark_id, index_date, index_value,
+             {_q.pct("index_value", "first_value(index_value) OVER (PARTITION BY benchmark_id ORDER BY index_date)")}
+               AS bench_growth_pct
+      FROM ({_q.INDEX_LAST})),
+p AS (SELECT DISTINCT scheme_code, benchmark_id FROM scheme_benchmark_mapping),
+j AS (SELECT f.scheme_code, p.benchmark_id, f.nav_date, f.nav, b.index_value, f.fund_growth_pct, b.bench_growth_pct
+      FROM f JOIN p USING (scheme_code) JOIN b ON b.benchmark_id = p.benchmark_id AND b.index_date = f.nav_date),
+base AS (SELECT scheme_code, benchmark_id, arg_min(nav, nav_date) AS bn, arg_min(index_value, nav_date) AS bv,
+                min(nav_date) AS bd
+         FROM j WHERE nav IS NOT NULL AND nav <> 0 AND index_value IS NOT NULL AND index_value <> 0
+         GROUP BY scheme_code, benchmark_id),
+r AS (SELECT j.*, CASE WHEN j.nav_date >= base.bd THEN {_q.pct("j.nav", "base.bn")} END AS fund_rebased_pct,
+             CASE WHEN j.nav_date >= base.bd THEN {_q.pct("j.index_value", "base.bv")} END AS bench_rebased_pct
+      FROM j LEFT JOIN base USING (scheme_code, benchmark_id))
+SELECT scheme_code, benchmark_id, nav_date, fund_growth_pct, bench_growth_pct, fund_rebased_pct, bench_rebased_pct,
+       fund_rebased_pct - bench_rebased_pct AS excess_pct
+FROM r
+"""
+
+TOP_FUNDS_VS_BENCHMARK_SQL = f"""
+WITH n AS (SELECT * FROM ({_q.NAV_LAST}) WHERE nav_date BETWEEN DATE '2025-11-19' AND DATE '2025-12-19'),
+b AS (SELECT * FROM ({_q.INDEX_LAST}) WHERE index_date BETWEEN DATE '2025-11-19' AND DATE '2025-12-19'),
+p AS (SELECT DISTINCT scheme_code, benchmark_id FROM scheme_benchmark_mapping),
+j AS (SELECT p.scheme_code, p.benchmark_id, n.nav_date, n.nav, b.index_value
+      FROM n JOIN p USING (scheme_code) JOIN b ON b.benchmark_id = p.benchmark_id AND b.index_date = n.nav_date
+      WHERE n.nav <> 0 AND b.index_value <> 0),
+e AS (SELECT scheme_code, benchmark_id, count(*) AS k,
+             {_q.pct("arg_max(nav, nav_date)", "arg_min(nav, nav_date)")} AS fund_ret_pct,
+             {_q.pct("arg_max(index_value, nav_date)", "arg_min(index_value, nav_date)")} AS bench_ret_pct
+      FROM j GROUP BY scheme_code, benchmark_id HAVING count(*) >= 2),
+x AS (SELECT *, fund_ret_pct - bench_ret_pct AS excess_pct,
+             CAST(row_number() OVER (PARTITION BY benchmark_id ORDER BY fund_ret_pct - bench_ret_pct DESC, scheme_code)
+                  AS INTEGER) AS rank
+      FROM e)
+SELECT benchmark_id, rank, scheme_code, fund_ret_pct, bench_ret_pct, excess_pct FROM x WHERE rank <= 10
+"""
+
+_RET_SEP = ",\n"
+_RET_TAIL = "\nFROM s GROUP BY scheme_code\n"
+TRAILING_PERIOD_RETURNS_SQL = f"""
+WITH s AS (SELECT * FROM ({_q.NAV_LAST}) WHERE nav IS NOT NULL AND nav_date <= DATE '2025-12-19')
+SELECT scheme_code, max(nav_date) AS end_date,
+""" + _RET_SEP.join(
+    f"""  {_q.pct("arg_max(nav, nav_date)", f"arg_max(nav, nav_date) FILTER (WHERE nav_date <= DATE '2025-12-19' - INTERVAL {m} MONTH)")} AS ret_{m}m"""
+    for m in (1, 3, 6, 12, 36)
+) + _RET_TAIL
