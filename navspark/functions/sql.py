@@ -18,6 +18,13 @@ def fields(line: str) -> str:
     return f"list_transform(string_split({line}, ';'), lambda f: {strip('f')})"
 
 
+def quoted_fields(line: str) -> str:
+    """Split honouring double quotes, unquote, then strip each field."""
+    parts = f"""regexp_extract_all({line} || ';', '("(?:[^"]|"")*"|[^;]*);', 1)"""
+    unq = "CASE WHEN regexp_full_match(p, '\"(.*)\"', 's') THEN replace(substr(p, 2, length(p) - 2), '\"\"', '\"') ELSE p END"
+    return f"list_transform({parts}, lambda p: {strip(unq)})"
+
+
 def fld(fs: str, i: int) -> str:
     """Zero-based field ``i`` of a list, NULL past the end."""
     return f"list_extract({fs}, {i + 1})"

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 # Characters removed from both ends of a field: space, tab and carriage return.
 _EDGE_WS = r"^[ \t\r]+|[ \t\r]+$"
-# A ';' outside double quotes: an even number of quotes follows it.
-_UNQUOTED_SEMI = ';(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# One field and its ';' terminator: a double-quoted field (a doubled quote
+# inside stands for one quote) or a run of characters other than ';'.
+_QUOTED_FIELD = '("(?:[^"]|"")*"|[^;]*);'
 # Plain decimal: optional sign, digits, optional fraction.
 PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?$"
 INTEGER = r"^[+-]?[0-9]+$"
@@ -37,7 +38,7 @@ def split_fields(line: Column, quoted: bool = False) -> Column:
     if not quoted:
         parts = F.split(line, ";", -1)
         return F.transform(parts, strip)
-    parts = F.split(line, _UNQUOTED_SEMI, -1)
+    parts = F.regexp_extract_all(F.concat(line, F.lit(";")), F.lit(_QUOTED_FIELD), 1)
 
     def unquote(p: Column) -> Column:
         inner = F.regexp_extract(p, r'^"(.*)"$', 1)

@@ -332,9 +332,14 @@ def with_dialect(d: Dialect, **changes) -> Dialect:
 
 
 def _dialect_sql(where: str, d: Dialect, out: str, history_files: bool = False, amc: str = "0") -> str:
-    """Reference SQL for a non-quoting dialect: kept lines with values."""
+    """Reference SQL for a dialect: its kept lines with typed values."""
     toks = ", ".join(f"'{t}'" for t in d.null_tokens) or "NULL"
-    x4, x5, x6 = (_q.fld("f", i) for i in (4, 5, 6))
+    x4 = _q.fld("f", 4)
+    if d.prices == "not_last":
+        x5 = f"CASE WHEN len(f) > 6 THEN {_q.fld('f', 5)} END"
+        x6 = f"CASE WHEN len(f) > 7 THEN {_q.fld('f', 6)} END"
+    else:
+        x5, x6 = _q.fld("f", 5), _q.fld("f", 6)
     date_raw = _q.last("f") if d.date_field is None else _q.fld("f", d.date_field)
 
     def val(x: str) -> str:
@@ -353,17 +358,26 @@ def _dialect_sql(where: str, d: Dialect, out: str, history_files: bool = False,
         checks = f"{ok(x4)} AND {ok(x5)} AND {ok(x6)}"
     if d.nav_required:
         checks += f" AND {val(x4)} IS NOT NULL"
+    fname = "regexp_extract(path, '([^/]*)$', 1)"
     files = ""
     amc_expr = amc
     if history_files:
         files = (
-            " AND starts_with(regexp_extract(path, '([^/]*)$', 1), 'mf_') AND ends_with(path, '.txt')"
-            " AND regexp_extract(regexp_extract(path, '([^/]*)$', 1), '^mf_([0-9]+)[._]', 1) <> ''"
+            f" AND starts_with({fname}, 'mf_') AND ends_with({fname}, '.txt')"
+            f" AND regexp_extract({fname}, '^mf_([0-9]+)[._]', 1) <> ''"
+        )
+        amc_expr = f"try_cast(regexp_extract({fname}, '^mf_([0-9]+)[._]', 1) AS BIGINT)"
+    skip = ""
+    if d.skip == "line1":
+        skip = " AND line_no <> 1"
+    elif d.skip == "first_nonempty":
+        skip = (
+            " AND (path, line_no) NOT IN (SELECT (path, min(line_no)) FROM nav_feed_lines"
+            f" WHERE {_q.strip('line')} <> '' GROUP BY path)"
         )
-        amc_expr = "try_cast(regexp_extract(regexp_extract(path, '([^/]*)$', 1), '^mf_([0-9]+)[._]', 1) AS BIGINT)"
-    skip = " AND line_no <> 1" if d.skip == "line1" else ""
+    split = _q.quoted_fields("line") if d.quoted else _q.fields("line")
     return f"""
-WITH l AS (SELECT path, line_no, line, {_q.fields('line')} AS f FROM nav_feed_lines WHERE {where}{files}{skip})
+WITH l AS (SELECT path, line_no, line, {split} AS f FROM nav_feed_lines WHERE {where}{files}{skip})
 SELECT {out} FROM (
   SELECT path, line_no, {_q.integer(_q.fld('f', 0))} AS scheme_code, {_q.fld('f', 3)} AS scheme_name,
          {_q.feed_date(date_raw)} AS nav_date, {val(x4)} AS nav, {rep} AS repurchase_price,
@@ -387,6 +401,10 @@ PARSE_NAV_BACKFILL_SQL = (
 PARSE_NAV_HISTORY_SQL = _dialect_sql(_HIST, HISTORY, _UNNAMED, history_files=True)
 PARSE_NAV_HISTORY_LENIENT_SQL = _dialect_sql(_HIST, HISTORY_LENIENT, _NAMED, history_files=True)
 PARSE_NAV_HISTORY_STRICT_SQL = _dialect_sql(_HIST, HISTORY_STRICT, _NAMED, history_files=True)
+PARSE_NAV_DAILY_CSV_SQL = _dialect_sql(_LATEST, DAILY_CSV, _NAMED)
+PARSE_NAV_AUTO_SQL = _dialect_sql(
+    "TRUE", AUTO, "path, line_no, scheme_code, scheme_name, nav_date, nav, repurchase_price, sale_price"
+)
 
 TAG_FEED_LINES_SQL = f"""
 WITH l AS (SELECT path, line_no, line, {_q.fields('line')} AS f FROM nav_feed_lines)
