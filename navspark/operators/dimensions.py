@@ -12,6 +12,7 @@ from navspark.functions.rules import DEFAULT_RULES, Rules, classify
 from navspark.functions.text import field, split_fields, strip
 from navspark.operators.feeds import carry_forward
 from navspark.operators.ids import assign_sequential_ids
+from navspark.operators.sizing import small
 
 
 class EmptyBenchmarkIndex(ValueError):
@@ -140,11 +141,11 @@ def require_benchmarks(index: DataFrame) -> None:
 
 def map_schemes(schemes: DataFrame, index: DataFrame, rules: Rules = DEFAULT_RULES, check: bool = True) -> DataFrame:
     """Classified schemes joined to benchmark ids by exact name. The index is
-    a handful of benchmarks, so it is broadcast."""
+    a handful of benchmarks, so it is broadcast once its size is checked."""
     if check:
         require_benchmarks(index)
     names = index.select("benchmark_name", "benchmark_id")
-    return classify_schemes(schemes, rules).join(F.broadcast(names), "benchmark_name").select(
+    return classify_schemes(schemes, rules).join(small(names), "benchmark_name").select(
         "scheme_id", "scheme_code", "benchmark_id"
     )
 
@@ -153,7 +154,7 @@ def _with_mapping_status(schemes: DataFrame, index: DataFrame, rules: Rules) ->
     known = index.select("benchmark_name").distinct().withColumn("_known", F.lit(True))
     return (
         classify_schemes(schemes, rules)
-        .join(F.broadcast(known), "benchmark_name", "left")
+        .join(small(known), "benchmark_name", "left")
         .withColumn(
             "status",
             F.when(F.col("benchmark_name").isNull(), "no_rule")
@@ -207,7 +208,7 @@ def mapping_per_code(schemes: DataFrame, index: DataFrame, rules: Rules = DEFAUL
     named = latest.select(
         "scheme_code", classify(F.col("_s.scheme_name"), F.col("_s.scheme_type"), rules).alias("benchmark_name")
     )
-    return named.join(F.broadcast(ids), "benchmark_name").select("scheme_code", "benchmark_id")
+    return named.join(small(ids), "benchmark_name").select("scheme_code", "benchmark_id")
 
 
 def upsert_mapping(mapping: DataFrame, fresh: DataFrame) -> DataFrame:

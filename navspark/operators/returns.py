@@ -18,6 +18,7 @@ from navspark.functions import sql as _q
 from navspark.functions.returns import day_return, growth_from_start, pct_change, series_window
 from navspark.operators.ids import keep_last
 from navspark.operators.topk import top_k_per_group
+from navspark.operators.sizing import small
 
 
 def nav_series(nav: DataFrame) -> DataFrame:
@@ -126,7 +127,7 @@ def catch_up_returns(nav: DataFrame, start: date, end: date) -> DataFrame:
 def fill_benchmark_growth(bench: DataFrame, benchmark_ids: DataFrame, target: Column) -> DataFrame:
     """History rows of the given benchmarks dated ``target``, growth written
     where NULL, computed over levels up to ``target``."""
-    b = bench.join(F.broadcast(benchmark_ids), "benchmark_id")
+    b = bench.join(small(benchmark_ids), "benchmark_id")
     s = b.where(F.col("index_date") <= target)
     per = s.groupBy("benchmark_id").agg(
         F.min_by("index_value", F.struct(F.col("index_date"), (-F.col("history_id")).alias("i"))).alias("_first"),

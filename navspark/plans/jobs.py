@@ -23,6 +23,7 @@ from navspark.operators.ids import assign_sequential_ids, keep_last
 from navspark.operators.maintenance import promote_candidates, refresh_current, replace_dates, upsert_nav
 from navspark.sources.feeds import DATED_PREFIX, HISTORY_PREFIX, dated_feed_date, file_name, latest_folder_date, under
 from navspark.sources.tables import TableStore
+from navspark.operators.sizing import small
 
 NAV_TABLES = ("current_nav", "nav_history")
 DAILY_BENCHMARK = "NIFTY 50"
@@ -388,10 +389,10 @@ def load_benchmarks(
     store.replace("benchmark_index", index)
     index = store.read("benchmark_index")
     seed_ids = index.select("benchmark_id", "benchmark_name").join(
-        F.broadcast(seed_df.select("benchmark_name", F.col("ticker").alias("seed_ticker"))), "benchmark_name"
+        small(seed_df.select("benchmark_name", F.col("ticker").alias("seed_ticker"))), "benchmark_name"
     ).select("benchmark_id", "seed_ticker")
-    closes = bm.clean_closes(bars.join(F.broadcast(seed_df.select("ticker")), "ticker", "left_semi"), start, as_of)
-    values = closes.join(F.broadcast(seed_ids), closes["ticker"] == seed_ids["seed_ticker"]).select(
+    closes = bm.clean_closes(bars.join(small(seed_df.select("ticker")), "ticker", "left_semi"), start, as_of)
+    values = closes.join(small(seed_ids), closes["ticker"] == seed_ids["seed_ticker"]).select(
         "benchmark_id", "index_date", F.col("close").alias("index_value")
     )
     hist = store.read("benchmark_history")
