@@ -16,20 +16,37 @@ from pyspark.sql import functions as F
 
 from navspark.functions import sql as _q
 from navspark.functions.returns import day_return, growth_from_start, pct_change, series_window
-from navspark.operators.ids import keep_last
 from navspark.operators.topk import top_k_per_group
 from navspark.operators.sizing import small
 
 
+def _last_value(df: DataFrame, keys: list[str], id_col: str, value_col: str) -> DataFrame:
+    """One row per key: the value of the highest id.
+
+    The rows are shuffled once by the series id (the first key); the
+    aggregation and the per-series window that follows both reuse that
+    partitioning, so a return computation costs one exchange. Repeated keys
+    are rare, so a map-side combine would save little. ``max_by`` over a
+    fixed-width value and id keeps the aggregation a hash aggregation.
+    """
+    return (
+        df.select(id_col, *keys, value_col)
+        .repartition(keys[0])
+        .groupBy(*keys)
+        .agg(F.max(id_col).alias(id_col), F.max_by(value_col, id_col).alias(value_col))
+        .select(id_col, *keys, value_col)
+    )
+
+
 def nav_series(nav: DataFrame) -> DataFrame:
     """One row per (scheme_code, nav_date): the highest nav_id."""
-    return keep_last(nav.select("nav_id", "scheme_code", "nav_date", "nav"), ["scheme_code", "nav_date"], ["nav_id"])
+    return _last_value(nav, ["scheme_code", "nav_date"], "nav_id", "nav")
 
 
 def index_series(bench: DataFrame) -> DataFrame:
     """One row per (benchmark_id, index_date): the highest history_id."""
-    return keep_last(
-        bench.select("history_id", "benchmark_id", "index_date", "index_value"), ["benchmark_id", "index_date"], ["history_id"]
+    return _last_value(
+        bench, ["benchmark_id", "index_date"], "history_id", "index_value"
     )
 
 
