@@ -5,7 +5,7 @@ All functions return Columns, so parsing stays inside whole-stage codegen.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Characters removed from both ends of a field: space, tab and carriage return.
@@ -49,6 +49,19 @@ def split_fields(line: Column, quoted: bool = False) -> Column:
     return F.transform(parts, unquote)
 
 
+def with_fields(lines: DataFrame, name: str = "_f", quoted: bool = False) -> DataFrame:
+    """``lines`` with the split fields of ``line`` as column ``name``.
+
+    The split is computed once per line. It comes from exploding a one-element
+    array rather than from a plain projection: the optimizer would otherwise
+    push later filters below the projection and inline the split (a regular
+    expression over the whole line) into every field reference there, where
+    no common-subexpression elimination happens. Filters on the other
+    columns still reach the scan.
+    """
+    return lines.select("*", F.explode(F.array(split_fields(F.col("line"), quoted))).alias(name))
+
+
 def field(fields: Column, i: int) -> Column:
     """Zero-based field ``i`` or NULL when the line is shorter."""
     return F.get(fields, i)

@@ -22,6 +22,7 @@ from navspark.functions.text import (
     last_field,
     split_fields,
     strip,
+    with_fields,
 )
 from navspark.sources.feeds import file_name, history_amc_code, history_file_accepted
 
@@ -171,8 +172,7 @@ def classify_lines(lines: DataFrame, d: Dialect, with_file_rule: bool = False) -
         lines = drop_first_nonempty(lines)
     elif d.skip == "line1":
         lines = lines.where(F.col("line_no") != 1)
-    fields = split_fields(F.col("line"), d.quoted)
-    base = lines.withColumn("_f", fields).withColumn("_n", F.size("_f"))
+    base = with_fields(lines, "_f", d.quoted).withColumn("_n", F.size("_f"))
     f = F.col("_f")
     n = F.col("_n")
     code = as_integer(field(f, 0))
