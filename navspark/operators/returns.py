@@ -121,16 +121,53 @@ def fill_returns(nav: DataFrame, target: Column) -> DataFrame:
     return j.select(*cols)
 
 
+def returns_between(nav: DataFrame, start: date, end: date) -> DataFrame:
+    """Both returns of every key dated ``start``..``end``, each from history
+    up to its own date, without a window over the whole history.
+
+    Per scheme, one hash aggregation over the scan finds the first NAV and
+    the last NAV stored before ``start`` (the seed of the first day's
+    return). Only the rows inside the range, plus one seed row per scheme,
+    then go through the per-scheme window. For a catch-up of a few days the
+    sort therefore covers a few days of rows, not the history.
+    """
+    lo, hi = F.lit(start), F.lit(end)
+    s = nav.where(F.col("nav_date") <= hi)
+    per = s.groupBy("scheme_code").agg(
+        F.min_by("nav", F.struct(F.col("nav_date"), (-F.col("nav_id")).alias("i"))).alias("_first"),
+        F.max_by("nav", F.when(F.col("nav_date") < lo, F.struct("nav_date", "nav_id"))).alias("_seed_nav"),
+        F.max(F.when(F.col("nav_date") < lo, F.col("nav_date"))).alias("_seed_date"),
+    )
+    in_range = nav_series(s.where(F.col("nav_date") >= lo)).select(
+        "scheme_code", "nav_date", "nav", F.lit(False).alias("_seed")
+    )
+    seeds = per.where(F.col("_seed_date").isNotNull()).select(
+        "scheme_code", F.col("_seed_date").alias("nav_date"), F.col("_seed_nav").alias("nav"), F.lit(True).alias("_seed")
+    )
+    w = series_window("scheme_code", "nav_date")
+    rows = in_range.unionByName(seeds).withColumn("day_return_pct", day_return(F.col("nav"), w))
+    return (
+        rows.where(~F.col("_seed"))
+        .join(per.select("scheme_code", "_first"), "scheme_code")
+        .select(
+            "scheme_code",
+            "nav_date",
+            "nav",
+            pct_change(F.col("nav"), F.col("_first")).alias("growth_from_start_pct"),
+            "day_return_pct",
+        )
+    )
+
+
 def catch_up_returns(nav: DataFrame, start: date, end: date) -> DataFrame:
     """Rows dated ``start``..``end`` with returns filled where either is NULL.
 
-    Filling date by date, each from history up to it, equals one windowed
-    pass over history up to ``end`` restricted to the range, because a
-    day's returns read only that day's and earlier NAVs. The rows keep their
-    ids; repeated keys get their key's values.
+    Filling date by date, each from history up to it, equals
+    ``returns_between`` over the range, because a day's returns read only
+    that day's and earlier NAVs. The rows keep their ids; repeated keys get
+    their key's values.
     """
-    hist = nav.where(F.col("nav_date") <= F.lit(end))
-    fresh = with_fund_returns(nav_series(hist)).where(F.col("nav_date") >= F.lit(start)).select(
+    fresh = returns_between(nav, start, end).select(
         "scheme_code", "nav_date", F.col("growth_from_start_pct").alias("_g"), F.col("day_return_pct").alias("_d")
     )
     rows = nav.where(F.col("nav_date").between(F.lit(start), F.lit(end)))

@@ -132,7 +132,7 @@ def fill_returns_for_dates(store: TableStore, dates: Sequence[date]) -> None:
         return
     lo, hi = wanted[0], wanted[-1]
     hist = store.read("nav_history")
-    series = rt.with_fund_returns(rt.nav_series(hist.where(F.col("nav_date") <= F.lit(hi))))
+    series = rt.returns_between(hist, lo, hi)
     fresh = series.where(F.col("nav_date").isin(wanted)).select(
         "scheme_code", "nav_date", F.col("growth_from_start_pct").alias("_g"), F.col("day_return_pct").alias("_d")
     ).checkpoint(eager=True)
@@ -145,7 +145,6 @@ def fill_returns_for_dates(store: TableStore, dates: Sequence[date]) -> None:
         out = j.withColumn("growth_from_start_pct", F.when(need, F.col("_g")).otherwise(F.col("growth_from_start_pct")))
         out = out.withColumn("day_return_pct", F.when(need, F.col("_d")).otherwise(F.col("day_return_pct")))
         store.overwrite_partitions(table, out.select(*rows.columns))
-    del lo
 
 
 def mirror_returns_on(store: TableStore, target: date) -> None:

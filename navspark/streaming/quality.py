@@ -33,7 +33,7 @@ def _merge_counts(result_dir: str):
 
 
 def stream_feed_outcomes(
-    spark: SparkSession, landing: str, result_dir: str, checkpoint: str, files_per_batch: int | None = 1
+    spark: SparkSession, landing: str, result_dir: str, checkpoint: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Run the quality count over everything landed, then return the counts."""
     lines = line_stream(spark, landing, files_per_batch)

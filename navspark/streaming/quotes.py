@@ -82,9 +82,12 @@ def stream_index_quotes(
     store: TableStore,
     checkpoint: str,
     benchmark: str = jobs.DAILY_BENCHMARK,
-    files_per_batch: int | None = 1,
+    files_per_batch: int | None = None,
     ts: datetime | None = None,
 ) -> None:
+    """Apply every quote landed since the last run, then stop. A micro-batch
+    takes everything pending unless ``files_per_batch`` caps it; the result
+    does not depend on how the files are batched."""
     store.schemas[QUOTE_LOG] = QUOTE_LOG_SCHEMA
     ids = benchmark_id_for(store.read("benchmark_index"), benchmark).checkpoint(eager=True)
     reader = spark.readStream.schema(schemas.INDEX_QUOTES)

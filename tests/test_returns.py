@@ -57,3 +57,13 @@ def test_filling_day_by_day_equals_full_recompute(spark):
     got = {(r["scheme_code"], (r["nav_date"] - START).days): (r["growth_from_start_pct"], r["day_return_pct"])
            for r in caught_up.collect()}
     assert got == full
+
+
+def test_returns_between_equals_full_recompute_on_every_range(spark):
+    # A gap before the range: scheme 4's previous NAV is weeks earlier.
+    nav = history(spark, ROWS + [(11, 4, 0, "8"), (12, 4, 30, "9"), (13, 4, 31, "9.9")])
+    full = as_map(rt.recompute_returns(nav))
+    for lo, hi in [(0, 3), (1, 2), (3, 3), (2, 31), (31, 31)]:
+        got = as_map(rt.returns_between(nav, START + timedelta(days=lo), START + timedelta(days=hi)))
+        want = {k: v for k, v in full.items() if lo <= k[1] <= hi}
+        assert got == want, (lo, hi)
