@@ -23,6 +23,7 @@ from navspark.operators import dimensions as dim
 from navspark.operators import feeds
 from navspark.operators import maintenance as mt
 from navspark.operators import reports as rp
+from navspark.operators import risk
 from navspark.operators import returns as rt
 from navspark.operators.ids import assign_sequential_ids, keep_last
 from navspark.plans import jobs
@@ -336,6 +337,24 @@ def trailing_period_returns(spark: SparkSession, tables_dir: str, as_of: date =
 # ------------------------------------------------------------------ reports
 
 
+def max_drawdown(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return risk.max_drawdown(_t(spark, tables_dir, "nav_history"))
+
+
+def benchmark_day_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return risk.benchmark_day_returns(_t(spark, tables_dir, "benchmark_history"))
+
+
+def tracking_error(spark: SparkSession, tables_dir: str, as_of: date = LOADED_TO, months: int = 12) -> DataFrame:
+    return risk.tracking_error(
+        _t(spark, tables_dir, "nav_history"),
+        _t(spark, tables_dir, "scheme_benchmark_mapping"),
+        _t(spark, tables_dir, "benchmark_history"),
+        as_of,
+        months,
+    )
+
+
 def table_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rp.table_counts({n: _t(spark, tables_dir, n) for n in schemas.WAREHOUSE_TABLES})
 

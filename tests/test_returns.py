@@ -67,3 +67,20 @@ def test_returns_between_equals_full_recompute_on_every_range(spark):
         got = as_map(rt.returns_between(nav, START + timedelta(days=lo), START + timedelta(days=hi)))
         want = {k: v for k, v in full.items() if lo <= k[1] <= hi}
         assert got == want, (lo, hi)
+
+
+def test_max_drawdown_ties_and_flat_series(spark):
+    from navspark.operators.risk import add_months, max_drawdown
+
+    rows = [
+        # scheme 5: peak 12 reached twice (the earliest counts), trough 9, then a NULL and a zero
+        (20, 5, 0, "10"), (21, 5, 1, "12"), (22, 5, 2, "11"), (23, 5, 3, "12"), (24, 5, 4, "9"),
+        (25, 5, 5, None), (26, 5, 6, "0"),
+        # scheme 6: never falls
+        (27, 6, 0, "1"), (28, 6, 1, "2"),
+    ]
+    got = {r["scheme_code"]: ((r["peak_date"] - START).days, (r["trough_date"] - START).days, r["max_drawdown_pct"])
+           for r in max_drawdown(history(spark, rows)).collect()}
+    assert got == {5: (1, 4, -25.0), 6: (0, 0, 0.0)}
+    assert add_months(date(2025, 3, 31), -1) == date(2025, 2, 28)
+    assert add_months(date(2024, 12, 19), -12) == date(2023, 12, 19)
