@@ -19,6 +19,12 @@ from navspark.functions.returns import day_return, growth_from_start, pct_change
 from navspark.operators.topk import top_k_per_group
 from navspark.operators.sizing import small
 
+# Benchmark levels are bounded by benchmarks times trading days; up to this
+# many rows they are broadcast to the fund side, so a benchmark that a third
+# of all funds follow adds no skew to the join. Past it the join shuffles and
+# AQE splits skewed partitions.
+BENCH_ROWS_MAX = 1_000_000
+
 
 def _last_value(df: DataFrame, keys: list[str], id_col: str, value_col: str) -> DataFrame:
     """One row per key: the value of the highest id.
@@ -216,7 +222,7 @@ def compare_to_benchmark(nav: DataFrame, schemes: DataFrame, mapping: DataFrame,
     return (
         n.join(schemes.select("scheme_code", "scheme_name"), "scheme_code")
         .join(mapping.select("scheme_code", "benchmark_id"), "scheme_code")
-        .join(b, ["benchmark_id", "nav_date"])
+        .join(small(b, BENCH_ROWS_MAX), ["benchmark_id", "nav_date"])
         .select("scheme_code", "scheme_name", "nav_date", "nav", "index_value")
     )
 
@@ -235,7 +241,7 @@ def growth_comparison(nav: DataFrame, mapping: DataFrame, bench: DataFrame) -> D
         growth_from_start(F.col("index_value"), w).alias("bench_growth_pct"),
     )
     pairs = mapping.select("scheme_code", "benchmark_id").distinct()
-    j = fund.join(pairs, "scheme_code").join(idx, ["benchmark_id", "nav_date"])
+    j = fund.join(pairs, "scheme_code").join(small(idx, BENCH_ROWS_MAX), ["benchmark_id", "nav_date"])
     usable = (
         F.col("nav").isNotNull() & (F.col("nav") != 0) & F.col("index_value").isNotNull() & (F.col("index_value") != 0)
     )
@@ -271,7 +277,7 @@ def top_funds_vs_benchmark(
     pairs = mapping.select("scheme_code", "benchmark_id").distinct()
     j = (
         n.join(pairs, "scheme_code")
-        .join(b, ["benchmark_id", "nav_date"])
+        .join(small(b, BENCH_ROWS_MAX), ["benchmark_id", "nav_date"])
         .where((F.col("nav") != 0) & (F.col("index_value") != 0))
     )
     v = F.struct("nav", "index_value")
