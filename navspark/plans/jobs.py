@@ -1,7 +1,7 @@
 """Load and maintenance jobs over a ``TableStore``.
 
 Each job reads only what it needs, pushes its work into DataFrame plans and
-writes each table once. Only small results reach the driver: the months a
+writes each table once. Only small results reach the driver: the partitions a
 batch touches, a target date, maximum ids and counts.
 """
 
@@ -71,9 +71,9 @@ class UpsertCounts:
 def upsert_nav_table(
     store: TableStore, table: str, batch: DataFrame, ts: datetime | None = None, keep_amc: bool = False
 ) -> UpsertCounts:
-    """Upsert a one-row-per-key NAV batch into a month-partitioned NAV table,
-    rewriting only the months the batch touches."""
-    months = store.months_of(batch)
+    """Upsert a one-row-per-key NAV batch into a partitioned NAV table,
+    rewriting only the partitions (months or days) the batch touches."""
+    months = store.parts_of(batch)
     if not months:
         return UpsertCounts()
     target = store.read(table, months)
@@ -116,7 +116,7 @@ def fill_returns_on(store: TableStore, target: date) -> None:
     t = F.lit(target)
     hist = store.read("nav_history")
     filled = rt.fill_returns(hist, t)
-    month = store.months_of(filled)
+    month = store.parts_of(filled)
     if not month:
         return
     same_month = store.read("nav_history", month).where(F.col("nav_date") != t)
@@ -137,7 +137,7 @@ def fill_returns_for_dates(store: TableStore, dates: Sequence[date]) -> None:
         "scheme_code", "nav_date", F.col("growth_from_start_pct").alias("_g"), F.col("day_return_pct").alias("_d")
     ).checkpoint(eager=True)
     for table in NAV_TABLES:
-        months = [m for m in store.months_of(fresh)]
+        months = [m for m in store.parts_of(fresh)]
         rows = store.read(table, months)
         on = F.col("nav_date").isin(wanted)
         need = on & (F.col("growth_from_start_pct").isNull() | F.col("day_return_pct").isNull())
@@ -167,7 +167,7 @@ def mirror_returns_on(store: TableStore, target: date) -> None:
         else:
             cols.append(F.col(f"c.{c}"))
     updated = j.select(*cols)
-    months = store.months_of(updated)
+    months = store.parts_of(updated)
     rest = store.read("current_nav", months).where(F.col("nav_date") != t)
     store.overwrite_partitions("current_nav", rest.unionByName(updated))
 
@@ -271,7 +271,7 @@ def promote_to_history(store: TableStore, as_of: date, ts: datetime | None = Non
     """M10: append the ``as_of`` current_nav rows whose key nav_history lacks;
     returns the number appended. A second run appends nothing."""
     cur = store.read("current_nav").where(F.col("nav_date") == F.lit(as_of))
-    hist = store.read("nav_history", store.months_of(cur))
+    hist = store.read("nav_history", store.parts_of(cur))
     cand = promote_candidates(cur, hist, F.lit(as_of)).checkpoint(eager=True)
     n = cand.count()
     if n == 0:
@@ -320,10 +320,10 @@ def load_current(store: TableStore, lines: DataFrame, as_of: date, listing_prefi
         raise NothingParsed("no row of the listing parsed")
     start = max_id(store.read("current_nav"), "nav_id")
     new_rows = assign_sequential_ids(batch, ["scheme_code", "nav_date"], "nav_id", start).withColumn("created_at", lit_ts(ts))
-    months = sorted(set(store.months_of(batch)) | set(store.months_of(store.spark.range(1).select(F.lit(as_of).alias("nav_date")))))
+    months = sorted(set(store.parts_of(batch)) | set(store.parts_of(store.spark.range(1).select(F.lit(as_of).alias("nav_date")))))
     cur = store.read("current_nav", months)
     result = refresh_current(cur, conform(new_rows, cur), F.lit(as_of))
-    store.rewrite_months("current_nav", months, result)
+    store.rewrite_parts("current_nav", months, result)
     return n
 
 
@@ -367,14 +367,14 @@ def reload_dates(
         return batch
     start = max_id(store.read("nav_history"), "nav_id")
     new_rows = assign_sequential_ids(batch, ["path", "line_no"], "nav_id", start).withColumn("created_at", lit_ts(ts))
-    months = store.months_of(batch)
+    months = store.parts_of(batch)
     hist = store.read("nav_history", months)
-    store.rewrite_months("nav_history", months, replace_dates(hist, conform(new_rows, hist)))
+    store.rewrite_parts("nav_history", months, replace_dates(hist, conform(new_rows, hist)))
     today = new_rows.where(F.col("nav_date") == F.lit(as_of))
     if not today.isEmpty():
-        cur_months = store.months_of(today)
+        cur_months = store.parts_of(today)
         cur = store.read("current_nav", cur_months)
-        store.rewrite_months("current_nav", cur_months, replace_dates(cur, conform(today, cur)))
+        store.rewrite_parts("current_nav", cur_months, replace_dates(cur, conform(today, cur)))
     return batch
 
 

@@ -262,7 +262,7 @@ def fill_returns(spark: SparkSession, tables_dir: str, as_of: date = LISTING_DAY
     jobs.ensure_return_columns(store)
     t = jobs.target_date(store, as_of)
     jobs.fill_returns_on(store, t)
-    return store.read("nav_history", store.months_of(spark.range(1).select(F.lit(t).alias("nav_date")))).where(
+    return store.read("nav_history", store.parts_of(spark.range(1).select(F.lit(t).alias("nav_date")))).where(
         F.col("nav_date") == F.lit(t)
     ).select("nav_id", "scheme_code", "nav_date", "growth_from_start_pct", "day_return_pct")
 
@@ -280,7 +280,7 @@ def catch_up_returns(spark: SparkSession, tables_dir: str, start: date = date(20
     jobs.ensure_return_columns(store)
     hist = store.read("nav_history")
     filled = rt.catch_up_returns(hist, start, end)
-    months = store.months_of(filled)
+    months = store.parts_of(filled)
     rest = store.read("nav_history", months).where(~F.col("nav_date").between(F.lit(start), F.lit(end)))
     store.overwrite_partitions("nav_history", rest.unionByName(filled))
     out = store.read("nav_history", months).where(F.col("nav_date").between(F.lit(start), F.lit(end)))
@@ -488,13 +488,13 @@ def upsert_nav_keep_amc(spark: SparkSession, tables_dir: str, ts: datetime = AUD
 def replace_dates(spark: SparkSession, tables_dir: str, ts: datetime = AUDIT_TS) -> DataFrame:
     store = _store(spark, tables_dir, ("nav_history",), "replace_dates")
     batch = _t(spark, tables_dir, "current_nav").select(*NAV_OUT)
-    months = store.months_of(batch)
+    months = store.parts_of(batch)
     if not months:
         return store.read("nav_history").limit(0).select(*NAV_OUT)
     start = jobs.max_id(store.read("nav_history"), "nav_id")
     rows = assign_sequential_ids(batch, ["scheme_code", "nav_date"], "nav_id", start).withColumn("created_at", F.lit(ts).cast("timestamp_ntz"))
     hist = store.read("nav_history", months)
-    store.rewrite_months("nav_history", months, mt.replace_dates(hist, jobs.conform(rows, hist)))
+    store.rewrite_parts("nav_history", months, mt.replace_dates(hist, jobs.conform(rows, hist)))
     dates = batch.select("nav_date").distinct()
     return store.read("nav_history", months).join(dates, "nav_date", "left_semi").select(*NAV_OUT)
 

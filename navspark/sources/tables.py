@@ -1,11 +1,14 @@
 """Reading tables, and the Parquet table store the write jobs maintain.
 
-A table folder in a store is partitioned: the two NAV fact tables by month
-of ``nav_date`` (``nav_month=yyyyMM``), every other table by one constant
-partition. Every rewrite is a dynamic partition overwrite, so Spark stages
-the new files and swaps whole partitions only when the job commits: an
-upsert rewrites just the months it touches, and a failed job leaves the
-table as it was. Reads pin the table schema, so columns a table gained later
+A table folder in a store is partitioned: the two NAV fact tables by the
+month of ``nav_date`` (``nav_month=yyyyMM``, the default grain) or by the
+day (``nav_day=yyyyMMdd``), every other table by one constant partition.
+Every rewrite is a dynamic partition overwrite, so Spark stages the new
+files and swaps whole partitions only when the job commits: an upsert
+rewrites just the partitions it touches, and a failed job leaves the table
+as it was. The day grain suits a large warehouse fed by daily listings (a
+day's upsert rewrites a few days, not whole months); the month grain keeps
+files large enough where a day holds few rows. Reads pin the table schema, so columns a table gained later
 (such as the return percentages) read as NULL on old files.
 """
 
@@ -23,6 +26,8 @@ from navspark.session import checkpoint_dir
 MONTH_PARTITIONED = {"nav_history": "nav_date", "current_nav": "nav_date"}
 PART_COL = "_part"
 MONTH_COL = "nav_month"
+DAY_COL = "nav_day"
+GRAINS = ("month", "day")
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str, schema: StructType | None = None) -> DataFrame:
@@ -35,12 +40,25 @@ def month_of(date_col: Column) -> Column:
     return (F.year(date_col) * 100 + F.month(date_col)).cast("int")
 
 
+def day_of(date_col: Column) -> Column:
+    return (F.year(date_col) * 10000 + F.month(date_col) * 100 + F.dayofmonth(date_col)).cast("int")
+
+
 class TableStore:
     """A folder of partitioned Parquet tables with upsert-friendly rewrites."""
 
-    def __init__(self, spark: SparkSession, root: str, table_schemas: dict[str, StructType] | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        table_schemas: dict[str, StructType] | None = None,
+        grain: str = "month",
+    ):
+        if grain not in GRAINS:
+            raise ValueError(f"grain must be one of {GRAINS}")
         self.spark = spark
         self.root = root.rstrip("/")
+        self.grain = grain
         self.schemas = dict(schemas.TABLES)
         if table_schemas:
             self.schemas.update(table_schemas)
@@ -48,12 +66,19 @@ class TableStore:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def _fact_col(self) -> str:
+        return MONTH_COL if self.grain == "month" else DAY_COL
+
+    def part_of(self, date_col: Column) -> Column:
+        """The partition value of a fact row dated ``date_col``."""
+        return month_of(date_col) if self.grain == "month" else day_of(date_col)
+
     def _part_field(self, name: str) -> StructField:
-        return StructField(MONTH_COL if name in MONTH_PARTITIONED else PART_COL, IntegerType(), True)
+        return StructField(self._fact_col() if name in MONTH_PARTITIONED else PART_COL, IntegerType(), True)
 
     def _part_value(self, name: str) -> Column:
         if name in MONTH_PARTITIONED:
-            return month_of(F.col(MONTH_PARTITIONED[name]))
+            return self.part_of(F.col(MONTH_PARTITIONED[name]))
         return F.lit(0)
 
     def schema(self, name: str) -> StructType:
@@ -76,11 +101,12 @@ class TableStore:
     def _full_schema(self, name: str) -> StructType:
         return StructType(self.schemas[name].fields + [self._part_field(name)])
 
-    def read(self, name: str, months: Iterable[int] | None = None) -> DataFrame:
-        """The table's rows; ``months`` prunes a month-partitioned table."""
+    def read(self, name: str, parts: Iterable[int] | None = None) -> DataFrame:
+        """The table's rows; ``parts`` (values from ``parts_of``) prunes a
+        fact table to those partitions."""
         df = self.spark.read.schema(self._full_schema(name)).parquet(self.path(name))
-        if months is not None:
-            df = df.where(F.col(MONTH_COL).isin(sorted(set(months))))
+        if parts is not None:
+            df = df.where(F.col(self._fact_col()).isin(sorted(set(parts))))
         part = self._part_field(name).name
         return df.drop(part)
 
@@ -89,8 +115,8 @@ class TableStore:
         part = self._part_field(name).name
         out = df.select(*[F.col(c) for c in cols], self._part_value(name).alias(part))
         if cluster and name in MONTH_PARTITIONED:
-            # Contiguous (month, scheme) ranges per task: about one file per
-            # task and month instead of one per task for every month.
+            # Contiguous (partition, scheme) ranges per task: about one file
+            # per task and partition instead of one per task for every one.
             out = out.repartitionByRange(part, "scheme_code")
         else:
             out = out.sortWithinPartitions(part)
@@ -112,24 +138,25 @@ class TableStore:
             self.path(name)
         )
 
-    def months_of(self, df: DataFrame, date_col: str = "nav_date") -> list[int]:
-        """Distinct months of a batch; bounded by the calendar, so collected."""
-        return sorted(r[0] for r in df.select(month_of(F.col(date_col))).distinct().collect() if r[0] is not None)
-
-    def rewrite_months(self, name: str, months: Iterable[int], new_rows: DataFrame) -> None:
-        """Make ``new_rows`` the whole content of ``months`` of a month-
-        partitioned table. When some month would end up empty (a dynamic
-        overwrite cannot remove a partition), the table is rebuilt instead:
-        the other months plus ``new_rows``, checkpointed, then overwritten."""
-        months = sorted(set(months))
-        if not months:
+    def parts_of(self, df: DataFrame, date_col: str = "nav_date") -> list[int]:
+        """Distinct fact partitions (months or days) of a batch; bounded by
+        the calendar, so collected."""
+        return sorted(r[0] for r in df.select(self.part_of(F.col(date_col))).distinct().collect() if r[0] is not None)
+
+    def rewrite_parts(self, name: str, parts: Iterable[int], new_rows: DataFrame) -> None:
+        """Make ``new_rows`` the whole content of partitions ``parts`` of a
+        fact table. When some partition would end up empty (a dynamic
+        overwrite cannot remove one), the table is rebuilt instead: the other
+        partitions plus ``new_rows``, checkpointed, then overwritten."""
+        parts = sorted(set(parts))
+        if not parts:
             return
-        present = set(self.months_of(new_rows, MONTH_PARTITIONED[name]))
-        if set(months) <= present:
+        present = set(self.parts_of(new_rows, MONTH_PARTITIONED[name]))
+        if set(parts) <= present:
             self.overwrite_partitions(name, new_rows)
             return
         checkpoint_dir(self.spark)
-        others = self.read(name).where(~month_of(F.col(MONTH_PARTITIONED[name])).isin(months))
+        others = self.read(name).where(~self.part_of(F.col(MONTH_PARTITIONED[name])).isin(parts))
         full = others.unionByName(new_rows.select(*others.columns)).checkpoint(eager=True)
         self.replace_all(name, full)
 

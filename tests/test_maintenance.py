@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import date, datetime
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from navspark import schemas
@@ -79,8 +80,9 @@ def test_replace_dates_removes_every_scheme_on_batch_dates(spark):
     assert got == [(1, 100, D1), (3, 300, D3), (4, 100, D2)]
 
 
-def test_store_upsert_is_idempotent_and_keeps_keys_unique(spark):
-    store = TableStore(spark, new_run_dir(spark, "test-upsert"))
+@pytest.mark.parametrize("grain", ["month", "day"])
+def test_store_upsert_is_idempotent_and_keeps_keys_unique(spark, grain):
+    store = TableStore(spark, new_run_dir(spark, "test-upsert"), grain=grain)
     store.overwrite_partitions("nav_history", nav_rows(spark, [(1, 100, D1, "1", 7), (2, 200, D2, "2", 7)]), cluster=True)
     batch = batch_rows(spark, [(100, D1, "1.5", 0), (100, D3, "1.6", 0), (400, date(2025, 10, 31), "4", 0)])
     first = jobs.upsert_nav_table(store, "nav_history", batch, T0)
@@ -92,6 +94,6 @@ def test_store_upsert_is_idempotent_and_keeps_keys_unique(spark):
     assert after_one == after_two
     keys = [(s, d) for _, s, d, _, _ in after_two]
     assert len(keys) == len(set(keys)) == 4
-    # Untouched month keeps its row; ids of new keys follow the stored maximum.
+    # An untouched partition keeps its row; ids of new keys follow the stored maximum.
     assert (2, 200, D2, Decimal("2.0000"), 7) in after_two
     assert sorted(i for i, *_ in after_two) == [1, 2, 3, 4]
