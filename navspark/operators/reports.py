@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,6 +12,12 @@ from navspark.operators.ids import keep_last
 from navspark.sources.feeds import dated_feed_date, file_name, history_amc_code, history_file_accepted
 
 
+def preview(df: DataFrame, n: int, order: Sequence[str | Column]) -> DataFrame:
+    """The first ``n`` rows in ``order`` (a total order keeps it stable);
+    planned as a top-n per partition and a merge, never a full sort."""
+    return df.orderBy(*order).limit(n)
+
+
 def table_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Row count per table; an empty nav_history is flagged as an error."""
     parts = [

@@ -98,6 +98,16 @@ class TableStore:
         except Exception:
             return False
 
+    def ensure_tables(self, names: Iterable[str]) -> list[str]:
+        """Create each missing table empty with its schema; existing tables
+        are left alone. Returns the names created."""
+        created = []
+        for n in names:
+            if not self.exists(n):
+                self.overwrite_partitions(n, self.spark.createDataFrame([], self.schemas[n]))
+                created.append(n)
+        return created
+
     def _full_schema(self, name: str) -> StructType:
         return StructType(self.schemas[name].fields + [self._part_field(name)])
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
+
 from datetime import date, datetime
 from decimal import Decimal
 
@@ -97,3 +100,26 @@ def test_store_upsert_is_idempotent_and_keeps_keys_unique(spark, grain):
     # An untouched partition keeps its row; ids of new keys follow the stored maximum.
     assert (2, 200, D2, Decimal("2.0000"), 7) in after_two
     assert sorted(i for i, *_ in after_two) == [1, 2, 3, 4]
+
+
+def test_ensure_tables_creates_missing_and_keeps_existing(spark):
+    store = TableStore(spark, new_run_dir(spark, "test-ensure"))
+    store.overwrite_partitions("nav_history", nav_rows(spark, [(1, 100, D1, "1", 7)]), cluster=True)
+    created = store.ensure_tables(["nav_history", "etl_audit", "benchmark_index"])
+    assert created == ["etl_audit", "benchmark_index"]
+    assert store.read("nav_history").count() == 1
+    assert store.read("etl_audit").count() == 0
+    assert store.read("benchmark_index").columns == [f.name for f in schemas.BENCHMARK_INDEX.fields]
+    assert store.ensure_tables(["etl_audit"]) == []
+
+
+def test_preview_is_ordered_and_planned_as_top_n(spark):
+    from navspark.operators.reports import preview
+
+    df = spark.range(0, 1000).select((F.col("id") * 37 % 1000).alias("k"))
+    out = preview(df, 5, ["k"])
+    assert [r["k"] for r in out.collect()] == [0, 1, 2, 3, 4]
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        out.explain()
+    assert "TakeOrderedAndProject" in buf.getvalue()
