@@ -8,18 +8,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Patterns end in \z, the end of the text: in Java regular expressions $ also
+# matches before a final line terminator.
 # Characters removed from both ends of a field: space, tab and carriage return.
-_EDGE_WS = r"^[ \t\r]+|[ \t\r]+$"
+_EDGE_WS = r"^[ \t\r]+|[ \t\r]+\z"
 # One field and its ';' terminator: a double-quoted field (a doubled quote
 # inside stands for one quote) or a run of characters other than ';'.
 _QUOTED_FIELD = '("(?:[^"]|"")*"|[^;]*);'
 # Plain decimal: optional sign, digits, optional fraction.
-PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?$"
-INTEGER = r"^[+-]?[0-9]+$"
-DIGITS = r"^[0-9]+$"
+PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
+INTEGER = r"^[+-]?[0-9]+\z"
+DIGITS = r"^[0-9]+\z"
 # Feed dates, day of one or two digits, English month abbreviation.
 FEED_DATE_FORMAT = "d-MMM-yyyy"
-_FEED_DATE_SHAPE = r"^[0-9]{1,2}-[A-Za-z]{3}-[0-9]{4}$"
+_FEED_DATE_SHAPE = r"^[0-9]{1,2}-[A-Za-z]{3}-[0-9]{4}\z"
 
 NAV_DECIMAL = "decimal(10,4)"
 
@@ -41,9 +43,9 @@ def split_fields(line: Column, quoted: bool = False) -> Column:
     parts = F.regexp_extract_all(F.concat(line, F.lit(";")), F.lit(_QUOTED_FIELD), 1)
 
     def unquote(p: Column) -> Column:
-        inner = F.regexp_extract(p, r'^"(.*)"$', 1)
+        inner = F.regexp_extract(p, r'(?s)^"(.*)"\z', 1)
         return strip(
-            F.when(p.rlike(r'^"(.*)"$'), F.regexp_replace(inner, '""', '"')).otherwise(p)
+            F.when(p.rlike(r'(?s)^"(.*)"\z'), F.regexp_replace(inner, '""', '"')).otherwise(p)
         )
 
     return F.transform(parts, unquote)
@@ -101,7 +103,7 @@ def as_iso_date_prefix(c: Column) -> Column:
     """DATE from text that begins with a valid ``yyyy-MM-dd``, else NULL."""
     head = F.substring(c, 1, 10)
     return F.when(
-        head.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(head, "yyyy-MM-dd")
+        head.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), F.try_to_date(head, "yyyy-MM-dd")
     )
 
 

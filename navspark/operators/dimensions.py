@@ -57,7 +57,7 @@ def extract_schemes(lines: DataFrame) -> DataFrame:
     f3 = field(F.col("_f"), 3)
     f1 = field(F.col("_f"), 1)
     return d.where(
-        (F.size("_f") >= 4) & f0.rlike(r"^[0-9]+$") & (f3 != "") & F.col("company_name").isNotNull()
+        (F.size("_f") >= 4) & f0.rlike(r"^[0-9]+\z") & (f3 != "") & F.col("company_name").isNotNull()
     ).select(
         "path",
         "line_no",
@@ -95,7 +95,7 @@ def assign_company_ids(lines: DataFrame, companies: DataFrame, ts: Column) -> Da
 def dedupe_companies(companies: DataFrame) -> DataFrame:
     """One row per name compared without case and surrounding white space:
     the smallest id, that row's stored name and the number of rows."""
-    norm = F.lower(F.regexp_replace("company_name", r"(?U)^\s+|\s+$", ""))
+    norm = F.lower(F.regexp_replace("company_name", r"(?U)^\s+|\s+\z", ""))
     return (
         companies.withColumn("_norm", norm)
         .groupBy("_norm")

@@ -43,8 +43,8 @@ def tag_lines(lines: DataFrame) -> DataFrame:
         F.when(strip(F.col("line")) == "", "blank")
         .when(F.lower(f0) == "scheme code", "header")
         .when(~F.col("line").contains(";"), "company")
-        .when((n >= 2) & f0.rlike(r"^[0-9]{1,3}$"), "amc")
-        .when((n >= 4) & f0.rlike(r"^[0-9]{4,}$"), "scheme")
+        .when((n >= 2) & f0.rlike(r"^[0-9]{1,3}\z"), "amc")
+        .when((n >= 4) & f0.rlike(r"^[0-9]{4,}\z"), "scheme")
         .otherwise("other")
     )
     return lines.select("path", "line_no", kind.alias("kind"), n.cast("int").alias("n_fields"))
@@ -301,12 +301,12 @@ def parse_sectioned(lines: DataFrame, file_date: Column) -> DataFrame:
     f = split_fields(F.col("line"))
     d = lines.withColumn("_f", f).withColumn("_n", F.size("_f"))
     f0 = field(F.col("_f"), 0)
-    is_amc = (F.col("_n") >= 2) & f0.rlike(r"^[0-9]{1,3}$")
+    is_amc = (F.col("_n") >= 2) & f0.rlike(r"^[0-9]{1,3}\z")
     d = d.withColumn("_amc", F.when(is_amc, f0.cast("bigint")))
     d = carry_forward(d, "_amc", "_amc_above")
     # The amc line itself is not a scheme row; a scheme line takes the code
     # set by lines strictly above it, which a scheme line never changes.
-    d = d.where((F.col("_n") >= 6) & f0.rlike(r"^[0-9]{4,}$") & F.col("_amc_above").isNotNull())
+    d = d.where((F.col("_n") >= 6) & f0.rlike(r"^[0-9]{4,}\z") & F.col("_amc_above").isNotNull())
     v = [as_plain_decimal(field(F.col("_f"), i)) for i in (4, 5, 6, 7, 8)]
     pos = F.when(v[0].isNotNull(), 4).when(v[1].isNotNull(), 5).when(v[2].isNotNull(), 6)
     nav = F.when(pos == 4, v[0]).when(pos == 5, v[1]).when(pos == 6, v[2])

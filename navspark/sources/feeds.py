@@ -25,7 +25,7 @@ def under(lines: DataFrame, prefix: str) -> DataFrame:
 
 
 def file_name(path: Column) -> Column:
-    return F.regexp_extract(path, r"([^/]*)$", 1)
+    return F.regexp_extract(path, r"([^/]*)\z", 1)
 
 
 def history_amc_code(name: Column) -> Column:
@@ -40,7 +40,7 @@ def history_file_accepted(name: Column) -> Column:
 
 def dated_feed_date(name: Column) -> Column:
     """Date in a ``NAVAll_<d-Mon-yyyy>.txt`` file name, NULL when invalid."""
-    inner = F.regexp_extract(name, r"^NAVAll_(.+)\.txt$", 1)
+    inner = F.regexp_extract(name, r"^NAVAll_(.+)\.txt\z", 1)
     return as_feed_date(inner)
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import csv
 
-from hypothesis import HealthCheck, given, settings
+from hypothesis import HealthCheck, Phase, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -24,9 +24,11 @@ def brute_force(text: str) -> list[str]:
     return [f.strip(" \t\r") for f in row] if row else [""]
 
 
-@settings(max_examples=5, deadline=None, suppress_health_check=list(HealthCheck))
+@settings(max_examples=5, deadline=None, suppress_health_check=list(HealthCheck), phases=(Phase.explicit, Phase.generate))
 @given(lines=st.lists(line, min_size=200, max_size=200))
 def test_quoted_split_equals_csv_reader(spark, lines):
     df = spark.createDataFrame([(i, x) for i, x in enumerate(lines)], "i int, line string")
     got = [r[0] for r in df.orderBy("i").select(split_fields(F.col("line"), quoted=True)).collect()]
-    assert got == [brute_force(x) for x in lines]
+    want = [brute_force(x) for x in lines]
+    bad = [(x, g, w) for x, g, w in zip(lines, got, want) if g != w]
+    assert not bad, bad[:3]
