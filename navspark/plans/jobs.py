@@ -148,18 +148,25 @@ def fill_returns_for_dates(store: TableStore, dates: Sequence[date]) -> None:
 
 
 def mirror_returns_on(store: TableStore, target: date) -> None:
-    """J6: copy the target date's returns from nav_history onto current_nav
-    rows of that date where either is NULL."""
+    """J6: copy the returns stored on nav_history's ``target`` rows (the
+    last load of each key) onto current_nav rows of that date where either
+    is NULL. Reads only the target date's partition of each table."""
     t = F.lit(target)
-    cur = store.read("current_nav")
-    fresh = rt.returns_on(store.read("nav_history").where(F.col("nav_date") <= t), t)
-    today = cur.where(F.col("nav_date") == t)
+    part = [store.part_value(target)]
+    today = store.read("current_nav", part).where(F.col("nav_date") == t)
     if today.isEmpty():
         return
+    stored = keep_last(
+        store.read("nav_history", part)
+        .where(F.col("nav_date") == t)
+        .select("nav_id", "scheme_code", "nav_date", "growth_from_start_pct", "day_return_pct"),
+        ["scheme_code", "nav_date"],
+        ["nav_id"],
+    ).drop("nav_id")
     need = F.col("c.growth_from_start_pct").isNull() | F.col("c.day_return_pct").isNull()
-    j = today.alias("c").join(fresh.alias("r"), ["scheme_code", "nav_date"], "left")
+    j = today.alias("c").join(stored.alias("r"), ["scheme_code", "nav_date"], "left")
     cols = []
-    for c in cur.columns:
+    for c in today.columns:
         if c in ("growth_from_start_pct", "day_return_pct"):
             cols.append(F.when(need, F.col(f"r.{c}")).otherwise(F.col(f"c.{c}")).alias(c))
         elif c in ("scheme_code", "nav_date"):
@@ -167,8 +174,7 @@ def mirror_returns_on(store: TableStore, target: date) -> None:
         else:
             cols.append(F.col(f"c.{c}"))
     updated = j.select(*cols)
-    months = store.parts_of(updated)
-    rest = store.read("current_nav", months).where(F.col("nav_date") != t)
+    rest = store.read("current_nav", part).where(F.col("nav_date") != t)
     store.overwrite_partitions("current_nav", rest.unionByName(updated))
 
 

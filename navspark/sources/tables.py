@@ -15,6 +15,7 @@ files large enough where a day holds few rows. Reads pin the table schema, so co
 from __future__ import annotations
 
 from collections.abc import Iterable
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -148,6 +149,10 @@ class TableStore:
             self.path(name)
         )
 
+    def part_value(self, d: date) -> int:
+        """The fact partition holding date ``d``."""
+        return d.year * 100 + d.month if self.grain == "month" else d.year * 10000 + d.month * 100 + d.day
+
     def parts_of(self, df: DataFrame, date_col: str = "nav_date") -> list[int]:
         """Distinct fact partitions (months or days) of a batch; bounded by
         the calendar, so collected."""
