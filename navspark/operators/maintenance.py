@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from navspark.operators.ids import assign_sequential_ids, keep_last
+from navspark.operators.sizing import small
 
 NAV_VALUES = ("nav", "repurchase_price", "sale_price")
 
@@ -96,9 +97,13 @@ def upsert_counts(target: DataFrame, batch: DataFrame, keys: Sequence[str] = ("s
 
 
 def replace_dates(target: DataFrame, batch: DataFrame) -> DataFrame:
-    """Target rows on dates absent from the batch, plus every batch row."""
+    """Target rows on dates absent from the batch, plus every batch row.
+
+    The batch's distinct dates are bounded by the calendar and broadcast
+    after a size check, so the target is never shuffled by date (a date holds
+    every scheme's row for that day)."""
     dates = batch.select("nav_date").distinct()
-    kept = target.join(dates, "nav_date", "left_anti")
+    kept = target.join(small(dates), "nav_date", "left_anti")
     return kept.unionByName(batch.select(*target.columns))
 
 
