@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from navspark.operators.ids import keep_last
+from navspark.operators.sizing import small
 from navspark.sources.feeds import dated_feed_date, file_name, history_amc_code, history_file_accepted
 
 
@@ -59,9 +60,12 @@ def approx_schemes_per_amc(nav: DataFrame, rsd: float = 0.01, exact_below: int =
     """
     n = nav.where(F.col("amc_code").isNotNull())
     est = n.groupBy("amc_code").agg(F.approx_count_distinct("scheme_code", rsd).alias("_est"))
-    small = est.where(F.col("_est") < exact_below).select("amc_code")
+    # Codes are bounded by the fund houses; broadcasting them keeps a hot
+    # code's rows from being shuffled into one task before the map-side
+    # distinct.
+    small_codes = est.where(F.col("_est") < exact_below).select("amc_code")
     exact = (
-        n.join(small, "amc_code", "left_semi")
+        n.join(small(small_codes), "amc_code", "left_semi")
         .select("amc_code", "scheme_code")
         .distinct()
         .groupBy("amc_code")

@@ -26,6 +26,7 @@ from navspark.operators import reports as rp
 from navspark.operators import risk
 from navspark.operators import returns as rt
 from navspark.operators.ids import assign_sequential_ids, keep_last
+from navspark.operators.sizing import small
 from navspark.plans import jobs
 from navspark.session import new_run_dir
 from navspark.sources.export import export_tables as _export_tables
@@ -496,7 +497,7 @@ def replace_dates(spark: SparkSession, tables_dir: str, ts: datetime = AUDIT_TS)
     hist = store.read("nav_history", months)
     store.rewrite_parts("nav_history", months, mt.replace_dates(hist, jobs.conform(rows, hist)))
     dates = batch.select("nav_date").distinct()
-    return store.read("nav_history", months).join(dates, "nav_date", "left_semi").select(*NAV_OUT)
+    return store.read("nav_history", months).join(small(dates), "nav_date", "left_semi").select(*NAV_OUT)
 
 
 def promote_to_history(spark: SparkSession, tables_dir: str, as_of: date = LOADED_TO, ts: datetime = AUDIT_TS) -> DataFrame:
@@ -534,7 +535,7 @@ def reload_dates(spark: SparkSession, tables_dir: str, as_of: date = LAST_LANDED
     dates = [date.fromordinal(as_of.toordinal() - i) for i in range(days)]
     batch = jobs.reload_dates(store, _t(spark, tables_dir, "nav_feed_lines"), dates, as_of, ts)
     batch_dates = batch.select("nav_date").distinct()
-    return store.read("nav_history").join(batch_dates, "nav_date", "left_semi").select(*NAV_OUT)
+    return store.read("nav_history").join(small(batch_dates), "nav_date", "left_semi").select(*NAV_OUT)
 
 
 def daily_returns(spark: SparkSession, tables_dir: str, as_of: date = LISTING_DAY, ts: datetime = AUDIT_TS) -> DataFrame:
