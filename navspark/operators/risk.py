@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from navspark.functions import sql as _q
 from navspark.functions.returns import day_return, pct_change, series_window
-from navspark.operators.returns import index_series, nav_series, returns_between
+from navspark.functions.text import strip
+from navspark.operators.returns import index_series, nav_series, returns_between, trailing_period_returns
 from navspark.operators.sizing import small
 
 TRADING_DAYS = 252
@@ -98,6 +99,41 @@ def tracking_error(nav: DataFrame, mapping: DataFrame, bench: DataFrame, as_of:
     )
 
 
+def category_returns(
+    nav: DataFrame, schemes: DataFrame, as_of: date, months: int = 12, accuracy: int = 10000
+) -> DataFrame:
+    """Per scheme category, the spread of trailing ``months`` returns.
+
+    The category is the scheme's type text stripped of spaces, tabs and
+    carriage returns and lower-cased (NULL stays NULL); a code stored twice
+    takes its latest row (highest scheme_id). Each scheme's return is the
+    point-to-point return of ``trailing_period_returns``; schemes without one
+    are left out. Reports the count, mean and the 25th, 50th and 75th
+    percentiles (``percentile_approx``, exact while a category has no more
+    values than ``accuracy``). The percentile sketches merge map-side, so a
+    category holding a third of all schemes costs no more than the others.
+    """
+    rets = trailing_period_returns(nav, as_of, (months,)).select(
+        "scheme_code", F.col(f"ret_{months}m").alias("ret")
+    ).where(F.col("ret").isNotNull())
+    latest = schemes.groupBy("scheme_code").agg(F.max_by("scheme_type", "scheme_id").alias("scheme_type"))
+    cat = F.lower(strip(F.col("scheme_type")))
+    j = rets.join(latest.select("scheme_code", cat.alias("category")), "scheme_code")
+    q = F.percentile_approx("ret", [0.25, 0.5, 0.75], accuracy)
+    return j.groupBy("category").agg(
+        F.count(F.lit(1)).alias("n_schemes"),
+        F.round(F.avg("ret"), 4).alias("mean_ret_pct"),
+        q.alias("_q"),
+    ).select(
+        "category",
+        "n_schemes",
+        "mean_ret_pct",
+        F.col("_q")[0].alias("p25_ret_pct"),
+        F.col("_q")[1].alias("median_ret_pct"),
+        F.col("_q")[2].alias("p75_ret_pct"),
+    )
+
+
 # ------------------------------------------------ reference SQL (DuckDB)
 
 MAX_DRAWDOWN_SQL = f"""

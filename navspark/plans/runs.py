@@ -356,6 +356,12 @@ def tracking_error(spark: SparkSession, tables_dir: str, as_of: date = LOADED_TO
     )
 
 
+def category_returns(spark: SparkSession, tables_dir: str, as_of: date = LOADED_TO, months: int = 12) -> DataFrame:
+    return risk.category_returns(
+        _t(spark, tables_dir, "nav_history"), _t(spark, tables_dir, "mutual_fund_scheme"), as_of, months
+    )
+
+
 def table_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rp.table_counts({n: _t(spark, tables_dir, n) for n in schemas.WAREHOUSE_TABLES})
 

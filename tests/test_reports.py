@@ -26,3 +26,46 @@ def test_schemes_per_amc_estimate_above_threshold(spark):
     df = spark.range(0, 20000).select(F.lit(9).cast("long").alias("amc_code"), F.col("id").alias("scheme_code"))
     est = approx_schemes_per_amc(df, rsd=0.01, exact_below=1000).first()["schemes_est"]
     assert abs(est - 20000) / 20000 < 0.05
+
+
+def test_category_returns_against_brute_force(spark):
+    from datetime import date, timedelta
+    from decimal import Decimal
+
+    from navspark import schemas
+    from navspark.operators.risk import category_returns
+    from navspark.operators.returns import trailing_period_returns
+
+    as_of = date(2025, 12, 19)
+    start = date(2024, 12, 19)
+    nav, sch = [], []
+    i = 0
+    for code in range(1, 41):
+        for d, v in ((start - timedelta(days=3), 10), (as_of, 10 + code % 9 + code / 7)):
+            i += 1
+            nav.append((i, code, d, Decimal(str(round(v, 4))), None, None, 0, None))
+        t = ["Equity Scheme - Large Cap Fund", " equity scheme - large cap fund\t", "Debt Scheme", None][code % 4]
+        sch.append((code, code, f"S{code}", t, 1, None))
+    sch.append((100, 3, "S3 again", "Debt Scheme", 1, None))  # a later row for code 3 changes its type
+    nav_df = spark.createDataFrame(nav, schemas.NAV_BASE)
+    sch_df = spark.createDataFrame(sch, schemas.MUTUAL_FUND_SCHEME)
+    got = {r["category"]: r for r in category_returns(nav_df, sch_df, as_of).collect()}
+
+    rets = {r["scheme_code"]: r["ret_12m"] for r in trailing_period_returns(nav_df, as_of, (12,)).collect()}
+    types = {code: t for _, code, _, t, _, _ in sorted(sch, key=lambda x: x[0])}
+    groups = defaultdict(list)
+    for c, r in rets.items():
+        t = types[c]
+        groups[None if t is None else t.strip(" \t\r").lower()].append(r)
+    assert set(got) == set(groups)
+    for k, vals in groups.items():
+        vals.sort()
+        n = len(vals)
+
+        def pct(p):
+            return next(vals[j] for j in range(n) if (j + 1) / n >= p)
+
+        row = got[k]
+        assert row["n_schemes"] == n
+        assert (row["p25_ret_pct"], row["median_ret_pct"], row["p75_ret_pct"]) == (pct(0.25), pct(0.5), pct(0.75))
+        assert abs(row["mean_ret_pct"] - sum(vals) / n) <= 0.00005 + 1e-9
