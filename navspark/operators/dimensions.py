@@ -327,3 +327,10 @@ SELECT s.path, s.line_no, s.scheme_code, c.company_id FROM ({_SCHEME_LINES}) s
 JOIN (SELECT company_name, min(company_id) AS company_id FROM mutual_fund_company GROUP BY company_name) c
   USING (company_name)
 """
+
+
+DEDUPE_COMPANIES_SQL = r"""
+SELECT min(company_id) AS company_id, arg_min(company_name, company_id) AS company_name, count(*) AS ids
+FROM mutual_fund_company
+GROUP BY lower(regexp_replace(company_name, '^[\s\x{85}\p{Z}]+|[\s\x{85}\p{Z}]+$', '', 'g'))
+"""

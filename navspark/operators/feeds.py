@@ -406,6 +406,11 @@ PARSE_NAV_AUTO_SQL = _dialect_sql(
     "TRUE", AUTO, "path, line_no, scheme_code, scheme_name, nav_date, nav, repurchase_price, sale_price"
 )
 
+EXPORT_HISTORY_EXTERNAL_SQL = _dialect_sql(
+    _HIST, HISTORY_LENIENT, "scheme_code, scheme_name, nav_date, nav, repurchase_price, sale_price, amc_code", history_files=True
+)
+LATEST_NAV_ONLY_SQL = _dialect_sql(_LATEST, with_dialect(AUTO, prices="none"), "path, line_no, scheme_code, nav_date, nav")
+
 TAG_FEED_LINES_SQL = f"""
 WITH l AS (SELECT path, line_no, line, {_q.fields('line')} AS f FROM nav_feed_lines)
 SELECT path, line_no,

@@ -15,6 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from navspark.functions import sql as _q
 from navspark.operators.ids import assign_sequential_ids, keep_last
 from navspark.operators.sizing import small
 
@@ -151,3 +152,21 @@ SELECT CAST(sum(b.k) AS BIGINT) AS staged, count(*) AS batch_keys, CAST(coalesce
        CAST(coalesce(sum(t.k), 0) AS BIGINT) + count(*) FILTER (WHERE t.k IS NULL) AS affected
 FROM b LEFT JOIN t USING (scheme_code, nav_date)
 """
+
+
+def feed_vs_history_diff_sql(feed_sql: str) -> str:
+    """Reference SQL for the dry-run diff over parsed feed rows
+    ``(path, line_no, scheme_code, nav_date, nav)`` given as SQL."""
+    return f"""
+WITH p AS ({feed_sql}),
+f AS (SELECT scheme_code, nav_date, nav FROM p
+      QUALIFY row_number() OVER (
+        PARTITION BY scheme_code, nav_date
+        ORDER BY CAST(try_strptime(regexp_extract(path, '/latest/([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})/', 1), '%Y-%m-%d') AS DATE)
+                 DESC NULLS LAST, path DESC, line_no DESC) = 1),
+s AS (SELECT scheme_code, nav_date, nav FROM ({_q.NAV_LAST}) n)
+SELECT f.scheme_code, f.nav_date,
+       CASE WHEN s.scheme_code IS NULL THEN 'new' WHEN f.nav IS DISTINCT FROM s.nav THEN 'changed' ELSE 'same' END AS status,
+       f.nav AS feed_nav, s.nav AS stored_nav
+FROM f LEFT JOIN s ON s.scheme_code = f.scheme_code AND s.nav_date = f.nav_date
+"""

@@ -403,3 +403,27 @@ SELECT scheme_code, max(nav_date) AS end_date,
     f"""  {_q.pct("arg_max(nav, nav_date)", f"arg_max(nav, nav_date) FILTER (WHERE nav_date <= DATE '2025-12-19' - INTERVAL {m} MONTH)")} AS ret_{m}m"""
     for m in (1, 3, 6, 12, 36)
 ) + _RET_TAIL
+
+
+def catch_up_returns_sql(start: date, end: date) -> str:
+    """Reference SQL: the full recompute restricted to ``start``..``end``."""
+    return f"""
+SELECT scheme_code, nav_date, growth_from_start_pct, day_return_pct FROM ({RECOMPUTE_RETURNS_SQL}) r
+WHERE nav_date BETWEEN DATE '{start.isoformat()}' AND DATE '{end.isoformat()}'
+"""
+
+
+def fill_returns_sql(run_date: date) -> str:
+    """Reference SQL: every nav_history row dated T (the latest current_nav
+    date, else the run date) with its key's returns over history up to T."""
+    return f"""
+WITH t AS (SELECT coalesce(max(nav_date), DATE '{run_date.isoformat()}') AS t FROM current_nav),
+s AS (SELECT n.* FROM ({_q.NAV_LAST}) n, t WHERE n.nav_date <= t.t),
+r AS (SELECT scheme_code, nav_date,
+             {_q.pct("nav", "first_value(nav) OVER w")} AS growth_from_start_pct,
+             coalesce({_q.pct("nav", "lag(nav) OVER w")}, 0) AS day_return_pct
+      FROM s WINDOW w AS (PARTITION BY scheme_code ORDER BY nav_date))
+SELECT h.nav_id, h.scheme_code, h.nav_date, r.growth_from_start_pct, r.day_return_pct
+FROM nav_history h JOIN t ON h.nav_date = t.t
+LEFT JOIN r ON r.scheme_code = h.scheme_code AND r.nav_date = h.nav_date
+"""

@@ -45,6 +45,7 @@ from navspark.sources.tables import TableStore, read_table
 LISTING_DAY = date(2025, 12, 22)
 LOADED_TO = date(2025, 12, 19)
 LAST_LANDED = date(2025, 12, 31)
+CATCH_UP_START = date(2025, 12, 1)
 AUDIT_TS = datetime(2025, 12, 22, 6, 0, 0)
 SEEDS_DAILY = (("NIFTY 50", "N50.IX"), ("BSE Sensex", "SNSX.IX"))
 SEEDS_WITH_NEXT = (("NIFTY 50", "N50.IX"), ("BSE Sensex", "SNSX.IX"), ("NIFTY Next 50", "NXT50.IX"))
@@ -276,7 +277,7 @@ def mirror_returns(spark: SparkSession, tables_dir: str, as_of: date = LISTING_D
     )
 
 
-def catch_up_returns(spark: SparkSession, tables_dir: str, start: date = date(2025, 12, 1), end: date = LOADED_TO) -> DataFrame:
+def catch_up_returns(spark: SparkSession, tables_dir: str, start: date = CATCH_UP_START, end: date = LOADED_TO) -> DataFrame:
     store = _store(spark, tables_dir, ("nav_history",), "catch_up_returns")
     jobs.ensure_return_columns(store)
     hist = store.read("nav_history")
