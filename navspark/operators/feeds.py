@@ -409,6 +409,10 @@ PARSE_NAV_AUTO_SQL = _dialect_sql(
 EXPORT_HISTORY_EXTERNAL_SQL = _dialect_sql(
     _HIST, HISTORY_LENIENT, "scheme_code, scheme_name, nav_date, nav, repurchase_price, sale_price, amc_code", history_files=True
 )
+LOAD_HISTORY_SQL = f"""
+SELECT scheme_code, nav_date, nav, repurchase_price, sale_price, amc_code FROM ({PARSE_NAV_HISTORY_SQL}) p
+QUALIFY row_number() OVER (PARTITION BY scheme_code, nav_date ORDER BY path DESC, line_no DESC) = 1
+"""
 LATEST_NAV_ONLY_SQL = _dialect_sql(_LATEST, with_dialect(AUTO, prices="none"), "path, line_no, scheme_code, nav_date, nav")
 
 TAG_FEED_LINES_SQL = f"""

@@ -11,6 +11,7 @@ target are inserted once. The store decides which partitions to rewrite.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -170,3 +171,34 @@ SELECT f.scheme_code, f.nav_date,
        f.nav AS feed_nav, s.nav AS stored_nav
 FROM f LEFT JOIN s ON s.scheme_code = f.scheme_code AND s.nav_date = f.nav_date
 """
+
+
+_NAV_COLS = "scheme_code, nav_date, nav, repurchase_price, sale_price, amc_code"
+
+# Upsert of current_nav (one row per key, highest nav_id) into nav_history.
+UPSERT_NAV_SQL = f"""
+WITH b AS (SELECT * FROM current_nav
+           QUALIFY row_number() OVER (PARTITION BY scheme_code, nav_date ORDER BY nav_id DESC) = 1)
+SELECT h.scheme_code, h.nav_date,
+       CASE WHEN b.nav_id IS NULL THEN h.nav ELSE b.nav END AS nav,
+       CASE WHEN b.nav_id IS NULL THEN h.repurchase_price ELSE b.repurchase_price END AS repurchase_price,
+       CASE WHEN b.nav_id IS NULL THEN h.sale_price ELSE b.sale_price END AS sale_price,
+       CASE WHEN b.nav_id IS NULL THEN h.amc_code ELSE b.amc_code END AS amc_code
+FROM nav_history h LEFT JOIN b ON b.scheme_code = h.scheme_code AND b.nav_date = h.nav_date
+UNION ALL
+SELECT {_NAV_COLS} FROM b
+WHERE NOT EXISTS (SELECT 1 FROM nav_history h WHERE h.scheme_code = b.scheme_code AND h.nav_date = b.nav_date)
+"""
+
+# After replacing current_nav's dates in nav_history, those dates hold exactly
+# the batch rows.
+REPLACE_DATES_SQL = f"SELECT {_NAV_COLS} FROM current_nav"
+
+
+def promote_to_history_sql(as_of: date) -> str:
+    return f"""
+WITH c AS (SELECT * FROM current_nav WHERE nav_date = DATE '{as_of.isoformat()}'
+           QUALIFY row_number() OVER (PARTITION BY scheme_code ORDER BY nav_id DESC) = 1)
+SELECT {_NAV_COLS} FROM c
+WHERE NOT EXISTS (SELECT 1 FROM nav_history h WHERE h.scheme_code = c.scheme_code AND h.nav_date = c.nav_date)
+"""
