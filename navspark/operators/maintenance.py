@@ -175,21 +175,28 @@ FROM f LEFT JOIN s ON s.scheme_code = f.scheme_code AND s.nav_date = f.nav_date
 
 _NAV_COLS = "scheme_code, nav_date, nav, repurchase_price, sale_price, amc_code"
 
-# Upsert of current_nav (one row per key, highest nav_id) into nav_history.
-UPSERT_NAV_SQL = f"""
+def upsert_nav_sql(keep_amc: bool = False) -> str:
+    """Reference SQL: upsert of current_nav (one row per key, highest nav_id)
+    into nav_history; with ``keep_amc`` a match keeps its stored amc_code."""
+    amc = "h.amc_code" if keep_amc else "CASE WHEN b.nav_id IS NULL THEN h.amc_code ELSE b.amc_code END"
+    return f"""
 WITH b AS (SELECT * FROM current_nav
            QUALIFY row_number() OVER (PARTITION BY scheme_code, nav_date ORDER BY nav_id DESC) = 1)
 SELECT h.scheme_code, h.nav_date,
        CASE WHEN b.nav_id IS NULL THEN h.nav ELSE b.nav END AS nav,
        CASE WHEN b.nav_id IS NULL THEN h.repurchase_price ELSE b.repurchase_price END AS repurchase_price,
        CASE WHEN b.nav_id IS NULL THEN h.sale_price ELSE b.sale_price END AS sale_price,
-       CASE WHEN b.nav_id IS NULL THEN h.amc_code ELSE b.amc_code END AS amc_code
+       {amc} AS amc_code
 FROM nav_history h LEFT JOIN b ON b.scheme_code = h.scheme_code AND b.nav_date = h.nav_date
 UNION ALL
 SELECT {_NAV_COLS} FROM b
 WHERE NOT EXISTS (SELECT 1 FROM nav_history h WHERE h.scheme_code = b.scheme_code AND h.nav_date = b.nav_date)
 """
 
+
+UPSERT_NAV_SQL = upsert_nav_sql()
+UPSERT_NAV_KEEP_AMC_SQL = upsert_nav_sql(keep_amc=True)
+
 # After replacing current_nav's dates in nav_history, those dates hold exactly
 # the batch rows.
 REPLACE_DATES_SQL = f"SELECT {_NAV_COLS} FROM current_nav"

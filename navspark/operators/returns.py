@@ -427,3 +427,20 @@ SELECT h.nav_id, h.scheme_code, h.nav_date, r.growth_from_start_pct, r.day_retur
 FROM nav_history h JOIN t ON h.nav_date = t.t
 LEFT JOIN r ON r.scheme_code = h.scheme_code AND r.nav_date = h.nav_date
 """
+
+
+def fill_benchmark_growth_sql(run_date: date, benchmark: str = "NIFTY 50") -> str:
+    """Reference SQL: the named benchmark's rows dated T with growth over its
+    levels up to T (T = the latest current_nav date, else the run date)."""
+    return f"""
+WITH t AS (SELECT coalesce(max(nav_date), DATE '{run_date.isoformat()}') AS t FROM current_nav),
+ids AS (SELECT benchmark_id FROM benchmark_index WHERE benchmark_name = '{benchmark}'),
+s AS (SELECT b.* FROM ({_q.INDEX_LAST}) b, t
+      WHERE b.index_date <= t.t AND b.benchmark_id IN (SELECT benchmark_id FROM ids)),
+g AS (SELECT benchmark_id, index_date,
+             {_q.pct("index_value", "first_value(index_value) OVER (PARTITION BY benchmark_id ORDER BY index_date)")} AS g
+      FROM s)
+SELECT h.history_id, h.benchmark_id, h.index_date, g.g AS growth_from_start_pct
+FROM benchmark_history h JOIN t ON h.index_date = t.t
+JOIN g ON g.benchmark_id = h.benchmark_id AND g.index_date = h.index_date
+"""
