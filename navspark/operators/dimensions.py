@@ -334,3 +334,15 @@ SELECT min(company_id) AS company_id, arg_min(company_name, company_id) AS compa
 FROM mutual_fund_company
 GROUP BY lower(regexp_replace(company_name, '^[\s\x{85}\p{Z}]+|[\s\x{85}\p{Z}]+$', '', 'g'))
 """
+
+
+ASSIGN_COMPANY_IDS_SQL = f"""
+WITH n AS (SELECT {_q.strip('line')} AS name, path, line_no FROM nav_feed_lines
+           WHERE starts_with(path, 'landing/amfi/latest/') AND NOT contains(line, ';') AND {_q.strip('line')} <> ''),
+f AS (SELECT * FROM n QUALIFY row_number() OVER (PARTITION BY name ORDER BY path, line_no) = 1),
+m AS (SELECT coalesce(max(company_id), 0) AS m FROM mutual_fund_company)
+SELECT company_id, company_name FROM mutual_fund_company
+UNION ALL
+SELECT m.m + row_number() OVER (ORDER BY f.path, f.line_no), f.name FROM f, m
+WHERE f.name NOT IN (SELECT company_name FROM mutual_fund_company WHERE company_name IS NOT NULL)
+"""

@@ -494,3 +494,12 @@ SELECT path, line_no, CAST({_q.fld('f', 0)} AS BIGINT) AS scheme_code, fd AS nav
        amc AS amc_code
 FROM s WHERE coalesce(v4, v5, v6) IS NOT NULL
 """
+
+
+def reload_dates_sql(start: date, end: date) -> str:
+    """Reference SQL: after replacing the batch's dates, nav_history holds
+    exactly the sectioned-feed rows of the wanted dates on them."""
+    return f"""
+SELECT scheme_code, nav_date, nav, repurchase_price, sale_price, amc_code FROM ({PARSE_SECTIONED_SQL}) p
+WHERE nav_date BETWEEN DATE '{start.isoformat()}' AND DATE '{end.isoformat()}'
+"""

@@ -46,6 +46,7 @@ LISTING_DAY = date(2025, 12, 22)
 LOADED_TO = date(2025, 12, 19)
 LAST_LANDED = date(2025, 12, 31)
 CATCH_UP_START = date(2025, 12, 1)
+RELOAD_START = date(2025, 12, 22)
 AUDIT_TS = datetime(2025, 12, 22, 6, 0, 0)
 SEEDS_DAILY = (("NIFTY 50", "N50.IX"), ("BSE Sensex", "SNSX.IX"))
 SEEDS_WITH_NEXT = (("NIFTY 50", "N50.IX"), ("BSE Sensex", "SNSX.IX"), ("NIFTY Next 50", "NXT50.IX"))
