@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from navspark import schemas
+from navspark.functions import sql as _q
 from navspark.operators import benchmarks as bm
 from navspark.operators import dimensions as dim
 from navspark.operators import feeds
@@ -419,3 +420,37 @@ def refresh_mapping(store: TableStore, audit_name: str = "refresh_mapping", ts:
     coverage = dim.mapping_coverage(schemes, index).first()
     append_audit(store, "scheme_benchmark_mapping", audit_name, coverage["mapped"], ts)
     return store.spark.createDataFrame([coverage.asDict()])
+
+
+# ------------------------------------------------ reference SQL (DuckDB)
+
+
+def daily_returns_sql(as_of: date, listing_prefix: str) -> str:
+    """Reference SQL for the main daily run's result: the day's listing
+    upserted into nav_history (and current_nav for T), then every nav_history
+    key dated T with its returns over the upserted history."""
+    parsed = feeds.PARSE_NAV_DAILY_CSV_SQL
+    key = "h.scheme_code = b.scheme_code AND h.nav_date = b.nav_date"
+
+    def pick(c: str) -> str:
+        return f"CASE WHEN b.scheme_code IS NULL THEN h.{c} ELSE b.{c} END AS {c}"
+
+    return f"""
+WITH b AS (SELECT * FROM ({parsed}) x WHERE starts_with(path, '{listing_prefix}')
+           QUALIFY row_number() OVER (PARTITION BY scheme_code, nav_date ORDER BY path DESC, line_no DESC) = 1),
+h AS (SELECT h.nav_id, h.scheme_code, h.nav_date, {pick("nav")}, {pick("repurchase_price")}, {pick("sale_price")},
+             {pick("amc_code")}
+      FROM nav_history h LEFT JOIN b ON {key}
+      UNION ALL
+      SELECT 9223372036854775807, b.scheme_code, b.nav_date, b.nav, b.repurchase_price, b.sale_price, b.amc_code
+      FROM b WHERE NOT EXISTS (SELECT 1 FROM nav_history h WHERE {key})),
+t AS (SELECT coalesce(max(d), DATE '{as_of.isoformat()}') AS t
+      FROM (SELECT nav_date AS d FROM current_nav UNION ALL SELECT nav_date FROM b)),
+s AS (SELECT h.* FROM h, t WHERE h.nav_date <= t.t
+      QUALIFY row_number() OVER (PARTITION BY scheme_code, nav_date ORDER BY nav_id DESC) = 1),
+r AS (SELECT s.*, {_q.pct("nav", "first_value(nav) OVER w")} AS growth_from_start_pct,
+             coalesce({_q.pct("nav", "lag(nav) OVER w")}, 0) AS day_return_pct
+      FROM s WINDOW w AS (PARTITION BY scheme_code ORDER BY nav_date))
+SELECT scheme_code, nav_date, nav, repurchase_price, sale_price, amc_code, growth_from_start_pct, day_return_pct
+FROM r, t WHERE r.nav_date = t.t
+"""
