@@ -346,3 +346,36 @@ UNION ALL
 SELECT m.m + row_number() OVER (ORDER BY f.path, f.line_no), f.name FROM f, m
 WHERE f.name NOT IN (SELECT company_name FROM mutual_fund_company WHERE company_name IS NOT NULL)
 """
+
+
+def load_dimensions_sql(listing_prefix: str) -> str:
+    """Reference SQL: the scheme lines of one listing with their company."""
+    return f"""
+SELECT scheme_code, scheme_name, scheme_type, company_name FROM ({_SCHEME_LINES}) x
+WHERE starts_with(path, '{listing_prefix}')
+"""
+
+
+# The mapping after a refresh: the latest row of each code is classified;
+# mapped codes take the benchmark id, new codes are added, none removed.
+REFRESH_MAPPING_SQL = f"""
+WITH s AS (SELECT * FROM mutual_fund_scheme
+           QUALIFY row_number() OVER (PARTITION BY scheme_code ORDER BY scheme_id DESC) = 1),
+f AS (SELECT s.scheme_code, b.benchmark_id FROM s
+      JOIN benchmark_index b ON b.benchmark_name = {_q.classify('s.scheme_name', 's.scheme_type')})
+SELECT m.scheme_code, CASE WHEN f.scheme_code IS NULL THEN m.benchmark_id ELSE f.benchmark_id END AS benchmark_id
+FROM scheme_benchmark_mapping m LEFT JOIN f ON f.scheme_code = m.scheme_code
+UNION ALL
+SELECT f.scheme_code, f.benchmark_id FROM f
+WHERE NOT EXISTS (SELECT 1 FROM scheme_benchmark_mapping m WHERE m.scheme_code = f.scheme_code)
+"""
+
+
+def append_audit_sql(ts: str) -> str:
+    """Reference SQL: the audit row of a mapping refresh run at ``ts``
+    (``yyyy-MM-dd HH:mm:ss``), counting scheme rows mapped."""
+    return f"""
+SELECT 'scheme_benchmark_mapping' AS table_name, 'refresh_mapping' AS file_name, count(*) AS rows_inserted,
+       TIMESTAMP '{ts}' AS load_timestamp
+FROM ({_CLASSIFIED}) c WHERE c.benchmark_name IN (SELECT benchmark_name FROM benchmark_index)
+"""
