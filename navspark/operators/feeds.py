@@ -503,3 +503,41 @@ def reload_dates_sql(start: date, end: date) -> str:
 SELECT scheme_code, nav_date, nav, repurchase_price, sale_price, amc_code FROM ({PARSE_SECTIONED_SQL}) p
 WHERE nav_date BETWEEN DATE '{start.isoformat()}' AND DATE '{end.isoformat()}'
 """
+
+
+_FOLDER_DATE_SQL = (
+    "CAST(try_strptime(regexp_extract(path, '/latest/([0-9]{4}-[0-9]{2}-[0-9]{2})/', 1), '%Y-%m-%d') AS DATE)"
+)
+
+# nav_history rows of the backfill window after the window's landed rows
+# (latest folder, then highest line_no, per key) are upserted keeping amc_code.
+BACKFILL_NAV_SQL = f"""
+WITH b AS (SELECT * FROM ({PARSE_NAV_BACKFILL_SQL}) x
+           QUALIFY row_number() OVER (PARTITION BY scheme_code, nav_date
+                                      ORDER BY {_FOLDER_DATE_SQL} DESC NULLS LAST, line_no DESC, path DESC) = 1)
+SELECT h.scheme_code, h.nav_date,
+       CASE WHEN b.scheme_code IS NULL THEN h.nav ELSE b.nav END AS nav,
+       CASE WHEN b.scheme_code IS NULL THEN h.repurchase_price ELSE b.repurchase_price END AS repurchase_price,
+       CASE WHEN b.scheme_code IS NULL THEN h.sale_price ELSE b.sale_price END AS sale_price,
+       h.amc_code
+FROM nav_history h LEFT JOIN b ON b.scheme_code = h.scheme_code AND b.nav_date = h.nav_date
+WHERE h.nav_date BETWEEN DATE '2025-12-22' AND DATE '2025-12-31'
+UNION ALL
+SELECT scheme_code, nav_date, nav, repurchase_price, sale_price, amc_code FROM b
+WHERE NOT EXISTS (SELECT 1 FROM nav_history h WHERE h.scheme_code = b.scheme_code AND h.nav_date = b.nav_date)
+"""
+
+
+def load_current_sql(as_of: date, listing_prefix: str) -> str:
+    """Reference SQL: current_nav after a snapshot load of one listing; left
+    unchanged when no line parses."""
+    return f"""
+WITH b AS (SELECT * FROM ({PARSE_SNAPSHOT_SQL}) x WHERE starts_with(path, '{listing_prefix}')
+           QUALIFY row_number() OVER (PARTITION BY scheme_code, nav_date ORDER BY path DESC, line_no DESC) = 1),
+n AS (SELECT count(*) AS n FROM b)
+SELECT c.scheme_code, c.nav_date, c.nav, c.repurchase_price, c.sale_price, c.amc_code FROM current_nav c, n
+WHERE n.n = 0 OR (c.nav_date <> DATE '{as_of.isoformat()}'
+                  AND NOT EXISTS (SELECT 1 FROM b WHERE b.scheme_code = c.scheme_code AND b.nav_date = c.nav_date))
+UNION ALL
+SELECT scheme_code, nav_date, nav, CAST(NULL AS DECIMAL(10,4)), CAST(NULL AS DECIMAL(10,4)), CAST(NULL AS BIGINT) FROM b
+"""
