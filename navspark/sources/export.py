@@ -73,3 +73,11 @@ def export_tables(spark: SparkSession, tables: Mapping[str, DataFrame], out_dir:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def export_counts_sql(tables: Mapping[str, StructType]) -> str:
+    """Reference SQL: the row and column count of each exported table."""
+    return " UNION ALL ".join(
+        f"SELECT '{n}' AS table_name, count(*) AS row_count, CAST({len(t.fields)} AS INTEGER) AS column_count FROM {n}"
+        for n, t in tables.items()
+    )
