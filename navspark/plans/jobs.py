@@ -454,3 +454,42 @@ r AS (SELECT s.*, {_q.pct("nav", "first_value(nav) OVER w")} AS growth_from_star
 SELECT scheme_code, nav_date, nav, repurchase_price, sale_price, amc_code, growth_from_start_pct, day_return_pct
 FROM r, t WHERE r.nav_date = t.t
 """
+
+
+def daily_compare_sql(as_of: date, listing_prefix: str, benchmark: str = DAILY_BENCHMARK) -> str:
+    """Reference SQL for the second daily run's result: funds beside their
+    benchmark from ``as_of`` minus one month, after the listing is upserted
+    into current_nav, the day's current_nav rows are promoted to nav_history
+    and the day's last quote is upserted for ``benchmark`` on ``as_of``."""
+    d = f"DATE '{as_of.isoformat()}'"
+    return f"""
+WITH b AS (SELECT * FROM ({feeds.PARSE_NAV_DAILY_SPLIT_SQL}) x WHERE starts_with(path, '{listing_prefix}')
+           QUALIFY row_number() OVER (PARTITION BY scheme_code, nav_date ORDER BY path DESC, line_no DESC) = 1),
+c0 AS (SELECT scheme_code, nav FROM current_nav WHERE nav_date = {d}
+       QUALIFY row_number() OVER (PARTITION BY scheme_code ORDER BY nav_id DESC) = 1),
+bd AS (SELECT scheme_code, nav FROM b WHERE nav_date = {d}),
+cand AS (SELECT coalesce(bd.scheme_code, c0.scheme_code) AS scheme_code, {d} AS nav_date,
+                CASE WHEN bd.scheme_code IS NULL THEN c0.nav ELSE bd.nav END AS nav
+         FROM c0 FULL OUTER JOIN bd ON bd.scheme_code = c0.scheme_code),
+hist AS (SELECT scheme_code, nav_date, nav FROM nav_history
+         UNION ALL
+         SELECT * FROM cand
+         WHERE NOT EXISTS (SELECT 1 FROM nav_history h WHERE h.scheme_code = cand.scheme_code AND h.nav_date = cand.nav_date)),
+ids AS (SELECT benchmark_id FROM benchmark_index WHERE benchmark_name = '{benchmark}'),
+q AS (SELECT last_price AS v FROM ({bm.QUOTE_VALUES_SQL}) x WHERE CAST(fetched_at AS DATE) = {d}
+      ORDER BY fetched_at DESC, quote_id DESC LIMIT 1),
+bh AS (SELECT benchmark_id, index_date,
+              CASE WHEN benchmark_id IN (SELECT benchmark_id FROM ids) AND index_date = {d} AND EXISTS (SELECT 1 FROM q)
+                   THEN (SELECT v FROM q) ELSE index_value END AS index_value
+       FROM benchmark_history
+       UNION ALL
+       SELECT i.benchmark_id, {d}, (SELECT v FROM q) FROM ids i
+       WHERE EXISTS (SELECT 1 FROM q)
+         AND NOT EXISTS (SELECT 1 FROM benchmark_history h WHERE h.benchmark_id = i.benchmark_id AND h.index_date = {d}))
+SELECT n.scheme_code, s.scheme_name, n.nav_date, n.nav, bh.index_value
+FROM hist n
+JOIN mutual_fund_scheme s ON s.scheme_code = n.scheme_code
+JOIN scheme_benchmark_mapping m ON m.scheme_code = n.scheme_code
+JOIN bh ON bh.benchmark_id = m.benchmark_id AND bh.index_date = n.nav_date
+WHERE n.nav_date >= {d} - INTERVAL 1 MONTH
+"""
