@@ -69,3 +69,47 @@ def test_category_returns_against_brute_force(spark):
         assert row["n_schemes"] == n
         assert (row["p25_ret_pct"], row["median_ret_pct"], row["p75_ret_pct"]) == (pct(0.25), pct(0.5), pct(0.75))
         assert abs(row["mean_ret_pct"] - sum(vals) / n) <= 0.00005 + 1e-9
+
+
+def test_day_return_quantiles_against_brute_force(spark):
+    from datetime import date, timedelta
+    from decimal import Decimal
+
+    from navspark import schemas
+    from navspark.operators.reports import day_return_quantiles
+
+    rows, i = [], 0
+    for code in range(1, 31):
+        amc = None if code == 30 else (1 if code <= 20 else 2)  # code 1 is the hot house
+        for k in range(12):
+            i += 1
+            v = None if (code, k) == (3, 5) else (0 if (code, k) == (4, 2) else 10 + ((code * 7 + k * 13) % 17) / 3)
+            rows.append((i, code, date(2025, 1, 1) + timedelta(days=k), None if v is None else Decimal(str(round(v, 4))),
+                         None, None, amc, None))
+    rows.append((i + 1, 5, date(2025, 1, 3), Decimal("99"), None, None, 1, None))  # a later load of a key wins
+    df = spark.createDataFrame(rows, schemas.NAV_BASE)
+    got = {r["amc_code"]: (r["n"], r["p05"], r["p50"], r["p95"]) for r in day_return_quantiles(df).collect()}
+
+    last = {}
+    for nid, code, d, v, _, _, amc, _ in sorted(rows, key=lambda r: r[0]):
+        last[(code, d)] = (v, amc)
+    per = defaultdict(list)
+    for code in {c for c, _ in last}:
+        series = sorted((d, v, a) for (c, d), (v, a) in last.items() if c == code)
+        for (d0, v0, _), (d1, v1, a1) in zip(series, series[1:]):
+            if v0 is not None and v1 is not None and float(v0) != 0 and a1 is not None:
+                per[a1].append((float(v1) / float(v0) - 1.0) * 100.0)
+    want = {}
+    for a, vals in per.items():
+        vals.sort()
+        n = len(vals)
+
+        def pct(p):
+            return next(vals[j] for j in range(n) if (j + 1) / n >= p)
+
+        want[a] = (n, pct(0.05), pct(0.5), pct(0.95))
+    assert got.keys() == want.keys()
+    for a in want:
+        assert got[a][0] == want[a][0]
+        for g, w in zip(got[a][1:], want[a][1:]):
+            assert abs(g - w) < 1e-9
