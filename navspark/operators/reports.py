@@ -79,7 +79,15 @@ def approx_schemes_per_amc(nav: DataFrame, rsd: float = 0.01, exact_below: int =
 def day_return_quantiles(nav: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate 5th, 50th and 95th percentiles of unrounded day returns per
     fund-house code, with the exact count of returns."""
-    s = keep_last(nav.select("nav_id", "scheme_code", "nav_date", "nav", "amc_code"), ["scheme_code", "nav_date"], ["nav_id"])
+    # One shuffle by scheme serves the dedupe (fixed-width max_by, a hash
+    # aggregation) and the window; the per-code aggregation merges sketches
+    # map-side, so the hot code is no heavier than the others.
+    s = (
+        nav.select("nav_id", "scheme_code", "nav_date", "nav", "amc_code")
+        .repartition("scheme_code")
+        .groupBy("scheme_code", "nav_date")
+        .agg(F.max_by("nav", "nav_id").alias("nav"), F.max_by("amc_code", "nav_id").alias("amc_code"))
+    )
     w = Window.partitionBy("scheme_code").orderBy("nav_date")
     prev = F.lag("nav").over(w).cast("double")
     r = s.withColumn("_r", (F.col("nav").cast("double") / F.nullif(prev, F.lit(0.0)) - 1.0) * 100.0)
