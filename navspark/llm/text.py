@@ -13,6 +13,8 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 BLOCK_BYTES = 1 << 21
 """Texts are taken in blocks of about this many bytes; a longer text is a block of its own."""
@@ -163,3 +165,31 @@ def lists(values: list[np.ndarray], kind: pa.DataType) -> pa.ListArray:
     np.cumsum([len(v) for v in values], out=offsets[1:])
     flat = np.concatenate(values) if values else np.empty(0)
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat, kind))
+
+
+def _cutter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts without the byte ranges listed beside them (start and end in turn, in any order, possibly overlapping)."""
+    for batch in batches:
+        texts = []
+        for text, ranges in zip(batch.column(1), batch.column(2).to_pylist()):
+            data, out, at = text.as_buffer().to_pybytes(), [], 0
+            for start, end in sorted(zip(ranges[::2], ranges[1::2])):
+                out.append(data[at : max(start, at)])
+                at = max(at, end)
+            texts.append(b"".join([*out, data[at:]]).decode())
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string())], names=["doc_id", "text"])
+
+
+def without_ranges(docs: DataFrame, ranges: DataFrame) -> DataFrame:
+    """``docs`` (``doc_id``, ``text``, ``n_chars`` and any other columns) with byte ranges cut out of its texts.
+
+    ``ranges`` has one row per document to change: ``doc_id`` and ``ranges``,
+    an array of start and end in turn. ``n_chars`` follows the new text.
+    Changed documents without a word left go; all others stay as they are.
+    """
+    marked = docs.select("doc_id", "text").join(ranges, "doc_id").select("doc_id", "text", "ranges")
+    changed = marked.mapInArrow(_cutter, "doc_id long, text string")
+    left = changed["text"]
+    joined = docs.join(changed, docs["doc_id"] == changed["doc_id"], "left").where(left.isNull() | left.rlike(r"[^\x20\x09-\x0D]"))
+    new = {"text": left, "n_chars": F.length(left)}
+    return joined.select(*[F.coalesce(new[c].cast(docs.schema[c].dataType), docs[c]).alias(c) if c in new else docs[c] for c in docs.columns])
