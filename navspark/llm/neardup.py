@@ -19,54 +19,73 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from navspark.llm.graph import connected_components
 from navspark.llm.storage import stored
 from navspark.llm.text import NOT_SPACE, blocks, find_words, hash_words, lists, mix, random_values, shingles_by_row
 
-SIDE = 8
-"""Hashes in each of the two collections; every pair of them keys one table."""
+MISSES = 8e-4
+"""How often a pair at the threshold may find no common hash in one of the two collections, about; it sets their size."""
 ROWS = 3
 """Minhashes in each hash, so that a table's key holds twice as many."""
-HUB_ROUNDS = 2
+HUB_ROUNDS = 1
 """Times that a bucket's members are compared with one hub before what is left is compared in full."""
-_PIECE = 4096
+BITS = 128
+"""Further minhashes of which one bit each is kept, to tell apart a bucket's members that are not alike."""
+_PIECE = 2048
 
 
 def min_hashes(shingles: np.ndarray, salts: np.ndarray, factors: np.ndarray) -> np.ndarray:
-    """For each salt and factor, the least hash over the shingles; at least one shingle."""
-    best = None
-    for a in range(0, len(shingles), _PIECE):
-        part = ((shingles[None, a : a + _PIECE] ^ salts[:, None]) * factors[:, None]).min(axis=1)
+    """For each salt and odd factor (32 bits), the least hash over the shingles; at least one shingle."""
+    best, short = None, (shingles >> np.uint64(32)).astype(np.uint32)
+    for a in range(0, len(short), _PIECE):
+        part = ((short[None, a : a + _PIECE] ^ salts[:, None]) * factors[:, None]).min(axis=1)
         best = part if best is None else np.minimum(best, part)
     return best
 
 
+def collection_size(min_percent: int, rows: int = ROWS, misses: float = MISSES) -> int:
+    """Hashes of ``rows`` minhashes that each collection needs; every pair of hashes across the two keys one table."""
+    equal = min(0.999, min_percent / 100) ** rows
+    return max(1, round(np.log(misses) / np.log(1 - equal)))
+
+
+def most_differing_bits(min_percent: int) -> int:
+    """How many of the kept bits two documents of ``min_percent`` % similarity may differ in.
+
+    A bit differs with half the probability that the minhash does. The bound
+    lies 4.2 standard deviations above the mean, so about one pair in 10,000
+    at the threshold itself is over it, and hardly any that is more alike.
+    """
+    p = (1 - min_percent / 100) / 2
+    return int(np.ceil(BITS * p + 4.2 * np.sqrt(BITS * p * (1 - p))))
+
+
 def _sketcher(shingle_words: int, side: int, rows: int):
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         n = 2 * side * rows
-        salts, factors = random_values(n, 1), random_values(n, 2) | np.uint64(1)
+        salts = (random_values(n + BITS, 1) >> np.uint64(32)).astype(np.uint32)
+        factors = (random_values(n + BITS, 2) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
         order = random_values(rows, 3) | np.uint64(1)
         for batch in batches:
             for block in blocks(batch.column(1)):
                 words = find_words(block, NOT_SPACE)
-                sizes, sums, folds, keys = [], [], [], []
-                for s in shingles_by_row(hash_words(block, words), words.rows, shingle_words):
-                    sizes.append(len(s))
-                    sums.append(s.sum(dtype=np.uint64))
-                    folds.append(np.bitwise_xor.reduce(mix(s)) if len(s) else np.uint64(0))
+                rows_out = len(block.offsets) - 1
+                sizes, sums = np.zeros(rows_out, np.int64), np.zeros((2, rows_out), np.uint64)
+                bits, keys = np.zeros((rows_out, BITS), np.uint8), [np.empty(0, np.int64)] * rows_out
+                for i, s in enumerate(shingles_by_row(hash_words(block, words), words.rows, shingle_words)):
                     if len(s):
-                        least = min_hashes(s, salts, factors).reshape(2 * side, rows)
-                        keys.append(mix((least * order).sum(axis=1, dtype=np.uint64)).view(np.int64))
-                    else:
-                        keys.append(np.empty(0, np.int64))
-                ids = batch.column(0).slice(block.first, len(sizes))
-                longs = [pa.array(np.array(x, np.uint64).view(np.int64)) for x in (sums, folds)]
+                        sizes[i], sums[0, i], sums[1, i] = len(s), s.sum(dtype=np.uint64), np.bitwise_xor.reduce(mix(s))
+                        least = min_hashes(s, salts, factors).astype(np.uint64)
+                        keys[i] = mix((least[:n].reshape(2 * side, rows) * order).sum(axis=1, dtype=np.uint64)).view(np.int64)
+                        bits[i] = mix(least[n:]) & np.uint64(1)
+                packed = np.packbits(bits, axis=1).view(np.int64)
+                longs = [sizes, *sums.view(np.int64), *np.ascontiguousarray(packed.T)]
                 yield pa.RecordBatch.from_arrays(
-                    [ids, pa.array(sizes, pa.int64()), *longs, lists(keys, pa.int64())],
-                    names=["doc_id", "n_shingles", "set_sum", "set_fold", "hashes"],
+                    [batch.column(0).slice(block.first, rows_out), *map(pa.array, longs), lists(keys, pa.int64())],
+                    names=["doc_id", "n_shingles", "set_sum", "set_fold", "bits_1", "bits_2", "hashes"],
                 )
 
     return sketch
@@ -104,8 +123,8 @@ def near_duplicates(
     text_col: str = "text",
     min_percent: int = 80,
     shingle_words: int = 5,
-    side: int = SIDE,
     rows: int = ROWS,
+    misses: float = MISSES,
 ) -> DataFrame:
     """Class of each document under links of at least ``min_percent`` % similarity.
 
@@ -119,14 +138,15 @@ def near_duplicates(
     each other. An empty table gives an empty result. Ids must be unique and
     not null.
 
-    A pair of 85 % similarity shares a bucket with a probability of over
-    99.9 % at the default ``side`` and ``rows``.
+    A pair at the threshold shares no bucket, and may be missed, in about
+    ``2 * misses`` of cases, which is 1 in 600; more similar ones much less often.
     """
+    side = collection_size(min_percent, rows, misses)
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     sketches = stored(
         texts.mapInArrow(
             _sketcher(shingle_words, side, rows),
-            "doc_id long, n_shingles long, set_sum long, set_fold long, hashes array<long>",
+            "doc_id long, n_shingles long, set_sum long, set_fold long, bits_1 long, bits_2 long, hashes array<long>",
         ),
         "sketches",
     )
@@ -148,11 +168,14 @@ def near_duplicates(
     )
 
 
+_MEMBER = ("doc_id", "n_shingles", "bits_1", "bits_2", "part")
+
+
 def _links(texts: DataFrame, distinct: DataFrame, min_percent: int, shingle_words: int, side: int) -> DataFrame:
     """Verified links that connect all documents which share a bucket and are similar enough."""
     first, second = F.slice("hashes", 1, side), F.slice("hashes", side + 1, side)
     tables = F.flatten(F.transform(first, lambda x, i: F.transform(second, lambda y, j: F.xxhash64(x, y, i * side + j))))
-    keyed = distinct.select("doc_id", "n_shingles", F.explode(tables).alias("bucket"))
+    keyed = distinct.select("doc_id", "n_shingles", "bits_1", "bits_2", F.explode(tables).alias("bucket"))
     shared = keyed.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1").select("bucket")
     members = stored(keyed.join(shared, "bucket").withColumn("part", F.col("doc_id")), "buckets")
     no_pairs = texts.sparkSession.createDataFrame([], "a long, b long")
@@ -161,24 +184,17 @@ def _links(texts: DataFrame, distinct: DataFrame, min_percent: int, shingle_word
         order = F.xxhash64("doc_id", F.lit(round_no)) if round_no else F.col("doc_id")
         hubs = (
             members.groupBy("bucket")
-            .agg(
-                F.min("part").alias("low"),
-                F.max("part").alias("high"),
-                *[F.min_by(c, order).alias(f"other_{c}") for c in ("doc_id", "n_shingles", "part")],
-            )
+            .agg(F.min("part").alias("low"), F.max("part").alias("high"), *[F.min_by(c, order).alias(f"other_{c}") for c in _MEMBER])
             .where("low <> high")
             .drop("low", "high")
         )
-        pairs = members.join(hubs, "bucket") if round_no < HUB_ROUNDS else _remaining_pairs(members, hubs.select("bucket"))
-        near_size = F.least("n_shingles", "other_n_shingles") * 100 >= F.greatest("n_shingles", "other_n_shingles") * min_percent
-        pairs = stored(
-            pairs.where("part <> other_part")
-            .where(near_size)
-            .select(F.least("doc_id", "other_doc_id").alias("a"), F.greatest("doc_id", "other_doc_id").alias("b"))
-            .distinct()
-            .join(tested, ["a", "b"], "left_anti"),
-            "pairs",
-        )
+        alike = _may_be_alike(min_percent)
+        if round_no < HUB_ROUNDS:
+            pairs = members.join(hubs, "bucket").where(alike)
+        else:
+            pairs = _remaining_pairs(members, hubs.select("bucket"), min_percent).where(alike)
+        pairs = pairs.select(F.least("doc_id", "other_doc_id").alias("a"), F.greatest("doc_id", "other_doc_id").alias("b"))
+        pairs = stored(pairs.distinct().join(tested, ["a", "b"], "left_anti"), "pairs")
         if pairs.isEmpty():
             continue
         tested = tested.unionByName(pairs)
@@ -186,24 +202,35 @@ def _links(texts: DataFrame, distinct: DataFrame, min_percent: int, shingle_word
         if round_no < HUB_ROUNDS:
             parts = connected_components(links).select(F.col("id").alias("doc_id"), F.col("component"))
             members = stored(
-                members.drop("part")
-                .join(hubs.select("bucket"), "bucket")
+                members.join(hubs.select("bucket"), "bucket")
                 .join(parts, "doc_id", "left")
-                .select("bucket", "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("part")),
+                .withColumn("part", F.coalesce("component", "doc_id"))
+                .select("bucket", *_MEMBER),
                 "buckets",
             )
     return links
 
 
-def _remaining_pairs(members: DataFrame, buckets: DataFrame) -> DataFrame:
+def _may_be_alike(min_percent: int) -> Column:
+    """Whether a member and the ``other_`` one lie in different components and have sizes and kept bits as close
+    as similar documents have."""
+    near_size = F.least("n_shingles", "other_n_shingles") * 100 >= F.greatest("n_shingles", "other_n_shingles") * min_percent
+    differing = [F.bit_count(F.col(f"bits_{k}").bitwiseXOR(F.col(f"other_bits_{k}"))) for k in (1, 2)]
+    return (F.col("part") != F.col("other_part")) & near_size & (differing[0] + differing[1] <= most_differing_bits(min_percent))
+
+
+def _remaining_pairs(members: DataFrame, buckets: DataFrame, min_percent: int) -> DataFrame:
     """All pairs across components inside the buckets: each member outside a
-    bucket's largest component meets every member of another component."""
+    bucket's largest component meets every member of about its size."""
     held = members.join(buckets, "bucket")
     sizes = held.groupBy("bucket", "part").agg(F.count("*").alias("n"))
     largest = sizes.groupBy("bucket").agg(F.max_by("part", F.struct("n", "part")).alias("largest"))
-    few = held.join(largest, "bucket").where("part <> largest").drop("largest")
-    few = few.select("bucket", *[F.col(c).alias(f"other_{c}") for c in ("doc_id", "n_shingles", "part")])
-    return held.join(few, "bucket")
+    # Sizes within min_percent of each other fall into the same or adjoining steps.
+    step = F.floor(F.log(F.col("n_shingles").cast("double")) / -np.log(min_percent / 100 - 1e-6)).cast("int")
+    few = held.withColumn("step", F.explode(F.array(step - 1, step, step + 1)))
+    few = few.join(largest, "bucket").where("part <> largest")
+    few = few.select("bucket", "step", *[F.col(c).alias(f"other_{c}") for c in _MEMBER])
+    return held.withColumn("step", step).join(few, ["bucket", "step"])
 
 
 def _verified(texts: DataFrame, pairs: DataFrame, min_percent: int, shingle_words: int) -> DataFrame:
