@@ -59,7 +59,7 @@ def allocate(ends: np.ndarray, starts: np.ndarray, rule: str) -> np.ndarray:
     A token across boundaries goes to the section of its ``first`` or ``last``
     byte, or to the one with the ``most`` of its bytes, the earlier of equals.
     """
-    begins = np.concatenate([[0], ends[:-1]])
+    begins = np.concatenate([[0], ends])[:-1]
     first, last = (np.searchsorted(starts, at, "right") - 1 for at in (begins, ends - 1))
     chosen = last if rule == "last" else first
     if rule == "most":

@@ -81,19 +81,21 @@ def fit(labels: np.ndarray, pairs: list[np.ndarray]) -> ToxicityModel:
     weights, toxic = np.zeros(1 << FEATURE_BITS, np.float32), labels.astype(bool)
     if toxic.all() or not toxic.any():
         return ToxicityModel(weights, 30.0 if toxic.any() else -30.0)
-    doc = np.repeat(np.arange(len(pairs), dtype=np.int64), [len(p) for p in pairs])
-    pairs = np.concatenate(pairs)
     # Features no more frequent in toxic documents than in others can't point at a toxic sentence.
-    in_doc = np.unique(doc << FEATURE_BITS | (pairs & _FEATURE))
-    frequency = [np.bincount(in_doc[toxic[in_doc >> FEATURE_BITS] == kind] & _FEATURE, minlength=1 << FEATURE_BITS) for kind in (False, True)]
-    used = (frequency[0] + frequency[1] >= MIN_DOCS) & (frequency[1] * (~toxic).sum() > MIN_LIFT * frequency[0] * toxic.sum())
-    sentence = np.cumsum((np.diff(pairs >> FEATURE_BITS, prepend=-1) != 0) | (np.diff(doc, prepend=-1) != 0)) - 1
-    n_sentences = int(sentence[-1]) + 1 if len(sentence) else 0
-    doc_of = np.zeros(n_sentences, np.int64)
-    doc_of[sentence] = doc
-    keep = used[pairs & _FEATURE]
-    names, column = np.unique(pairs[keep] & _FEATURE, return_inverse=True)
-    row = sentence[keep]
+    frequency = np.zeros((2, 1 << FEATURE_BITS), np.int32)
+    for kind, own in zip(toxic.astype(int), pairs):
+        frequency[kind, np.unique(own & _FEATURE)] += 1
+    used = (frequency.sum(axis=0) >= MIN_DOCS) & (frequency[1] * float((~toxic).sum()) > MIN_LIFT * toxic.sum() * frequency[0])
+    rows, features, counts = [], [], []
+    for own in pairs:
+        of_sentence = np.cumsum(np.diff(own >> FEATURE_BITS, prepend=-1) != 0) - 1
+        keep = used[own & _FEATURE]
+        rows.append(of_sentence[keep] + sum(counts[-1:]))
+        features.append((own & _FEATURE)[keep])
+        counts.append(sum(counts[-1:]) + (int(of_sentence[-1]) + 1 if len(own) else 0))
+    n_sentences, row = counts[-1], np.concatenate(rows)
+    doc_of = np.repeat(np.arange(len(pairs)), np.diff(counts, prepend=0))
+    names, column = np.unique(np.concatenate(features), return_inverse=True)
     w, bias, moments = np.zeros(len(names)), -5.0, np.zeros((2, len(names) + 1))
     for step in range(1, STEPS + 1):
         z = bias + np.bincount(row, w[column], n_sentences)
