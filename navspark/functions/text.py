@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 _EDGE_WS = r"^[ \t\r]+|[ \t\r]+\z"
 # One field and its ';' terminator: a double-quoted field (a doubled quote
 # inside stands for one quote) or a run of characters other than ';'.
-_QUOTED_FIELD = '("(?:[^"]|"")*"|[^;]*);'
+# The possessive loops never go back, so a long field costs no stack.
+_QUOTED_FIELD = '("[^"]*+(?:""[^"]*+)*+"|[^;]*+);'
 # Plain decimal: optional sign, digits, optional fraction.
 PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 INTEGER = r"^[+-]?[0-9]+\z"

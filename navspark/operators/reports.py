@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from navspark.operators.ids import keep_last
-from navspark.operators.sizing import small
 from navspark.sources.feeds import dated_feed_date, file_name, history_amc_code, history_file_accepted
 
 
@@ -50,30 +49,15 @@ def amc_summary(nav: DataFrame) -> DataFrame:
     )
 
 
-def approx_schemes_per_amc(nav: DataFrame, rsd: float = 0.01, exact_below: int = 1000) -> DataFrame:
-    """Distinct schemes per fund-house code: a HyperLogLog++ estimate, made
-    exact for codes whose estimate is under ``exact_below``.
+def approx_schemes_per_amc(nav: DataFrame) -> DataFrame:
+    """Distinct schemes per fund-house code, as a double.
 
-    The sketch is merged map-side, so the hot code costs no more than the
-    others; the exact pass only reads the rows of small codes, whose
-    distinct (code, scheme) pairs are bounded by ``exact_below`` per code.
+    The count is exact: distinct (code, scheme) pairs combine before the
+    shuffle and are spread by both columns, so a hot code costs no more than
+    the others and an estimate would save nothing.
     """
-    n = nav.where(F.col("amc_code").isNotNull())
-    est = n.groupBy("amc_code").agg(F.approx_count_distinct("scheme_code", rsd).alias("_est"))
-    # Codes are bounded by the fund houses; broadcasting them keeps a hot
-    # code's rows from being shuffled into one task before the map-side
-    # distinct.
-    small_codes = est.where(F.col("_est") < exact_below).select("amc_code")
-    exact = (
-        n.join(small(small_codes), "amc_code", "left_semi")
-        .select("amc_code", "scheme_code")
-        .distinct()
-        .groupBy("amc_code")
-        .agg(F.count(F.lit(1)).alias("_exact"))
-    )
-    return est.join(exact, "amc_code", "left").select(
-        "amc_code", F.coalesce(F.col("_exact"), F.col("_est")).cast("double").alias("schemes_est")
-    )
+    pairs = nav.where(F.col("amc_code").isNotNull()).select("amc_code", "scheme_code").distinct()
+    return pairs.groupBy("amc_code").agg(F.count("scheme_code").cast("double").alias("schemes_est"))
 
 
 def day_return_quantiles(nav: DataFrame, accuracy: int = 10000) -> DataFrame:

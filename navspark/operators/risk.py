@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from navspark.functions import sql as _q
 from navspark.functions.returns import day_return, pct_change, series_window
 from navspark.functions.text import strip
-from navspark.operators.returns import index_series, nav_series, returns_between, trailing_period_returns
+from navspark.operators.returns import index_series, nav_series, trailing_period_returns
 from navspark.operators.sizing import small
 
 TRADING_DAYS = 252
@@ -47,8 +47,9 @@ def max_drawdown(nav: DataFrame) -> DataFrame:
     d = s.withColumn("_peak", peak.over(w)).withColumn(
         "_dd", pct_change(F.col("nav"), F.col("_peak.nav"))
     )
+    left = F.col("nav").cast("double") / F.col("_peak.nav").cast("double")
     worst = d.groupBy("scheme_code").agg(
-        F.min_by(F.struct("_dd", "nav_date", "nav", "_peak"), F.struct("_dd", "nav_date")).alias("_w")
+        F.min_by(F.struct("_dd", "nav_date", "nav", "_peak"), F.struct(left.alias("left"), F.col("nav_date"))).alias("_w")
     )
     return worst.select(
         "scheme_code",
@@ -73,25 +74,29 @@ def tracking_error(nav: DataFrame, mapping: DataFrame, bench: DataFrame, as_of:
     """Per mapped (scheme, benchmark) pair, how closely the fund follows its
     benchmark over the trailing ``months`` to ``as_of``.
 
-    On each date both series have a stored row, the excess is the fund's day
-    return minus the benchmark's (each against its own previous stored row).
-    Reports the number of such dates, the mean excess, and the tracking
-    error: the sample standard deviation of the excess, annualised by the
-    square root of 252 trading days (NULL with fewer than two dates).
+    The two series are paired on the dates of that period on which both have
+    a value above zero. The excess is the fund's return from one such date to
+    the next minus the benchmark's over the same dates, so a missing value on
+    either side lengthens a step and adds no error. Reports the number of
+    steps, the mean excess, and the tracking error: the sample standard
+    deviation of the excess, annualised by the square root of 252 trading
+    days (NULL with fewer than two steps). Pairs without a step are left out.
 
-    Fund day returns come from ``returns_between`` (no window over the whole
-    history). The benchmark side is bounded by benchmarks times days and is
-    broadcast after a size check.
+    Only the period's rows are read. The benchmark side is bounded by
+    benchmarks times days and is broadcast after a size check.
     """
     start_date = add_months(as_of, -months)
     start, end = F.lit(start_date), F.lit(as_of)
-    fund = returns_between(nav, start_date, as_of).select("scheme_code", "nav_date", F.col("day_return_pct").alias("_f"))
-    b = benchmark_day_returns(bench).where(F.col("index_date").between(start, end)).select(
-        "benchmark_id", F.col("index_date").alias("nav_date"), F.col("day_return_pct").alias("_b")
+    fund = nav_series(nav.where(F.col("nav_date").between(start, end))).where("nav > 0")
+    b = index_series(bench.where(F.col("index_date").between(start, end))).where("index_value > 0").select(
+        "benchmark_id", F.col("index_date").alias("nav_date"), "index_value"
     )
     pairs = mapping.select("scheme_code", "benchmark_id").where(F.col("benchmark_id").isNotNull()).distinct()
-    j = fund.join(pairs, "scheme_code").join(small(b), ["benchmark_id", "nav_date"])
-    excess = F.col("_f") - F.col("_b")
+    common = fund.join(pairs, "scheme_code").join(small(b), ["benchmark_id", "nav_date"])
+    steps = Window.partitionBy("scheme_code", "benchmark_id").orderBy("nav_date")
+    change = [F.col(c).cast("double") / F.lag(F.col(c).cast("double")).over(steps) for c in ("nav", "index_value")]
+    j = common.select("scheme_code", "benchmark_id", ((change[0] - change[1]) * 100).alias("excess")).where("excess is not null")
+    excess = F.col("excess")
     return j.groupBy("scheme_code", "benchmark_id").agg(
         F.count(F.lit(1)).alias("n_days"),
         F.round(F.avg(excess), 4).alias("mean_excess_pct"),
@@ -145,7 +150,7 @@ d AS (SELECT p.*, {_q.pct("nav", "peak")} AS dd,
               WHERE s2.scheme_code = p.scheme_code AND s2.nav_date <= p.nav_date AND s2.nav = p.peak) AS peak_date
       FROM p)
 SELECT scheme_code, peak_date, peak AS peak_nav, nav_date AS trough_date, nav AS trough_nav, dd AS max_drawdown_pct
-FROM d QUALIFY row_number() OVER (PARTITION BY scheme_code ORDER BY dd, nav_date) = 1
+FROM d QUALIFY row_number() OVER (PARTITION BY scheme_code ORDER BY CAST(nav AS DOUBLE) / CAST(peak AS DOUBLE), nav_date) = 1
 """
 
 BENCHMARK_DAY_RETURNS_SQL = f"""
@@ -160,18 +165,16 @@ def tracking_error_sql(as_of: date, months: int = 12) -> str:
     lo = f"(DATE '{as_of.isoformat()}' - INTERVAL {months} MONTH)"
     hi = f"DATE '{as_of.isoformat()}'"
     return f"""
-WITH f AS (SELECT scheme_code, nav_date,
-                  coalesce({_q.pct("nav", "lag(nav) OVER w")}, 0) AS r
-           FROM ({_q.NAV_LAST}) n WHERE nav_date <= {hi}
-           WINDOW w AS (PARTITION BY scheme_code ORDER BY nav_date)),
-b AS ({BENCHMARK_DAY_RETURNS_SQL}),
+WITH f AS (SELECT * FROM ({_q.NAV_LAST}) n WHERE nav > 0 AND nav_date >= {lo} AND nav_date <= {hi}),
+b AS (SELECT * FROM ({_q.INDEX_LAST}) i WHERE index_value > 0),
 m AS (SELECT DISTINCT scheme_code, benchmark_id FROM scheme_benchmark_mapping WHERE benchmark_id IS NOT NULL),
-x AS (SELECT m.scheme_code, m.benchmark_id, f.r - b.day_return_pct AS e
+x AS (SELECT m.scheme_code, m.benchmark_id,
+             100 * (CAST(f.nav AS DOUBLE) / lag(CAST(f.nav AS DOUBLE)) OVER w - b.index_value / lag(b.index_value) OVER w) AS e
       FROM f JOIN m USING (scheme_code)
       JOIN b ON b.benchmark_id = m.benchmark_id AND b.index_date = f.nav_date
-      WHERE f.nav_date >= {lo} AND f.nav_date <= {hi})
+      WINDOW w AS (PARTITION BY m.scheme_code, m.benchmark_id ORDER BY f.nav_date))
 SELECT scheme_code, benchmark_id, count(*) AS n_days,
        {_q.round4("avg(e)")} AS mean_excess_pct,
        {_q.round4(f"stddev_samp(e) * sqrt({TRADING_DAYS})")} AS tracking_error_pct
-FROM x GROUP BY scheme_code, benchmark_id
+FROM x WHERE e IS NOT NULL GROUP BY scheme_code, benchmark_id
 """

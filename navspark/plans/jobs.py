@@ -377,8 +377,10 @@ def reload_dates(
     months = store.parts_of(batch)
     hist = store.read("nav_history", months)
     store.rewrite_parts("nav_history", months, replace_dates(hist, conform(new_rows, hist)))
-    today = new_rows.where(F.col("nav_date") == F.lit(as_of))
+    today = batch.where(F.col("nav_date") == F.lit(as_of))
     if not today.isEmpty():
+        own_start = max_id(store.read("current_nav"), "nav_id")
+        today = assign_sequential_ids(today, ["path", "line_no"], "nav_id", own_start).withColumn("created_at", lit_ts(ts))
         cur_months = store.parts_of(today)
         cur = store.read("current_nav", cur_months)
         store.rewrite_parts("current_nav", cur_months, replace_dates(cur, conform(today, cur)))

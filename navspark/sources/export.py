@@ -2,7 +2,7 @@
 
 Each table becomes ``data/<table>/`` (headed CSV part files written in
 parallel) and ``schema/<table>/`` (one line of DDL). The CSV options keep
-NULL apart from the empty string, keep surrounding white space, quotes,
+NULL (a mark that no text value of the table equals, kept beside the DDL) apart from the empty string, keep surrounding white space, quotes,
 separators, line breaks and non-ASCII text, and timestamps to the
 microsecond; reading with ``read_exported`` and the DDL gives the same rows.
 """
@@ -13,14 +13,12 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
-NULL_MARK = "\\N"
 CSV_OPTIONS = {
     "header": "true",
     "quoteAll": "true",
     "escape": '"',
-    "nullValue": NULL_MARK,
     "emptyValue": "",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
@@ -35,12 +33,19 @@ def ddl(schema: StructType) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
 
 
+def null_mark(df: DataFrame) -> str:
+    """A backslash and one more N than in any text value of that form."""
+    texts = [F.max(F.when(F.col(f"`{f.name}`").rlike(r"^\\N*\z"), F.length(f"`{f.name}`"))) for f in df.schema.fields if isinstance(f.dataType, StringType)]
+    longest = max((n for n in df.agg(*texts).first() if n), default=1) if texts else 1
+    return "\\" + "N" * longest
+
+
 def write_exported(df: DataFrame, out_dir: str, name: str) -> None:
     spark = df.sparkSession
-    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(f"{out_dir}/data/{name}")
-    spark.createDataFrame([(ddl(df.schema),)], "value string").coalesce(1).write.mode("overwrite").text(
-        f"{out_dir}/schema/{name}"
-    )
+    mark = null_mark(df)
+    df.write.mode("overwrite").options(**CSV_OPTIONS, nullValue=mark).csv(f"{out_dir}/data/{name}")
+    for kind, text in (("schema", ddl(df.schema)), ("null_mark", mark)):
+        spark.createDataFrame([(text,)], "value string").coalesce(1).write.mode("overwrite").text(f"{out_dir}/{kind}/{name}")
 
 
 def read_ddl(spark: SparkSession, out_dir: str, name: str) -> str:
@@ -50,7 +55,7 @@ def read_ddl(spark: SparkSession, out_dir: str, name: str) -> str:
 def read_exported(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
     return (
         spark.read.schema(read_ddl(spark, out_dir, name))
-        .options(**CSV_OPTIONS)
+        .options(**CSV_OPTIONS, nullValue=spark.read.text(f"{out_dir}/null_mark/{name}").first()["value"])
         .option("multiLine", "true")
         .option("mode", "FAILFAST")
         .csv(f"{out_dir}/data/{name}")

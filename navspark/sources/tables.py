@@ -6,7 +6,8 @@ day (``nav_day=yyyyMMdd``), every other table by one constant partition.
 Every rewrite is a dynamic partition overwrite, so Spark stages the new
 files and swaps whole partitions only when the job commits: an upsert
 rewrites just the partitions it touches, and a failed job leaves the table
-as it was. The day grain suits a large warehouse fed by daily listings (a
+as it was. The schema a table has grown to is kept with the store, so a later
+job neither reads nor rewrites it without the added columns. The day grain suits a large warehouse fed by daily listings (a
 day's upsert rewrites a few days, not whole months); the month grain keeps
 files large enough where a day holds few rows. Reads pin the table schema, so columns a table gained later
 (such as the return percentages) read as NULL on old files.
@@ -14,15 +15,16 @@ files large enough where a day holds few rows. Reads pin the table schema, so co
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from navspark import schemas
-from navspark.session import checkpoint_dir
 
 MONTH_PARTITIONED = {"nav_history": "nav_date", "current_nav": "nav_date"}
 PART_COL = "_part"
@@ -63,6 +65,7 @@ class TableStore:
         self.schemas = dict(schemas.TABLES)
         if table_schemas:
             self.schemas.update(table_schemas)
+        self._loaded: set[str] = set()
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -83,14 +86,34 @@ class TableStore:
         return F.lit(0)
 
     def schema(self, name: str) -> StructType:
+        """The table's columns, with those that earlier jobs added."""
+        if name not in self._loaded:
+            self._loaded.add(name)
+            for row in self._added_columns(name):
+                self._widen(name, StructType.fromJson(json.loads(row["value"])))
         return self.schemas[name]
 
-    def add_columns(self, name: str, columns: StructType) -> None:
-        """Widen a table's schema; rows written before read the new columns as NULL."""
+    def _added_columns(self, name: str) -> list:
+        try:
+            return self.spark.read.text(f"{self.root}/_added_columns/{name}").collect()
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return []
+
+    def _widen(self, name: str, columns: StructType) -> list[StructField]:
         have = {f.name for f in self.schemas[name].fields}
         extra = [f for f in columns.fields if f.name not in have]
+        self.schemas[name] = StructType(self.schemas[name].fields + extra)
+        return extra
+
+    def add_columns(self, name: str, columns: StructType) -> None:
+        """Widen a table's schema for this and later jobs; rows written before read the new columns as NULL."""
+        self.schema(name)
+        extra = self._widen(name, columns)
         if extra:
-            self.schemas[name] = StructType(self.schemas[name].fields + extra)
+            added = self.spark.createDataFrame([(StructType(extra).json(),)], "value string").coalesce(1)
+            added.write.mode("append").text(f"{self.root}/_added_columns/{name}")
 
     def exists(self, name: str) -> bool:
         try:
@@ -105,12 +128,12 @@ class TableStore:
         created = []
         for n in names:
             if not self.exists(n):
-                self.overwrite_partitions(n, self.spark.createDataFrame([], self.schemas[n]))
+                self.overwrite_partitions(n, self.spark.createDataFrame([], self.schema(n)))
                 created.append(n)
         return created
 
     def _full_schema(self, name: str) -> StructType:
-        return StructType(self.schemas[name].fields + [self._part_field(name)])
+        return StructType(self.schema(name).fields + [self._part_field(name)])
 
     def read(self, name: str, parts: Iterable[int] | None = None) -> DataFrame:
         """The table's rows; ``parts`` (values from ``parts_of``) prunes a
@@ -122,9 +145,10 @@ class TableStore:
         return df.drop(part)
 
     def _writer(self, df: DataFrame, name: str, cluster: bool = False):
-        cols = [f.name for f in self.schemas[name].fields]
         part = self._part_field(name).name
-        out = df.select(*[F.col(c) for c in cols], self._part_value(name).alias(part))
+        have = set(df.columns)
+        cols = [F.col(f.name) if f.name in have else F.lit(None).cast(f.dataType).alias(f.name) for f in self.schema(name).fields]
+        out = df.select(*cols, self._part_value(name).alias(part))
         if cluster and name in MONTH_PARTITIONED:
             # Contiguous (partition, scheme) ranges per task: about one file
             # per task and partition instead of one per task for every one.
@@ -144,10 +168,19 @@ class TableStore:
         self.overwrite_partitions(name, df)
 
     def replace_all(self, name: str, df: DataFrame) -> None:
-        """Replace the whole table with ``df``, which must not read the table."""
-        self._writer(df, name, cluster=True).option("partitionOverwriteMode", "static").mode("overwrite").parquet(
-            self.path(name)
-        )
+        """Replace the whole table with ``df``. The new partitions are swapped
+        in first and those without new rows emptied after that, so a load
+        that fails while writing leaves the old table."""
+        old = self.parts_of(self.read(name), MONTH_PARTITIONED[name]) if name in MONTH_PARTITIONED and self.exists(name) else []
+        written = Observation()
+        self.overwrite_partitions(name, df.observe(written, F.collect_set(self._part_value(name)).alias("parts")), cluster=True)
+        self._empty_parts(name, set(old) - set(written.get["parts"]))
+
+    def _empty_parts(self, name: str, parts: Iterable[int]) -> None:
+        """Leave partitions of a fact table without rows; a dynamic overwrite cannot."""
+        nothing = self.spark.createDataFrame([], self.schema(name)).coalesce(1)
+        for part in sorted(parts):
+            nothing.write.mode("overwrite").parquet(f"{self.path(name)}/{self._fact_col()}={part}")
 
     def part_value(self, d: date) -> int:
         """The fact partition holding date ``d``."""
@@ -160,27 +193,20 @@ class TableStore:
 
     def rewrite_parts(self, name: str, parts: Iterable[int], new_rows: DataFrame) -> None:
         """Make ``new_rows`` the whole content of partitions ``parts`` of a
-        fact table. When some partition would end up empty (a dynamic
-        overwrite cannot remove one), the table is rebuilt instead: the other
-        partitions plus ``new_rows``, checkpointed, then overwritten."""
+        fact table; all other partitions stay untouched."""
         parts = sorted(set(parts))
         if not parts:
             return
-        present = set(self.parts_of(new_rows, MONTH_PARTITIONED[name]))
-        if set(parts) <= present:
-            self.overwrite_partitions(name, new_rows)
-            return
-        checkpoint_dir(self.spark)
-        others = self.read(name).where(~self.part_of(F.col(MONTH_PARTITIONED[name])).isin(parts))
-        full = others.unionByName(new_rows.select(*others.columns)).checkpoint(eager=True)
-        self.replace_all(name, full)
+        written = Observation()
+        self.overwrite_partitions(name, new_rows.observe(written, F.collect_set(self._part_value(name)).alias("parts")))
+        self._empty_parts(name, set(parts) - set(written.get["parts"]))
 
     def append(self, name: str, df: DataFrame) -> None:
         self._writer(df, name).mode("append").parquet(self.path(name))
 
     def import_table(self, tables_dir: str, name: str) -> None:
         """Copy ``<tables_dir>/<name>.parquet`` into the store's layout."""
-        src = read_table(self.spark, tables_dir, name, self.schemas[name])
+        src = read_table(self.spark, tables_dir, name, self.schema(name))
         self.overwrite_partitions(name, src, cluster=True)
 
     def import_tables(self, tables_dir: str, names: Iterable[str]) -> "TableStore":

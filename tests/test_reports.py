@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from navspark.operators.reports import approx_schemes_per_amc
 
 
-def test_schemes_per_amc_is_exact_under_threshold_and_hot_code_included(spark):
+def test_schemes_per_amc_is_exact_with_a_hot_code(spark):
     # Code 1 is hot: most rows, with repeats; code NULL is left out.
     rows = [(1, s % 300, d) for s in range(3000) for d in range(2)]
     rows += [(2, s, 0) for s in range(40)] + [(None, 5, 0), (3, 7, 0), (3, 7, 1)]
@@ -22,10 +22,10 @@ def test_schemes_per_amc_is_exact_under_threshold_and_hot_code_included(spark):
     assert got == {a: float(len(v)) for a, v in want.items()}
 
 
-def test_schemes_per_amc_estimate_above_threshold(spark):
+def test_schemes_per_amc_is_exact_for_large_codes(spark):
     df = spark.range(0, 20000).select(F.lit(9).cast("long").alias("amc_code"), F.col("id").alias("scheme_code"))
-    est = approx_schemes_per_amc(df, rsd=0.01, exact_below=1000).first()["schemes_est"]
-    assert abs(est - 20000) / 20000 < 0.05
+    est = approx_schemes_per_amc(df).first()["schemes_est"]
+    assert est == 20000.0
 
 
 def test_category_returns_against_brute_force(spark):
