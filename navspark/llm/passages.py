@@ -173,8 +173,11 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         .mapInArrow(_holders(min(min_words, ANCHOR_WORDS)), "doc_id long, kept_in long"),
         "holders",
     )
-    kept = texts.select(F.col("doc_id").alias("kept_in"), F.col("text").alias("kept_text"))
-    both = pairs.join(texts, "doc_id").join(kept, "kept_in").select("doc_id", "kept_in", "text", "kept_text")
+    # All texts move once; only those of a pair meet in the joins.
+    wanted = pairs.select("doc_id").unionByName(pairs.select(F.col("kept_in").alias("doc_id"))).distinct()
+    paired = stored(texts.join(wanted, "doc_id", "left_semi"), "paired")
+    kept = paired.select(F.col("doc_id").alias("kept_in"), F.col("text").alias("kept_text"))
+    both = pairs.join(paired, "doc_id").join(kept, "kept_in").select("doc_id", "kept_in", "text", "kept_text")
     return both.mapInArrow(
         _comparer(min_words),
         "doc_id long, first_word long, n_words long, start_byte long, end_byte long, kept_in long",
