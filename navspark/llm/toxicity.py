@@ -51,8 +51,9 @@ def _sentences(block: Block, words: Words) -> np.ndarray:
     return np.cumsum(fresh) - 1
 
 
-def _features(block: Block, words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct (sentence, feature) pairs as one integer each, in order, and per text the index of its first."""
+def _features(block: Block, words: Words, used: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct (sentence, feature) pairs as one integer each, in order, and per text the index of its first.
+    ``used`` says which features to take; by default all."""
     sentence = _sentences(block, words)
     found = []
     for k, size in enumerate((None, *PREFIX_BYTES)):
@@ -60,7 +61,9 @@ def _features(block: Block, words: Words) -> tuple[np.ndarray, np.ndarray]:
         hashes = hash_words(block, Words(words.starts, ends, words.rows))
         if size is not None:
             hashes = mix(hashes + np.uint64(k))
-        found.append(sentence << FEATURE_BITS | (hashes >> np.uint64(64 - FEATURE_BITS)).astype(np.int64))
+        feature = (hashes >> np.uint64(64 - FEATURE_BITS)).astype(np.int64)
+        at = slice(None) if used is None else np.flatnonzero(used[feature])
+        found.append(sentence[at] << FEATURE_BITS | feature[at])
     pairs = np.unique(np.concatenate(found))
     first_sentence = np.append(sentence, sentence[-1] + 1 if len(sentence) else 0)[words.rows]
     return pairs, np.searchsorted(pairs, first_sentence << FEATURE_BITS)
@@ -135,10 +138,11 @@ def learn_toxicity(
 def _scorer(shared):
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model: ToxicityModel = shared.value
+        used = model.weights != 0
         for batch in batches:
             for block in blocks(batch.column(1)):
                 words = find_words(block, ALPHANUMERIC)
-                sentence, (pairs, _) = _sentences(block, words), _features(block, words)
+                sentence, (pairs, _) = _sentences(block, words), _features(block, words, used)
                 n = int(sentence[-1]) + 1 if len(sentence) else 0
                 z = model.bias + np.bincount(pairs >> FEATURE_BITS, model.weights[pairs & _FEATURE], n)
                 none = np.concatenate([[0], np.cumsum(np.logaddexp(0, z))])
