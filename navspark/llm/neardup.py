@@ -11,11 +11,14 @@ Large groups stay cheap. Documents with equal sets are collapsed before any
 table is built. Members of a bucket are compared with one hub, not with each
 other; a bucket is looked at again only while its members still lie in
 different components, and after a few hubs what is left is compared in full.
+The hub is the member that shares most buckets with most documents, which is
+where edited copies of one text put their original.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -32,8 +35,9 @@ ROWS = 3
 """Minhashes in each hash, so that a table's key holds twice as many."""
 HUB_ROUNDS = 1
 """Times that a bucket's members are compared with one hub before what is left is compared in full."""
-BITS = 128
-"""Further minhashes of which one bit each is kept, to tell apart a bucket's members that are not alike."""
+MARKS = 256
+"""Further minhashes of which ``MARK_BITS`` bits each are kept, to tell apart a bucket's members that are not alike."""
+MARK_BITS = 3
 _PIECE = 2048
 
 
@@ -52,40 +56,47 @@ def collection_size(min_percent: int, rows: int = ROWS, misses: float = MISSES)
     return max(1, round(np.log(misses) / np.log(1 - equal)))
 
 
-def most_differing_bits(min_percent: int) -> int:
-    """How many of the kept bits two documents of ``min_percent`` % similarity may differ in.
+def most_differing_marks(min_percent: int) -> int:
+    """How many of the kept marks two documents of ``min_percent`` % similarity may differ in.
 
-    A bit differs with half the probability that the minhash does. The bound
-    lies 4.2 standard deviations above the mean, so about one pair in 10,000
-    at the threshold itself is over it, and hardly any that is more alike.
+    Where minhashes differ, their marks are equal once in ``2 ** MARK_BITS``
+    cases. The bound lies 4.2 standard deviations above the mean, so about one
+    pair in 10,000 at the threshold itself is over it, and hardly any that is
+    more alike.
     """
-    p = (1 - min_percent / 100) / 2
-    return int(np.ceil(BITS * p + 4.2 * np.sqrt(BITS * p * (1 - p))))
+    p = (1 - min_percent / 100) * (1 - 0.5**MARK_BITS)
+    return int(np.ceil(MARKS * p + 4.2 * np.sqrt(MARKS * p * (1 - p))))
+
+
+_PLANES = [[f"marks_{bit}_{part}" for bit in range(MARK_BITS)] for part in range(MARKS // 64)]
+"""Columns that hold the marks: per 64 marks, one long for each of their bits."""
+_MARKS = [name for part in _PLANES for name in part]
 
 
 def _sketcher(shingle_words: int, side: int, rows: int):
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         n = 2 * side * rows
-        salts = (random_values(n + BITS, 1) >> np.uint64(32)).astype(np.uint32)
-        factors = (random_values(n + BITS, 2) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
+        salts = (random_values(n + MARKS, 1) >> np.uint64(32)).astype(np.uint32)
+        factors = (random_values(n + MARKS, 2) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
         order = random_values(rows, 3) | np.uint64(1)
+        planes = np.arange(MARK_BITS, dtype=np.uint64)[:, None]
         for batch in batches:
             for block in blocks(batch.column(1)):
                 words = find_words(block, NOT_SPACE)
                 rows_out = len(block.offsets) - 1
                 sizes, sums = np.zeros(rows_out, np.int64), np.zeros((2, rows_out), np.uint64)
-                bits, keys = np.zeros((rows_out, BITS), np.uint8), [np.empty(0, np.int64)] * rows_out
+                marks, keys = np.zeros((rows_out, MARKS // 64, MARK_BITS, 64), np.uint8), [np.empty(0, np.int64)] * rows_out
                 for i, s in enumerate(shingles_by_row(hash_words(block, words), words.rows, shingle_words)):
                     if len(s):
                         sizes[i], sums[0, i], sums[1, i] = len(s), s.sum(dtype=np.uint64), np.bitwise_xor.reduce(mix(s))
                         least = min_hashes(s, salts, factors).astype(np.uint64)
                         keys[i] = mix((least[:n].reshape(2 * side, rows) * order).sum(axis=1, dtype=np.uint64)).view(np.int64)
-                        bits[i] = mix(least[n:]) & np.uint64(1)
-                packed = np.packbits(bits, axis=1).view(np.int64)
+                        marks[i] = (mix(least[n:]).reshape(-1, 1, 64) >> planes) & np.uint64(1)
+                packed = np.packbits(marks, axis=3).view(np.int64).reshape(rows_out, len(_MARKS))
                 longs = [sizes, *sums.view(np.int64), *np.ascontiguousarray(packed.T)]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(block.first, rows_out), *map(pa.array, longs), lists(keys, pa.int64())],
-                    names=["doc_id", "n_shingles", "set_sum", "set_fold", "bits_1", "bits_2", "hashes"],
+                    names=["doc_id", "n_shingles", "set_sum", "set_fold", *_MARKS, "hashes"],
                 )
 
     return sketch
@@ -146,7 +157,7 @@ def near_duplicates(
     sketches = stored(
         texts.mapInArrow(
             _sketcher(shingle_words, side, rows),
-            "doc_id long, n_shingles long, set_sum long, set_fold long, bits_1 long, bits_2 long, hashes array<long>",
+            ", ".join(f"{c} long" for c in ("doc_id", "n_shingles", "set_sum", "set_fold", *_MARKS)) + ", hashes array<long>",
         ),
         "sketches",
     )
@@ -168,31 +179,28 @@ def near_duplicates(
     )
 
 
-_MEMBER = ("doc_id", "n_shingles", "bits_1", "bits_2", "part")
+_MEMBER = ("doc_id", "n_shingles", *_MARKS, "earlier", "part")
 
 
 def _links(texts: DataFrame, distinct: DataFrame, min_percent: int, shingle_words: int, side: int) -> DataFrame:
     """Verified links that connect all documents which share a bucket and are similar enough."""
-    first, second = F.slice("hashes", 1, side), F.slice("hashes", side + 1, side)
-    tables = F.flatten(F.transform(first, lambda x, i: F.transform(second, lambda y, j: F.xxhash64(x, y, i * side + j))))
-    keyed = distinct.select("doc_id", "n_shingles", "bits_1", "bits_2", F.explode(tables).alias("bucket"))
-    shared = keyed.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1").select("bucket")
-    members = stored(keyed.join(shared, "bucket").withColumn("part", F.col("doc_id")), "buckets")
+    members = _bucket_members(distinct, side)
     no_pairs = texts.sparkSession.createDataFrame([], "a long, b long")
     tested, links = no_pairs, no_pairs
     for round_no in range(HUB_ROUNDS + 1):
-        order = F.xxhash64("doc_id", F.lit(round_no)) if round_no else F.col("doc_id")
+        # Later hubs are other members, in an order of their own.
+        order = F.struct(F.xxhash64("doc_id", F.lit(round_no))) if round_no else F.struct(-F.col("reach"), "doc_id")
         hubs = (
             members.groupBy("bucket")
-            .agg(F.min("part").alias("low"), F.max("part").alias("high"), *[F.min_by(c, order).alias(f"other_{c}") for c in _MEMBER])
+            .agg(F.min("part").alias("low"), F.max("part").alias("high"), F.min_by(F.struct(*_MEMBER), order).alias("hub"))
             .where("low <> high")
-            .drop("low", "high")
+            .select("bucket", *[F.col(f"hub.{c}").alias(f"other_{c}") for c in _MEMBER])
         )
         alike = _may_be_alike(min_percent)
         if round_no < HUB_ROUNDS:
             pairs = members.join(hubs, "bucket").where(alike)
         else:
-            pairs = _remaining_pairs(members, hubs.select("bucket"), min_percent).where(alike)
+            pairs = _remaining_pairs(members, hubs.select("bucket"), min_percent, alike)
         pairs = pairs.select(F.least("doc_id", "other_doc_id").alias("a"), F.greatest("doc_id", "other_doc_id").alias("b"))
         pairs = stored(pairs.distinct().join(tested, ["a", "b"], "left_anti"), "pairs")
         if pairs.isEmpty():
@@ -205,23 +213,47 @@ def _links(texts: DataFrame, distinct: DataFrame, min_percent: int, shingle_word
                 members.join(hubs.select("bucket"), "bucket")
                 .join(parts, "doc_id", "left")
                 .withColumn("part", F.coalesce("component", "doc_id"))
-                .select("bucket", *_MEMBER),
+                .select("bucket", "reach", *_MEMBER),
                 "buckets",
             )
     return links
 
 
+def _bucket_members(distinct: DataFrame, side: int) -> DataFrame:
+    """One row per document and bucket that it shares with another.
+
+    ``reach`` is the number of members in all of a document's buckets, and
+    ``earlier`` holds the hashes of lower number than the bucket's two: two
+    members with one of those in common have met in an earlier bucket.
+    """
+    first, second = F.slice("hashes", 1, side), F.slice("hashes", side + 1, side)
+    tables = F.flatten(F.transform(first, lambda x, i: F.transform(second, lambda y, j: F.xxhash64(x, y, i * side + j))))
+    # Only ids and keys are shuffled for all documents; the rest joins those that share a bucket.
+    keyed = distinct.select("doc_id", F.posexplode(tables).alias("at", "bucket"))
+    shared = keyed.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
+    found = stored(keyed.join(shared, "bucket"), "shared")
+    reach = found.groupBy("doc_id").agg(F.sum("members").alias("reach"))
+    known = distinct.select("doc_id", "n_shingles", *_MARKS, "hashes").join(reach, "doc_id")
+    i, j = F.floor(F.col("at") / side).cast("int"), F.col("at") % side
+    earlier = F.concat(F.slice("hashes", F.lit(1), i), F.slice("hashes", F.lit(side + 1), j))
+    columns = [earlier.alias(c) if c == "earlier" else F.col("doc_id").alias(c) if c == "part" else F.col(c) for c in _MEMBER]
+    return stored(found.drop("members").join(known, "doc_id").select("bucket", "reach", *columns), "buckets")
+
+
 def _may_be_alike(min_percent: int) -> Column:
-    """Whether a member and the ``other_`` one lie in different components and have sizes and kept bits as close
-    as similar documents have."""
+    """Whether a member and the ``other_`` one lie in different components and have sizes and marks as close as
+    similar documents have."""
     near_size = F.least("n_shingles", "other_n_shingles") * 100 >= F.greatest("n_shingles", "other_n_shingles") * min_percent
-    differing = [F.bit_count(F.col(f"bits_{k}").bitwiseXOR(F.col(f"other_bits_{k}"))) for k in (1, 2)]
-    return (F.col("part") != F.col("other_part")) & near_size & (differing[0] + differing[1] <= most_differing_bits(min_percent))
+    differing = F.lit(0)
+    for planes in _PLANES:
+        unlike = [F.col(c).bitwiseXOR(F.col(f"other_{c}")) for c in planes]
+        differing += F.bit_count(reduce(Column.bitwiseOR, unlike))
+    return (F.col("part") != F.col("other_part")) & near_size & (differing <= most_differing_marks(min_percent))
 
 
-def _remaining_pairs(members: DataFrame, buckets: DataFrame, min_percent: int) -> DataFrame:
-    """All pairs across components inside the buckets: each member outside a
-    bucket's largest component meets every member of about its size."""
+def _remaining_pairs(members: DataFrame, buckets: DataFrame, min_percent: int, alike: Column) -> DataFrame:
+    """All pairs across components inside the buckets, each in the first bucket that it shares: every member outside
+    a bucket's largest component meets the members of about its size."""
     held = members.join(buckets, "bucket")
     sizes = held.groupBy("bucket", "part").agg(F.count("*").alias("n"))
     largest = sizes.groupBy("bucket").agg(F.max_by("part", F.struct("n", "part")).alias("largest"))
@@ -229,8 +261,9 @@ def _remaining_pairs(members: DataFrame, buckets: DataFrame, min_percent: int) -
     step = F.floor(F.log(F.col("n_shingles").cast("double")) / -np.log(min_percent / 100 - 1e-6)).cast("int")
     few = held.withColumn("step", F.explode(F.array(step - 1, step, step + 1)))
     few = few.join(largest, "bucket").where("part <> largest")
-    few = few.select("bucket", "step", *[F.col(c).alias(f"other_{c}") for c in _MEMBER])
-    return held.withColumn("step", step).join(few, ["bucket", "step"])
+    few = few.select("bucket", "step", "largest", *[F.col(c).alias(f"other_{c}") for c in _MEMBER])
+    once = (F.col("part") == F.col("largest")) | (F.col("doc_id") < F.col("other_doc_id"))
+    return held.withColumn("step", step).join(few, ["bucket", "step"]).where(once & alike & ~F.arrays_overlap("earlier", "other_earlier"))
 
 
 def _verified(texts: DataFrame, pairs: DataFrame, min_percent: int, shingle_words: int) -> DataFrame:
