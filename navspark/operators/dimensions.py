@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 
 from navspark.functions import sql as _q
 from navspark.functions.rules import DEFAULT_RULES, Rules, classify
-from navspark.functions.text import field, split_fields, strip
+from navspark.functions.text import DIGITS, field, split_fields, strip, with_fields
 from navspark.operators.feeds import carry_forward
 from navspark.operators.ids import assign_sequential_ids
 from navspark.operators.sizing import small
 
+ISIN = r"^[A-Z]{2}[A-Z0-9]{9}[0-9]\z"
+
 
 class EmptyBenchmarkIndex(ValueError):
     """Mapping needs at least one benchmark."""
@@ -239,6 +241,30 @@ def benchmark_id_for(index: DataFrame, name: str) -> DataFrame:
     return ids
 
 
+def isin_directory(lines: DataFrame) -> DataFrame:
+    """Which scheme codes the feeds give for each ISIN, and in which of the two ISIN fields.
+
+    A line counts when it has four fields or more and a plain scheme code.
+    ``claimed_by`` is the number of schemes with the same ISIN; above one, the
+    ISIN does not identify a scheme. Text that is not formed like an ISIN is
+    left out; case does not matter, and the check digit is not tested.
+    """
+    f = F.col("_f")
+    code = F.when(field(f, 0).rlike(DIGITS), field(f, 0).try_cast("bigint"))
+    uses = F.array(*[F.struct(F.upper(field(f, k)).alias("isin"), F.lit(k == 1).alias("payout")) for k in (1, 2)])
+    found = (
+        with_fields(lines)
+        .where((F.size("_f") >= 4) & code.isNotNull())
+        .select(code.alias("scheme_code"), F.inline(uses))
+        .where(F.col("isin").rlike(ISIN))
+        .groupBy("isin", "scheme_code")
+        .agg(F.bool_or("payout").alias("is_payout_or_growth"), F.bool_or(~F.col("payout")).alias("is_reinvestment"))
+    )
+    return found.join(found.groupBy("isin").agg(F.count("*").alias("claimed_by")), "isin").select(
+        "isin", "scheme_code", "is_payout_or_growth", "is_reinvestment", "claimed_by"
+    )
+
+
 # ------------------------------------------------ reference SQL (DuckDB)
 
 _CLASSIFIED = f"SELECT *, {_q.classify('scheme_name', 'scheme_type')} AS benchmark_name FROM mutual_fund_scheme"
@@ -379,3 +405,12 @@ SELECT 'scheme_benchmark_mapping' AS table_name, 'refresh_mapping' AS file_name,
        TIMESTAMP '{ts}' AS load_timestamp
 FROM ({_CLASSIFIED}) c WHERE c.benchmark_name IN (SELECT benchmark_name FROM benchmark_index)
 """
+
+ISIN_DIRECTORY_SQL = f"""
+WITH l AS (SELECT {_q.fields('line')} AS f FROM nav_feed_lines),
+u AS (SELECT try_cast(f[1] AS BIGINT) AS scheme_code, unnest([upper(f[2]), upper(f[3])]) AS isin, unnest([true, false]) AS payout
+      FROM l WHERE len(f) >= 4 AND regexp_full_match(f[1], '[0-9]+')),
+d AS (SELECT isin, scheme_code, bool_or(payout) AS is_payout_or_growth, bool_or(NOT payout) AS is_reinvestment
+      FROM u WHERE scheme_code IS NOT NULL AND regexp_full_match(isin, '[A-Z]{{2}}[A-Z0-9]{{9}}[0-9]') GROUP BY isin, scheme_code)
+SELECT *, count(*) OVER (PARTITION BY isin) AS claimed_by FROM d
+"""

@@ -22,6 +22,7 @@ from navspark.operators import benchmarks as bm
 from navspark.operators import dimensions as dim
 from navspark.operators import feeds
 from navspark.operators import maintenance as mt
+from navspark.operators import performance as pf
 from navspark.operators import reports as rp
 from navspark.operators import risk
 from navspark.operators import returns as rt
@@ -44,6 +45,7 @@ from navspark.sources.tables import TableStore, read_table
 
 LISTING_DAY = date(2025, 12, 22)
 LOADED_TO = date(2025, 12, 19)
+YEAR_BEFORE = date(2024, 12, 19)
 LAST_LANDED = date(2025, 12, 31)
 CATCH_UP_START = date(2025, 12, 1)
 RELOAD_START = date(2025, 12, 22)
@@ -364,6 +366,30 @@ def category_returns(spark: SparkSession, tables_dir: str, as_of: date = LOADED_
     )
 
 
+def _compared(spark: SparkSession, tables_dir: str) -> list[DataFrame]:
+    return [_t(spark, tables_dir, name) for name in ("nav_history", "scheme_benchmark_mapping", "benchmark_history")]
+
+
+def rolling_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return pf.rolling_returns(_t(spark, tables_dir, "nav_history"))
+
+
+def capture_ratios(spark: SparkSession, tables_dir: str, start: date = YEAR_BEFORE, end: date = LOADED_TO) -> DataFrame:
+    return pf.capture_ratios(*_compared(spark, tables_dir), start, end)
+
+
+def benchmark_beat_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return pf.benchmark_beat_rate(*_compared(spark, tables_dir))
+
+
+def direct_vs_regular(spark: SparkSession, tables_dir: str, as_of: date = LOADED_TO, start: date = YEAR_BEFORE) -> DataFrame:
+    return pf.direct_vs_regular(_t(spark, tables_dir, "nav_history"), _t(spark, tables_dir, "mutual_fund_scheme"), as_of, start)
+
+
+def isin_directory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return dim.isin_directory(_t(spark, tables_dir, "nav_feed_lines"))
+
+
 def table_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rp.table_counts({n: _t(spark, tables_dir, n) for n in schemas.WAREHOUSE_TABLES})
 
