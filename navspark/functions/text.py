@@ -79,20 +79,12 @@ def as_integer(c: Column) -> Column:
     return F.when(c.rlike(INTEGER), c.try_cast("bigint"))
 
 
-def is_integer(c: Column) -> Column:
-    return as_integer(c).isNotNull()
-
-
 def as_plain_decimal(c: Column, type_: str = NAV_DECIMAL) -> Column:
     """Decimal when the text is a plain decimal that fits ``type_`` after
     rounding half up, else NULL."""
     return F.when(c.rlike(PLAIN_DECIMAL), c.try_cast(type_))
 
 
-def is_plain_decimal(c: Column, type_: str = NAV_DECIMAL) -> Column:
-    return as_plain_decimal(c, type_).isNotNull()
-
-
 def as_feed_date(c: Column) -> Column:
     """DATE from ``d-MMM-yyyy`` text (e.g. ``5-Aug-2025``), NULL if invalid."""
     return F.when(
@@ -106,15 +98,3 @@ def as_iso_date_prefix(c: Column) -> Column:
     return F.when(
         head.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), F.try_to_date(head, "yyyy-MM-dd")
     )
-
-
-def number_or_token(c: Column, null_tokens: tuple[str, ...]) -> Column:
-    """A price field as (value, ok): a null token gives NULL and is fine, a
-    plain decimal gives its value; anything else is not a number.
-
-    Returns a struct with fields ``value`` and ``bad``.
-    """
-    is_token = c.isin(list(null_tokens)) if null_tokens else F.lit(False)
-    value = F.when(~is_token, as_plain_decimal(c))
-    bad = c.isNotNull() & ~is_token & value.isNull()
-    return F.struct(value.alias("value"), bad.alias("bad"))

@@ -279,16 +279,6 @@ def load_summary(lines: DataFrame) -> DataFrame:
     return per.unionByName(total)
 
 
-def feed_outcomes(lines: DataFrame, d: Dialect = AUTO) -> DataFrame:
-    """Lines per file and outcome: 'kept' or the reject reason."""
-    return (
-        classify_lines(lines, d)
-        .withColumn("outcome", F.coalesce(F.col("reason"), F.lit("kept")))
-        .groupBy("path", "outcome")
-        .agg(F.count(F.lit(1)).alias("lines"))
-    )
-
-
 # ---------------------------------------------------------------- sections
 
 

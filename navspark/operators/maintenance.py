@@ -56,10 +56,6 @@ def upsert(
     return j.select(*out, (in_t & in_b).alias("_matched"), (~in_t).alias("_inserted"))
 
 
-def last_per_key(batch: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
-    return keep_last(batch, keys, order)
-
-
 def upsert_nav(
     target: DataFrame,
     batch: DataFrame,

@@ -113,7 +113,7 @@ def target_date(store: TableStore, as_of: date) -> date:
 
 
 def fill_returns_on(store: TableStore, target: date) -> None:
-    """W4: returns on nav_history rows dated ``target`` where either is NULL."""
+    """Fill returns on nav_history rows dated ``target`` where either is NULL."""
     t = F.lit(target)
     hist = store.read("nav_history")
     filled = rt.fill_returns(hist, t)
@@ -149,7 +149,7 @@ def fill_returns_for_dates(store: TableStore, dates: Sequence[date]) -> None:
 
 
 def mirror_returns_on(store: TableStore, target: date) -> None:
-    """J6: copy the returns stored on nav_history's ``target`` rows (the
+    """Copy the returns stored on nav_history's ``target`` rows (the
     last load of each key) onto current_nav rows of that date where either
     is NULL. Reads only the target date's partition of each table."""
     t = F.lit(target)
@@ -275,7 +275,7 @@ def daily_compare(
 
 
 def promote_to_history(store: TableStore, as_of: date, ts: datetime | None = None) -> int:
-    """M10: append the ``as_of`` current_nav rows whose key nav_history lacks;
+    """Append the ``as_of`` current_nav rows whose key nav_history lacks;
     returns the number appended. A second run appends nothing."""
     cur = store.read("current_nav").where(F.col("nav_date") == F.lit(as_of))
     hist = store.read("nav_history", store.parts_of(cur))
@@ -294,11 +294,6 @@ def promote_to_history(store: TableStore, as_of: date, ts: datetime | None = Non
 # ------------------------------------------------------------------ E3-E9
 
 
-@dataclass
-class LoadReport:
-    counts: dict[str, int] = dc_field(default_factory=dict)
-
-
 def load_dimensions(store: TableStore, lines: DataFrame, listing_prefix: str, ts: datetime | None = None) -> DataFrame:
     """Rebuild both dimensions from a full listing. Returns the scheme lines
     with their company names. Refuses to replace anything when no scheme

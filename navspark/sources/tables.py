@@ -117,9 +117,11 @@ class TableStore:
 
     def exists(self, name: str) -> bool:
         try:
-            self.spark.read.schema(self._full_schema(name)).parquet(self.path(name)).limit(0).collect()
+            self.spark.read.schema(self._full_schema(name)).parquet(self.path(name))
             return True
-        except Exception:
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
             return False
 
     def ensure_tables(self, names: Iterable[str]) -> list[str]:

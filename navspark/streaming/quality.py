@@ -3,7 +3,9 @@
 A stateful streaming aggregation counts lines per file and outcome (kept or
 the first failed check of the default dialect). The state holds one counter
 per (file, outcome); in update mode each micro-batch emits only the changed
-counters, which ``foreachBatch`` merges into a small result table.
+counters. Each batch writes them to a folder of its own, so a batch that is
+interrupted and repeated replaces its own folder and touches no other. The
+latest counter of a file and outcome is the valid one.
 """
 
 from __future__ import annotations
@@ -14,22 +16,13 @@ from pyspark.sql import functions as F
 from navspark.operators import feeds
 from navspark.streaming.ingest import line_stream
 
-RESULT_SCHEMA = "path string, outcome string, lines bigint"
+RESULT_SCHEMA = "path string, outcome string, lines bigint, batch bigint"
 
 
-def _merge_counts(result_dir: str):
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        try:
-            old = spark.read.schema(RESULT_SCHEMA).parquet(result_dir)
-            old.limit(1).collect()
-        except Exception:
-            old = spark.createDataFrame([], RESULT_SCHEMA)
-        keep = old.join(batch.select("path", "outcome"), ["path", "outcome"], "left_anti")
-        merged = keep.unionByName(batch.select("path", "outcome", "lines")).checkpoint(eager=True)
-        merged.write.mode("overwrite").parquet(result_dir)
-
-    return merge
+def feed_outcomes(spark: SparkSession, result_dir: str) -> DataFrame:
+    """The counts that all finished batches left in ``result_dir``."""
+    counts = spark.read.schema(RESULT_SCHEMA).option("basePath", result_dir).parquet(f"{result_dir}/batch=*")
+    return counts.groupBy("path", "outcome").agg(F.max_by("lines", "batch").alias("lines"))
 
 
 def stream_feed_outcomes(
@@ -43,9 +36,13 @@ def stream_feed_outcomes(
         .groupBy("path", "outcome")
         .agg(F.count(F.lit(1)).alias("lines"))
     )
+
+    def keep(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{result_dir}/batch={batch_id}")
+
     q = (
         counted.writeStream.outputMode("update")
-        .foreachBatch(_merge_counts(result_dir))
+        .foreachBatch(keep)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -53,4 +50,4 @@ def stream_feed_outcomes(
     q.awaitTermination()
     if q.exception():
         raise q.exception()
-    return spark.read.schema(RESULT_SCHEMA).parquet(result_dir)
+    return feed_outcomes(spark, result_dir)

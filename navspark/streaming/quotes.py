@@ -38,15 +38,6 @@ QUOTE_LOG_SCHEMA = StructType.fromJson(
 )
 
 
-def _log(store: TableStore) -> DataFrame:
-    try:
-        df = store.read(QUOTE_LOG)
-        df.limit(1).collect()
-        return df
-    except Exception:
-        return store.spark.createDataFrame([], QUOTE_LOG_SCHEMA)
-
-
 def apply_quote_batch(store: TableStore, batch: DataFrame, benchmark_ids: DataFrame, ts: datetime | None = None) -> None:
     best = batch.groupBy(F.to_date("fetched_at").alias("index_date")).agg(
         F.max_by(F.struct("body", "fetched_at", "quote_id"), F.struct("fetched_at", "quote_id")).alias("_q")
@@ -60,7 +51,7 @@ def apply_quote_batch(store: TableStore, batch: DataFrame, benchmark_ids: DataFr
         F.col("_q.quote_id").alias("quote_id"),
         last_price(F.col("_q.body")).alias("index_value"),
     )
-    log = _log(store)
+    log = store.read(QUOTE_LOG)
     j = cand.alias("c").join(log.alias("l"), ["benchmark_id", "index_date"], "left")
     newer = j.where(
         F.col("l.quote_id").isNull()
@@ -89,6 +80,7 @@ def stream_index_quotes(
     takes everything pending unless ``files_per_batch`` caps it; the result
     does not depend on how the files are batched."""
     store.schemas[QUOTE_LOG] = QUOTE_LOG_SCHEMA
+    store.ensure_tables([QUOTE_LOG])
     ids = benchmark_id_for(store.read("benchmark_index"), benchmark).checkpoint(eager=True)
     reader = spark.readStream.schema(schemas.INDEX_QUOTES)
     if files_per_batch:

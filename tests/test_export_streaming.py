@@ -16,6 +16,7 @@ from navspark.sources.export import export_tables, read_exported
 from navspark.sources.feeds import latest_folder_date
 from navspark.sources.tables import TableStore
 from navspark.streaming.ingest import ingest_new_feeds
+from navspark.streaming.quality import stream_feed_outcomes
 
 T0 = datetime(2025, 12, 1, 6, 30, 15, 123456)
 
@@ -97,3 +98,16 @@ def test_ingest_restart_equals_batch(spark):
     assert (100003, date(2025, 12, 15)) not in want_values
     audits = stream_store.read("etl_audit").where(F.col("file_name").startswith("ingest_new_feeds batch")).count()
     assert audits == 2
+
+
+def test_counts_survive_a_restart_and_a_repeated_batch(spark):
+    landing, result, ckpt = (new_run_dir(spark, f"test-counts-{x}") for x in ("landing", "result", "ckpt"))
+    for day in (DAY1, DAY2):
+        spark.createDataFrame(day, schemas.FEED_LINES).coalesce(1).write.mode("append").parquet(landing)
+        counts = stream_feed_outcomes(spark, landing, result, ckpt)
+    want = {(DAY1[0][0], "kept"): 3, (DAY1[0][0], "bad_number"): 1, (DAY2[0][0], "kept"): 3}
+    want |= {(day[0][0], "too_few_fields"): 1 for day in (DAY1, DAY2)} | {(day[0][0], "bad_code"): 1 for day in (DAY1, DAY2)}
+    assert {(r["path"], r["outcome"]): r["lines"] for r in counts.collect()} == want
+    # A new checkpoint applies everything again, as a lost one would.
+    again = stream_feed_outcomes(spark, landing, result, new_run_dir(spark, "test-counts-other"))
+    assert {(r["path"], r["outcome"]): r["lines"] for r in again.collect()} == want
