@@ -19,7 +19,9 @@ from navspark.llm.passages import repeated_passages
 from navspark.llm.storage import stored
 from navspark.llm.text import without_ranges
 
-MIN_LANGUAGE_SCORE = 0.1
+MIN_LANGUAGE_SCORE = 0.4
+"""Texts that the filter did not learn from score above 0.5 in a language that it knows. Of those in a language that
+was left out of the labels, 99 % of 200 characters or more score below 0.38."""
 SHORT_TEXT_CHARS = 20
 """Texts shorter than this have too few n-grams to be turned down for their score."""
 
