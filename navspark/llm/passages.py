@@ -4,8 +4,9 @@ A rolling gear hash runs over the words of each document, and a chunk starts
 where the hash is the least of its neighbourhood. Cut points therefore depend
 on the words around them alone: text inserted before a passage moves its
 chunks and does not change them. Chunks are matched by digest. Where enough
-neighbouring chunks of a document stand in an earlier one, the two whole texts
-are compared, which gives the exact passages.
+neighbouring chunks of a document stand in others too, every window of words
+there is looked up by its hash, which gives the exact passages and the first
+document that holds each.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from navspark.llm.storage import stored
 from navspark.llm.text import NOT_SPACE, blocks, find_words, hash_windows, hash_words, lists, mix
@@ -95,52 +97,52 @@ def _chunker(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def _holders(min_run: int):
-    """From a document's repeated chunks and their earliest holders: the
-    holders in runs of neighbouring chunks with at least ``min_run`` words."""
+def _runs(min_run: int):
+    """From a document's repeated chunks: the word ranges (start and end in turn) of neighbouring ones that have
+    at least ``min_run`` words together."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            pairs: list[tuple[int, int]] = []
-            for doc, n_words, firsts, repeats in zip(*batch.columns):
-                at, holder = (repeats.values.field(k).to_numpy() for k in ("pos", "holder"))
-                order = np.argsort(at, kind="stable")
-                at, holder = at[order], holder[order]
-                size = np.diff(np.append(firsts.values.to_numpy(), n_words.as_py()))[at]
-                run = np.cumsum(np.diff(at, prepend=at[0]) > 1)
-                enough = np.bincount(run, size)[run] >= min_run
-                pairs += [(doc.as_py(), k) for k in np.unique(holder[enough]).tolist()]
-            columns = np.array(pairs, np.int64).reshape(-1, 2)
-            yield pa.RecordBatch.from_arrays([pa.array(columns[:, 0].copy()), pa.array(columns[:, 1].copy())], names=["doc_id", "kept_in"])
+            found = []
+            for n_words, firsts, repeats in zip(*batch.columns[1:]):
+                at = np.sort(repeats.values.to_numpy())
+                edges = np.append(firsts.values.to_numpy(), n_words.as_py())
+                breaks = np.flatnonzero(np.diff(at) > 1)
+                runs = np.stack([edges[at[np.append(0, breaks + 1)]], edges[at[np.append(breaks, len(at) - 1)] + 1]], axis=1)
+                found.append(runs[runs[:, 1] - runs[:, 0] >= min_run].ravel())
+            yield pa.RecordBatch.from_arrays([batch.column(0), lists(found, pa.int32())], names=["doc_id", "runs"])
 
     return find
 
 
-def common_passages(own: np.ndarray, other: np.ndarray, min_words: int) -> np.ndarray:
-    """The word ranges (start, end) of ``own`` that runs of ``min_words`` words found in ``other`` cover."""
-    shared = np.isin(hash_windows(own, min_words), hash_windows(other, min_words))
-    at = np.flatnonzero(shared)
-    if not len(at):
-        return np.empty((0, 2), np.int64)
-    breaks = np.flatnonzero(np.diff(at) > min_words)
-    return np.stack([at[np.append(0, breaks + 1)], at[np.append(breaks, len(at) - 1)] + min_words], axis=1)
+def windows_at(runs: np.ndarray, n_words: int, min_words: int, min_run: int) -> np.ndarray:
+    """First words of all windows of ``min_words`` words that have ``min_run`` words or more in one of the runs."""
+    n = n_words - min_words + 1
+    if n <= 0:
+        return np.empty(0, np.int64)
+    change = np.zeros(n + 1, np.int64)
+    np.add.at(change, np.clip(runs[::2] + min_run - min_words, 0, n), 1)
+    np.add.at(change, np.clip(runs[1::2] - min_run + 1, 0, n), -1)
+    return np.flatnonzero(np.cumsum(change[:-1]) > 0)
 
 
-def _comparer(min_words: int):
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _windows(min_words: int, min_run: int):
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows: list[list[int]] = []
-            for i, (doc, holder) in enumerate(zip(batch.column(0).to_pylist(), batch.column(1).to_pylist())):
-                block, other_block = (next(blocks(batch.column(k).slice(i, 1))) for k in (2, 3))
+            ids, runs = batch.column(0).to_numpy(), batch.column(2)
+            for block in blocks(batch.column(1)):
                 words = find_words(block, NOT_SPACE)
-                other = hash_words(other_block, find_words(other_block, NOT_SPACE))
-                for a, b in common_passages(hash_words(block, words), other, min_words).tolist():
-                    rows.append([doc, a, b - a, int(words.starts[a]), int(words.ends[b - 1]), holder])
-            columns = np.array(rows, np.int64).reshape(-1, 6).T
-            names = ["doc_id", "first_word", "n_words", "start_byte", "end_byte", "kept_in"]
-            yield pa.RecordBatch.from_arrays([pa.array(np.ascontiguousarray(c)) for c in columns], names=names)
+                hashes = hash_windows(hash_words(block, words), min_words).view(np.int64)
+                of_row = [
+                    a + windows_at(runs[block.first + i].values.to_numpy(), b - a, min_words, min_run)
+                    for i, (a, b) in enumerate(zip(words.rows[:-1].tolist(), words.rows[1:].tolist()))
+                ]
+                at, row = np.concatenate(of_row), np.repeat(np.arange(len(of_row)), [len(x) for x in of_row])
+                places = at - words.rows[row], words.starts[at] - block.offsets[row], words.ends[at + min_words - 1] - words.starts[at]
+                columns = [hashes[at], ids[block.first + row], *(x.astype(np.int32) for x in places)]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["window", "doc_id", "word", "start", "size"])
 
-    return compare
+    return find
 
 
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = 50) -> DataFrame:
@@ -148,37 +150,48 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
     Words are runs of characters other than ASCII white space, with A-Z read
     as a-z; the earlier document is the one with the smaller id. Returns one
-    row per repeated passage and earlier holder: ``doc_id``, ``first_word``,
+    row per repeated passage and earliest holder: ``doc_id``, ``first_word``,
     ``n_words``, ``start_byte`` and ``end_byte`` (of the UTF-8 text, end not
-    included) and ``kept_in``, the earlier document. Cutting all of them out
-    leaves every passage in the first document that holds it. Passages of one
-    document may overlap. Repeats inside one document are not reported. Null,
-    empty and wordless texts and an empty table give no rows; other columns
-    are ignored, whatever their names. Ids must be unique and not null.
+    included) and ``kept_in``, the first document that holds the passage's
+    runs of ``min_words`` words. Where these have different first holders,
+    each has a row, and the passages overlap. Cutting all of them out leaves
+    every passage in the first document that holds it. Repeats inside one
+    document are not reported. Null, empty and wordless texts and an empty
+    table give no rows; other columns are ignored, whatever their names. Ids
+    must be unique and not null.
 
     A shared passage of 51 words is missed in about one case of 2,500, when
     too few chunks lie inside it; longer ones much less often.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
+    min_run = min(min_words, ANCHOR_WORDS)
     chunks = stored(
         texts.mapInArrow(_chunker, "doc_id long, n_words long, digests array<long>, firsts array<int>").where("n_words > 0"), "chunks"
     )
     single = chunks.select("doc_id", F.posexplode("digests").alias("pos", "digest"))
-    held = single.groupBy("digest").agg(F.min("doc_id").alias("holder"), F.max("doc_id").alias("last"))
-    repeats = single.join(held.where("holder <> last").drop("last"), "digest").where("doc_id <> holder")
-    by_doc = repeats.groupBy("doc_id").agg(F.collect_list(F.struct("pos", "holder")).alias("repeats"))
-    pairs = stored(
-        chunks.join(by_doc, "doc_id")
-        .select("doc_id", "n_words", "firsts", "repeats")
-        .mapInArrow(_holders(min(min_words, ANCHOR_WORDS)), "doc_id long, kept_in long"),
-        "holders",
+    held = single.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first <> last")
+    repeats = single.join(held.select("digest"), "digest")
+    by_doc = repeats.groupBy("doc_id").agg(F.collect_list("pos").alias("repeats"))
+    runs = chunks.join(by_doc, "doc_id").select("doc_id", "n_words", "firsts", "repeats").mapInArrow(_runs(min_run), "doc_id long, runs array<int>")
+    windows = stored(
+        texts.join(stored(runs.where(F.size("runs") > 0), "runs"), "doc_id")
+        .select("doc_id", "text", "runs")
+        .mapInArrow(_windows(min_words, min_run), "window long, doc_id long, word int, start int, size int"),
+        "windows",
     )
-    # All texts move once; only those of a pair meet in the joins.
-    wanted = pairs.select("doc_id").unionByName(pairs.select(F.col("kept_in").alias("doc_id"))).distinct()
-    paired = stored(texts.join(wanted, "doc_id", "left_semi"), "paired")
-    kept = paired.select(F.col("doc_id").alias("kept_in"), F.col("text").alias("kept_text"))
-    both = pairs.join(paired, "doc_id").join(kept, "kept_in").select("doc_id", "kept_in", "text", "kept_text")
-    return both.mapInArrow(
-        _comparer(min_words),
-        "doc_id long, first_word long, n_words long, start_byte long, end_byte long, kept_in long",
+    # Counts shuffle in less space than last holders. A window repeated in one document alone has that one as its first.
+    firsts = windows.groupBy("window").agg(F.min("doc_id").alias("kept_in"), F.count("*").alias("times")).where("times > 1").drop("times")
+    later = windows.join(stored(firsts, "holders"), "window").where("doc_id <> kept_in")
+    # Windows that overlap or touch make one passage.
+    in_order = Window.partitionBy("doc_id", "kept_in").orderBy("word")
+    apart = F.coalesce(F.col("word") - F.lag("word").over(in_order) > min_words, F.lit(False)).cast("int")
+    passages = later.withColumn("apart", apart).withColumn("passage", F.sum("apart").over(in_order)).groupBy("doc_id", "kept_in", "passage")
+    found = passages.agg(F.min("word").alias("first"), F.max("word").alias("last"), F.min("start").alias("start"), F.max(F.col("start") + F.col("size")).alias("end"))
+    return found.select(
+        "doc_id",
+        F.col("first").cast("long").alias("first_word"),
+        (F.col("last") - F.col("first") + min_words).cast("long").alias("n_words"),
+        F.col("start").cast("long").alias("start_byte"),
+        F.col("end").cast("long").alias("end_byte"),
+        "kept_in",
     )

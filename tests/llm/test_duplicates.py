@@ -47,6 +47,15 @@ def test_passages_cover_words_that_earlier_documents_hold(spark):
     assert found == brute.shared_words(docs, 50)
 
 
+def test_passage_whose_parts_stand_in_earlier_documents(spark):
+    rng = random.Random(9)
+    passage = brute.prose(rng, 60).split(" ")
+    parts = {1: passage[:40], 2: passage[20:], 5: passage, 9: passage}
+    docs = {i: " ".join([brute.prose(rng, 30), *words, brute.prose(rng, 30)]) for i, words in parts.items()}
+    found = repeated_passages(_frame(spark, docs), min_words=50).collect()
+    assert [(r["doc_id"], r["first_word"], r["n_words"], r["kept_in"]) for r in found] == [(9, 30, 60, 5)]
+
+
 def test_benchmark_hits_in_one_pass_and_in_blocks(spark):
     rng = random.Random(7)
     items = {"1": brute.prose(rng, 30), "2": brute.prose(rng, 4), "10": brute.prose(rng, 12), "3": "", "4": None, "5": "one"}
