@@ -1,7 +1,7 @@
 """Language identification with language-bitmask n-gram filters.
 
 One table answers for all languages at once: each slot holds a bitmask with a
-bit per language, and the masks at an n-gram's slots, and-ed together, are
+bit per language, in as many 64-bit words as they need, and the masks at an n-gram's slots, and-ed together, are
 the languages that contain it. This is one Bloom filter per language, stored
 bit-sliced. A text goes to the language that contains the largest share of its
 n-grams after the share expected from false positives is taken off.
@@ -28,7 +28,6 @@ MIN_RATIO = 0.2
 """It must also be this common there, measured by the language in which it is most common."""
 MAX_TRAINING_DOCS = 2000
 """Labelled documents that a language is learned from, about; more are thinned by a hash of their id."""
-MAX_LANGUAGES = 64
 UNDETERMINED = "und"
 _FACTORS = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D, 0x27D4EB2F], np.uint32)
 
@@ -39,7 +38,8 @@ _PLAIN[:128] = [b if chr(b).isalpha() else 0x20 for b in range(128)]
 
 @dataclass
 class LanguageFilter:
-    """The languages, most common first, the bitmasks, and per language the share of n-grams found by chance."""
+    """The languages, most common first, the bitmasks (a row of slots per 64 languages), and per language the share of
+    n-grams found by chance."""
 
     languages: list[str]
     masks: np.ndarray
@@ -89,15 +89,13 @@ def learn_languages(
 
     Rows without a text or label are passed over. A language with more than
     ``max_docs`` documents is learned from about so many of them, chosen by a
-    hash of the id. Raises ValueError beyond 64 languages.
+    hash of the id.
     """
     labelled = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).cast("string").alias("lang"))
     labelled = labelled.where("lang is not null and text is not null")
-    sizes = {r["lang"]: r["n"] for r in labelled.groupBy("lang").agg(F.count("*").alias("n")).orderBy(F.desc("n"), "lang").take(MAX_LANGUAGES + 1)}
-    if len(sizes) > MAX_LANGUAGES:
-        raise ValueError(f"more than {MAX_LANGUAGES} languages")
+    sizes = {r["lang"]: r["n"] for r in labelled.groupBy("lang").agg(F.count("*").alias("n")).orderBy(F.desc("n"), "lang").collect()}
     languages = list(sizes)
-    masks, chance = np.zeros(1 << SLOT_BITS, np.uint64), np.zeros(len(languages))
+    masks, chance = np.zeros((-(-len(languages) // 64), 1 << SLOT_BITS), np.uint64), np.zeros(len(languages))
     if languages:
         share = F.create_map(*[x for k, n in sizes.items() for x in (F.lit(k), F.lit(max_docs / n))])
         chosen = F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000
@@ -107,10 +105,12 @@ def learn_languages(
         common = counts.join(F.broadcast(totals), "lang").withColumn("share", F.col("n") / F.col("total")).where(F.col("share") >= MIN_SHARE)
         table = common.select("lang", "gram", "share").toPandas()
         table = table[table["share"] >= MIN_RATIO * table.groupby("gram")["share"].transform("max")]
-        for bit, name in enumerate(languages):
-            for slots in _slots(table.loc[table["lang"] == name, "gram"].to_numpy().astype(np.uint32)):
-                masks[slots] |= np.uint64(1 << bit)
-            chance[bit] = np.mean(masks >> np.uint64(bit) & np.uint64(1)) ** PROBES
+        grams = dict(list(table.groupby("lang")["gram"]))
+        for k, name in enumerate(languages):
+            part, bit = masks[k // 64], np.uint64(k % 64)
+            for slots in _slots(grams[name].to_numpy().astype(np.uint32)) if name in grams else ():
+                part[slots] |= np.uint64(1) << bit
+            chance[k] = np.mean(part >> bit & np.uint64(1)) ** PROBES
     return LanguageFilter(languages, masks, chance)
 
 
@@ -121,15 +121,14 @@ def _identifier(shared):
             has_letter = pc.fill_null(pc.match_substring_regex(batch.column(1), r"\p{L}"), False).to_numpy(zero_copy_only=False)
             for first, grams, offsets in _grams(batch.column(1)):
                 n_rows = len(offsets) - 1
-                found = np.full(len(grams), np.uint64(0xFFFFFFFFFFFFFFFF))
-                for slots in _slots(grams):
-                    found &= model.masks[slots]
-                size = np.diff(offsets)
+                places, size = list(_slots(grams)), np.diff(offsets)
                 shares = np.zeros((len(model.languages), n_rows))
-                for bit in range(len(model.languages)):
-                    hits = np.concatenate([[0], np.cumsum((found >> np.uint64(bit) & np.uint64(1)).astype(np.int32), dtype=np.int64)])
+                for k in range(len(model.languages)):
+                    if k % 64 == 0:
+                        found = np.bitwise_and.reduce([model.masks[k // 64][slots] for slots in places])
+                    hits = np.concatenate([[0], np.cumsum((found >> np.uint64(k % 64) & np.uint64(1)).astype(np.int32), dtype=np.int64)])
                     raw = np.diff(hits[offsets]) / np.maximum(size, 1)
-                    shares[bit] = np.maximum(0, (raw - model.chance[bit]) / max(1e-9, 1 - model.chance[bit]))
+                    shares[k] = np.maximum(0, (raw - model.chance[k]) / max(1e-9, 1 - model.chance[k]))
                 known = has_letter[first : first + n_rows] & (len(model.languages) > 0)
                 best = shares.argmax(axis=0) if model.languages else np.zeros(n_rows, int)
                 score = np.where(known, shares.max(axis=0, initial=0), 0.0)

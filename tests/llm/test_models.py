@@ -27,6 +27,16 @@ def test_languages_on_held_out_texts(spark):
     assert all((got[100 + i]["lang_pred"] == "und") == (not t or not any(map(str.isalpha, t))) for i, t in enumerate(brute.ODD_TEXTS))
 
 
+def test_more_languages_than_a_mask_has_bits(spark):
+    rng = random.Random(10)
+    # Made-up languages, each with an alphabet of its own.
+    alphabets = {f"l{k:02}": [chr(0x4E00 + 40 * k + j) for j in range(12)] for k in range(130)}
+    rows = [(i, " ".join("".join(rng.choices(letters, k=4)) for _ in range(60)), name) for i, (name, letters) in enumerate(alphabets.items())]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    got = language.identify_languages(docs, language.learn_languages(docs)).collect()
+    assert {r["doc_id"]: r["lang_pred"] for r in got} == {i: name for i, _, name in rows}
+
+
 def test_toxicity_finds_the_offending_sentence(spark):
     rng = random.Random(2)
 
