@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import hashlib
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from navspark.llm.alignment import align_tokens
+from navspark.llm.clusters import cluster_vectors
 from navspark.llm.decontaminate import benchmark_hits
 from navspark.llm.language import held_out, identify_languages, learn_languages
 from navspark.llm.mixing import mix_sources
 from navspark.llm.neardup import near_duplicates
 from navspark.llm.passages import repeated_passages
 from navspark.llm.quality import apply_quality_rules
+from navspark.llm.quality_model import learn_quality, score_quality
+from navspark.llm.storage import stored
 from navspark.llm.tokens import section_tokens
 from navspark.llm.toxicity import learn_toxicity, score_toxicity
 from navspark.llm.warc import archive_records, register
@@ -89,3 +95,28 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.format("warc").schema(index).load(folder).select(
         page["record_id"].alias("page_id"), "payload_bytes", "payload_digest", "record_type", page["refers_to"].alias("refers_to")
     )
+
+
+def clustered_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cluster of every embedding, and how close its members are."""
+    found = cluster_vectors(_table(spark, tables_dir, "embeddings"))
+    members = stored(found.members, "clusters")
+    digests = [(k, hashlib.sha256(",".join(map(str, c)).encode()).hexdigest()) for k, c in enumerate(found.centroids.tolist())]
+    # One row per centroid, so the window and the broadcast are as small.
+    inertia = members.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))
+    inertia = inertia.withColumn("inertia", F.sum("cluster_inertia").over(Window.partitionBy()))
+    named = inertia.join(spark.createDataFrame(digests, "cluster int, centroid_sha256 string"), "cluster")
+    return members.join(F.broadcast(named), "cluster").select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def scored_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely every document is good, learned from four fifths of the labelled ones."""
+    docs = _table(spark, tables_dir, "documents")
+    model = learn_quality(docs, _table(spark, tables_dir, "labels").where(~held_out()))
+    predicted = (F.col("score") >= 0.3).cast("int").alias("predicted")
+    return score_quality(docs, model).select("doc_id", held_out().alias("held_out"), "score", predicted)
+
+
+def aligned_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers correspond in every document."""
+    return align_tokens(_table(spark, tables_dir, "documents"))
