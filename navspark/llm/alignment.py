@@ -16,31 +16,33 @@ from __future__ import annotations
 import hashlib
 import os
 import re
-from collections.abc import Iterator
-from functools import lru_cache
+from array import array
+from collections.abc import Callable, Iterable, Iterator
+from functools import lru_cache, reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from navspark.llm.storage import stored
-from navspark.llm.text import Block, blocks, lists
+from navspark.llm.text import Block, blocks
 
 MAX_VOCABULARY_BYTES = 64_000_000
 FREQUENT_PAIRS = 1 << 19
-"""Pairs whose counts are sent to the tasks, at most; 17 bytes each."""
-BLOCK_BYTES = 1 << 22
+"""Pairs whose counts are sent to every executor, at most."""
+BLOCK_BYTES = 1 << 20
+KNOWN_WORDS = 1 << 18
 SPACE = "▁"
 """How pieces write a space."""
 
 
 class Side(NamedTuple):
-    """A tokenizer: from texts that start with a space to lists of ids, and the bytes of each id."""
+    """A tokenizer: from texts that start with a space to the ids of each, and the bytes of each id."""
 
-    encode: object
+    encode: Callable[[list[str]], Iterable[list[int]]]
     token_bytes: pa.Array
 
 
@@ -55,16 +57,6 @@ class Links(NamedTuple):
     ends_second: np.ndarray
 
 
-class FrequentPairs(NamedTuple):
-    """Pairs of ids as one sorted number each, their counts, whether they are their second id's most frequent, and the
-    count from which on all pairs are here."""
-
-    codes: np.ndarray
-    counts: np.ndarray
-    best: np.ndarray
-    least: int
-
-
 def _byte_of_letter() -> dict[str, int]:
     """The byte that each letter of a byte-level vocabulary stands for: visible ones stand for themselves, the others
     are numbered from 256 on."""
@@ -85,10 +77,7 @@ def byte_level_side(definition: bytes) -> Side:
     for token, i in tokenizer.get_vocab().items():
         tokens[i] = bytes(letters[c] for c in token) if all(c in letters for c in token) else token.encode()
 
-    def encode(texts: list[str]) -> list[list[int]]:
-        return [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    return Side(encode, _checked(tokens))
+    return Side(lambda texts: (e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)), _checked(tokens))
 
 
 def piece_side(model: bytes) -> Side:
@@ -107,9 +96,49 @@ def _checked(tokens: list[bytes]) -> pa.Array:
     return pa.array(tokens, pa.binary())
 
 
-@lru_cache(maxsize=2)
-def _sides(first: bytes, second: bytes) -> tuple[Side, Side]:
-    return byte_level_side(first), piece_side(second)
+def _ids_of(side: Side, texts: list[str]) -> tuple[pa.ListArray, np.ndarray]:
+    """The token ids of each text as a list, and whether their bytes make up the text."""
+    found, sizes = array("i"), np.zeros(len(texts) + 1, np.int32)
+    for k, ids in enumerate(side.encode(texts)):
+        found.extend(ids)
+        sizes[k + 1] = len(ids)
+    ids = pa.array(np.array(found, np.int32))
+    offsets = pa.array(np.cumsum(sizes, dtype=np.int32))
+    joined = pc.binary_join(pa.ListArray.from_arrays(offsets, side.token_bytes.take(ids)), b"")
+    return pa.ListArray.from_arrays(offsets, ids), pc.equal(joined, pa.array(texts, pa.binary())).to_numpy(zero_copy_only=False)
+
+
+class WordEncoder:
+    """Both tokenizers, with the words that a worker has met so far, up to ``KNOWN_WORDS`` of them."""
+
+    def __init__(self, first: bytes, second: bytes):
+        self.sides = byte_level_side(first), piece_side(second)
+        self._forget()
+
+    def _forget(self) -> None:
+        self.rows: dict[str, int] = {}
+        self.ids = [pa.array([], pa.list_(pa.int32()))] * 2
+        self.fits = np.zeros(0, bool)
+
+    def encode(self, words: pa.Array) -> tuple[list[pa.Array], np.ndarray]:
+        """The ids of each word on both sides, and whether both make up the word."""
+        texts = words.to_pylist()
+        new = [t for t in texts if t not in self.rows]
+        if len(self.rows) + len(new) > KNOWN_WORDS:
+            self._forget()
+            new = texts
+        if new:
+            self.rows.update(zip(new, range(len(self.rows), len(self.rows) + len(new))))
+            encoded = [_ids_of(side, new) for side in self.sides]
+            self.ids = [pa.concat_arrays([known, ids]) for known, (ids, _) in zip(self.ids, encoded)]
+            self.fits = np.concatenate([self.fits, encoded[0][1] & encoded[1][1]])
+        at = np.fromiter(map(self.rows.__getitem__, texts), np.int64, len(texts))
+        return [ids.take(pa.array(at)) for ids in self.ids], self.fits[at]
+
+
+@lru_cache(maxsize=1)
+def _encoder(first: bytes, second: bytes) -> WordEncoder:
+    return WordEncoder(first, second)
 
 
 def _chunks(block: Block) -> tuple[pa.Array, np.ndarray]:
@@ -128,14 +157,6 @@ def _chunks(block: Block) -> tuple[pa.Array, np.ndarray]:
     return pieces, np.searchsorted(block.offsets, starts, "right") - 1
 
 
-def _encoded(side: Side, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The token ids of each text as a list, and whether their bytes make up the text."""
-    ids = pa.array(side.encode(texts.to_pylist()), pa.list_(pa.int32()))
-    pieces = pa.ListArray.from_arrays(ids.offsets, side.token_bytes.take(ids.values))
-    joined = pc.binary_join(pieces, b"")
-    return ids, pc.equal(joined.cast(pa.large_binary()), texts.cast(pa.large_binary())).to_numpy(zero_copy_only=False)
-
-
 def link(first: pa.Array, second: pa.Array, first_bytes: pa.Array, second_bytes: pa.Array) -> Links:
     """Link two encodings of the same bytes, given as token ids with the bytes of each id.
 
@@ -177,74 +198,52 @@ def _group_digests(links: Links, edges: np.ndarray, n_first: int, n_second: int)
     return [hashlib.sha256(memoryview(data)[a : b - 1]).hexdigest() if b > a else "" for a, b in zip(at[:-1], at[1:])]
 
 
-def _align(block: Block, sides: tuple[Side, Side]) -> list[pa.Array]:
-    """Tokens of both sides, groups, their digest and the links of each text of a block. Texts start with a space."""
+def _align(block: Block, encoder: WordEncoder) -> list[pa.Array]:
+    """The columns of ``_ALIGNED`` for the texts of a block, which start with a space."""
     pieces, row_of = _chunks(block)
     coded = pieces.dictionary_encode()
-    (first, fits_first), (second, fits_second) = (_encoded(side, coded.dictionary) for side in sides)
+    ids, fits = encoder.encode(coded.dictionary)
     index, sizes = coded.indices.to_numpy(), np.diff(block.offsets)
     whole = sizes > 1
-    whole[row_of[~(fits_first & fits_second)[index]]] = False
+    whole[row_of[~fits[index]]] = False
     kept = pa.array(index[whole[row_of]])
-    links = link(*(pc.list_flatten(ids.take(kept)) for ids in (first, second)), *(side.token_bytes for side in sides))
+    links = link(*(pc.list_flatten(x.take(kept)) for x in ids), *(side.token_bytes for side in encoder.sides))
     edges = np.concatenate([[0], np.searchsorted(links.ends, np.cumsum(np.where(whole, sizes, 0)), "right")])
 
     def count(flags: np.ndarray) -> pa.Array:
         return pa.array(np.diff(np.concatenate([[0], np.cumsum(flags)])[edges]).astype(np.int64))
 
-    digests = _group_digests(links, edges, *(len(side.token_bytes) for side in sides))
+    digests = _group_digests(links, edges, *(len(side.token_bytes) for side in encoder.sides))
     offsets = pa.array(edges.astype(np.int32))
     tokens = [pa.ListArray.from_arrays(offsets, pa.array(t, pa.int32())) for t in (links.first, links.second)]
-    return [*map(count, (links.ends_first, links.ends_second, links.ends_first & links.ends_second)), pa.array(digests, pa.string()), *tokens]
+    pairs = pa.table({"first": links.first, "second": links.second}).group_by(["first", "second"], use_threads=False).aggregate([([], "count_all")])
+    once = pa.array(np.minimum(np.arange(len(edges)), 1) * len(pairs), pa.int32())
+    counted = [pa.ListArray.from_arrays(once, pairs[c].combine_chunks()) for c in ("first", "second", "count_all")]
+    counts = [links.ends_first, links.ends_second, links.ends_first & links.ends_second, np.ones(len(links.ends), bool)]
+    return [*map(count, counts), pa.array(digests, pa.string()), *tokens, *counted]
 
 
-_ALIGNED = "n_a long, n_b long, n_groups long, groups_sha256 string, first array<int>, second array<int>"
+_ALIGNED = {
+    **dict.fromkeys(("n_a", "n_b", "n_groups", "n_links"), "long"),
+    "groups_sha256": "string",
+    **dict.fromkeys(("first", "second", "pair_first", "pair_second"), "array<int>"),
+    "pair_count": "array<long>",
+}
+"""Figures of a text and its links. The first text of each block also has the number of links per pair of ids in it."""
 
 
 def _aligner(shared):
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sides = _sides(*shared.value)
+        encoder = _encoder(*shared.value)
         for batch in batches:
             texts = pc.binary_join_element_wise("", batch.column(1).fill_null(""), " ")
             for block in blocks(texts, BLOCK_BYTES):
-                columns = _align(block, sides)
-                names = ["doc_id", "n_a", "n_b", "n_groups", "groups_sha256", "first", "second"]
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(block.first, len(columns[0])), *columns], names=names)
+                columns = _align(block, encoder)
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(block.first, len(columns[0])), *columns], names=["doc_id", *_ALIGNED])
 
     return align
 
 
-def _pair_counter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How many links of a batch hold each pair of ids."""
-    for batch in batches:
-        links = pa.table({name: pc.list_flatten(batch.column(name)) for name in ("first", "second")})
-        yield from links.group_by(["first", "second"], use_threads=False).aggregate([([], "count_all")]).rename_columns(["first", "second", "n"]).to_batches()
-
-
-def _codes(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    return first.astype(np.int64) << 32 | second.astype(np.int64)
-
-
-def _looker(shared):
-    """Adds up the counts of each text's links, and lists the links whose pairs are not among the frequent ones."""
-
-    def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table: FrequentPairs = shared.value
-        for batch in batches:
-            given = [name for name in batch.schema.names if name not in ("first", "second")]
-            wanted = _codes(*(pc.list_flatten(batch.column(name)).to_numpy() for name in ("first", "second")))
-            edges = np.concatenate([[0], np.cumsum(pc.list_value_length(batch.column("first")).to_numpy())])
-            at = np.searchsorted(table.codes, wanted)
-            known = table.codes[at] == wanted
-            totals = [np.concatenate([[0], np.cumsum(np.where(known, x[at], 0))])[edges] for x in (table.best, table.counts)]
-            rest = [wanted[a:b][~known[a:b]] for a, b in zip(edges[:-1].tolist(), edges[1:].tolist())]
-            sums = [pa.array(np.diff(x).astype(np.int64)) for x in (edges, *totals)]
-            columns = [*map(batch.column, given), *sums, lists(rest, pa.int64())]
-            yield pa.RecordBatch.from_arrays(columns, names=[*given, "n_links", "n_best", "count_sum", "rest"])
-
-    return look
-
-
 def _vocabulary(path: str | None, name: str) -> bytes:
     path = path or os.path.join(os.environ.get("TOKENIZER_DIR", ""), name)
     if os.path.getsize(path) > MAX_VOCABULARY_BYTES:
@@ -253,16 +252,21 @@ def _vocabulary(path: str | None, name: str) -> bytes:
         return file.read()
 
 
+def _code(first: str, second: str) -> Column:
+    """A pair of ids as one number."""
+    return F.shiftleft(F.col(first).cast("long"), 32).bitwiseOR(F.col(second).cast("long")).alias("code")
+
+
 def pair_counts(aligned: DataFrame) -> DataFrame:
-    """``first``, ``second``, ``n`` (links of the corpus that hold the pair) and ``best`` (no pair of the second id has more)."""
-    counts = aligned.select("first", "second").mapInArrow(_pair_counter, "first int, second int, n long").groupBy("first", "second").agg(F.sum("n").alias("n"))
-    counts = stored(counts, "pairs")
-    most = counts.groupBy("second").agg(F.max("n").alias("most"))
-    return counts.join(most, "second").select("first", "second", "n", (F.col("n") == F.col("most")).alias("best"))
+    """``code`` of each pair, ``n`` (links of the corpus that hold it) and ``best`` (no pair of its second id has more)."""
+    partial = aligned.select(F.explode(F.arrays_zip("pair_first", "pair_second", "pair_count")).alias("p")).select("p.*")
+    counts = stored(partial.groupBy("pair_first", "pair_second").agg(F.sum("pair_count").alias("n")), "pairs")
+    most = counts.groupBy("pair_second").agg(F.max("n").alias("most"))
+    return counts.join(most, "pair_second").select(_code("pair_first", "pair_second"), "n", (F.col("n") == F.col("most")).alias("best"))
 
 
-def _frequent(pairs: DataFrame, limit: int) -> FrequentPairs:
-    """The pairs from that power of two on from which at most ``limit`` are as frequent."""
+def _least_frequent(pairs: DataFrame, limit: int) -> int:
+    """The lowest power of two that at most ``limit`` pairs are as frequent as."""
     powers = pairs.groupBy(F.floor(F.log2("n")).cast("int").alias("power")).count().collect()
     least, held = 1 << 62, 0
     for power, n in sorted(powers, reverse=True):
@@ -270,12 +274,7 @@ def _frequent(pairs: DataFrame, limit: int) -> FrequentPairs:
         if held > limit:
             break
         least = 1 << power
-    found = pairs.where(F.col("n") >= least).toPandas()
-    codes = _codes(found["first"].to_numpy(), found["second"].to_numpy())
-    order = np.argsort(codes)
-    # An entry that no pair has ends the table, so that every search finds a place in it.
-    columns = (codes, 1 << 62), (found["n"].to_numpy(np.int64), 0), (found["best"].to_numpy(np.int64), 0)
-    return FrequentPairs(*(np.append(values[order], end) for values, end in columns), least)
+    return least
 
 
 def align_tokens(
@@ -306,20 +305,17 @@ def align_tokens(
     files = _vocabulary(byte_vocabulary, "byte_bpe_50k.json"), _vocabulary(piece_model, "piece_bpe_32k.model")
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     kind = texts.schema["doc_id"].dataType.simpleString()
-    aligned = texts.mapInArrow(_aligner(spark.sparkContext.broadcast(files)), f"doc_id {kind}, {_ALIGNED}")
+    columns = ", ".join(f"{name} {of}" for name, of in _ALIGNED.items())
+    aligned = texts.mapInArrow(_aligner(spark.sparkContext.broadcast(files)), f"doc_id {kind}, {columns}")
     aligned = stored(aligned.withColumn("row", F.monotonically_increasing_id()), "aligned")
     pairs = stored(pair_counts(aligned), "pair_counts")
-    table = _frequent(pairs, frequent_pairs)
-    given = [f"{f.name} {f.dataType.simpleString()}" for f in aligned.schema if f.name not in ("first", "second")]
-    sums = "n_links long, n_best long, count_sum long, rest array<long>"
-    looked = aligned.mapInArrow(_looker(spark.sparkContext.broadcast(table)), ", ".join([*given, sums]))
-    rare = pairs.where(F.col("n") < table.least)
+    least = _least_frequent(pairs, frequent_pairs)
+    frequent, rare = F.broadcast(pairs.where(F.col("n") >= least)), pairs.where(F.col("n") < least)
+    links = aligned.select("row", F.explode(F.arrays_zip("first", "second")).alias("link")).select("row", _code("link.first", "link.second"))
+    counted = [links.join(frequent, "code")]
     if not rare.isEmpty():
-        looked = stored(looked, "looked")
-        code = F.shiftleft(F.col("first").cast("long"), 32).bitwiseOR(F.col("second").cast("long"))
-        links = looked.select("row", F.explode("rest").alias("code")).join(rare.select(code.alias("code"), "n", "best"), "code")
-        more = links.groupBy("row").agg(F.count_if("best").alias("more_best"), F.sum("n").alias("more_count"))
-        looked = looked.join(more, "row", "left")
-        for name, extra in (("n_best", "more_best"), ("count_sum", "more_count")):
-            looked = looked.withColumn(name, F.col(name) + F.coalesce(extra, F.lit(0)))
+        counted.append(links.join(frequent, "code", "left_anti").join(rare, "code"))
+    sums = [x.groupBy("row").agg(F.count_if("best").alias("n_best"), F.sum("n").alias("count_sum")) for x in counted]
+    total = reduce(DataFrame.unionByName, sums).groupBy("row").agg(*(F.sum(c).alias(c) for c in ("n_best", "count_sum")))
+    looked = aligned.join(total, "row", "left").fillna(0, ["n_best", "count_sum"])
     return looked.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
