@@ -114,33 +114,57 @@ def learn_languages(
     return LanguageFilter(languages, masks, chance)
 
 
+def _identified(texts: pa.Array, model: LanguageFilter) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """First row, number of the language (-1: undetermined) and score by row, for each block of texts."""
+    has_letter = pc.fill_null(pc.match_substring_regex(texts, r"\p{L}"), False).to_numpy(zero_copy_only=False)
+    for first, grams, offsets in _grams(texts):
+        n_rows = len(offsets) - 1
+        places, size = list(_slots(grams)), np.diff(offsets)
+        shares = np.zeros((len(model.languages), n_rows))
+        for k in range(len(model.languages)):
+            if k % 64 == 0:
+                found = np.bitwise_and.reduce([model.masks[k // 64][slots] for slots in places])
+            hits = np.concatenate([[0], np.cumsum((found >> np.uint64(k % 64) & np.uint64(1)).astype(np.int32), dtype=np.int64)])
+            raw = np.diff(hits[offsets]) / np.maximum(size, 1)
+            shares[k] = np.maximum(0, (raw - model.chance[k]) / max(1e-9, 1 - model.chance[k]))
+        known = has_letter[first : first + n_rows] & (len(model.languages) > 0)
+        best = shares.argmax(axis=0) if model.languages else np.zeros(n_rows, int)
+        yield first, np.where(known, best, -1), np.where(known, np.minimum(shares.max(axis=0, initial=0), 1.0), 0.0)
+
+
 def _identifier(shared):
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model: LanguageFilter = shared.value
         for batch in batches:
-            has_letter = pc.fill_null(pc.match_substring_regex(batch.column(1), r"\p{L}"), False).to_numpy(zero_copy_only=False)
-            for first, grams, offsets in _grams(batch.column(1)):
-                n_rows = len(offsets) - 1
-                places, size = list(_slots(grams)), np.diff(offsets)
-                shares = np.zeros((len(model.languages), n_rows))
-                for k in range(len(model.languages)):
-                    if k % 64 == 0:
-                        found = np.bitwise_and.reduce([model.masks[k // 64][slots] for slots in places])
-                    hits = np.concatenate([[0], np.cumsum((found >> np.uint64(k % 64) & np.uint64(1)).astype(np.int32), dtype=np.int64)])
-                    raw = np.diff(hits[offsets]) / np.maximum(size, 1)
-                    shares[k] = np.maximum(0, (raw - model.chance[k]) / max(1e-9, 1 - model.chance[k]))
-                known = has_letter[first : first + n_rows] & (len(model.languages) > 0)
-                best = shares.argmax(axis=0) if model.languages else np.zeros(n_rows, int)
-                score = np.where(known, shares.max(axis=0, initial=0), 0.0)
-                names = [model.languages[k] if ok else UNDETERMINED for k, ok in zip(best.tolist(), known.tolist())]
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(first, n_rows), pa.array(names, pa.string()), pa.array(np.minimum(score, 1.0))],
-                    names=["doc_id", "lang_pred", "score"],
-                )
+            for first, language, score in _identified(batch.column(1), model):
+                names = [model.languages[k] if k >= 0 else UNDETERMINED for k in language.tolist()]
+                columns = [batch.column(0).slice(first, len(names)), pa.array(names, pa.string()), pa.array(score)]
+                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "lang_pred", "score"])
 
     return identify
 
 
+def in_known_languages(docs: DataFrame, model: LanguageFilter, min_score: float, short_chars: int, text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` whose text is in one of the model's languages, with all their columns.
+
+    Null texts and those without a letter go. So do texts that score less than
+    ``min_score``, unless they have fewer than ``short_chars`` characters:
+    these have too few n-grams for a score to tell anything. Each text is
+    scored once, in the step that drops it, so no text is shuffled.
+    """
+    shared, at = docs.sparkSession.sparkContext.broadcast(model), docs.columns.index(text_col)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = batch.column(at)
+            short = pc.less(pc.fill_null(pc.utf8_length(texts), 0), short_chars).to_numpy(zero_copy_only=False)
+            for first, language, score in _identified(texts, shared.value):
+                stays = (language >= 0) & ((score >= min_score) | short[first : first + len(score)])
+                yield batch.slice(first, len(score)).filter(pa.array(stays))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
 def identify_languages(docs: DataFrame, model: LanguageFilter, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The language of each whole text.
 

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from navspark.llm.storage import stored
+from navspark.llm.storage import discard, stored
 from navspark.llm.text import NOT_SPACE, blocks, find_words, hash_windows, hash_words, lists, mix
 
 REACH = 3
@@ -138,13 +138,30 @@ def _windows(min_words: int, min_run: int):
                     for i, (a, b) in enumerate(zip(words.rows[:-1].tolist(), words.rows[1:].tolist()))
                 ]
                 at, row = np.concatenate(of_row), np.repeat(np.arange(len(of_row)), [len(x) for x in of_row])
-                places = at - words.rows[row], words.starts[at] - block.offsets[row], words.ends[at + min_words - 1] - words.starts[at]
-                columns = [hashes[at], ids[block.first + row], *(x.astype(np.int32) for x in places)]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["window", "doc_id", "word", "start", "size"])
+                columns = hashes[at], ids[block.first + row], (at - words.rows[row]).astype(np.int32)
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["window", "doc_id", "word"])
 
     return find
 
 
+_FOUND = "doc_id long, first_word long, n_words long, start_byte long, end_byte long, kept_in long"
+
+
+def _placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The passages of each text, given as first word, number of words and first holder in turn, with their bytes."""
+    for batch in batches:
+        ids, passages = batch.column(0).to_numpy(), batch.column(2)
+        for block in blocks(batch.column(1)):
+            words = find_words(block, NOT_SPACE)
+            own = [passages[block.first + i].values.to_numpy().reshape(-1, 3) for i in range(len(block.offsets) - 1)]
+            row = np.repeat(np.arange(len(own)), [len(x) for x in own])
+            first, size, kept_in = np.concatenate(own).T
+            at = words.rows[row] + first
+            columns = ids[block.first + row], first, size, words.starts[at] - block.offsets[row], words.ends[at + size - 1] - block.offsets[row], kept_in
+            names = ["doc_id", "first_word", "n_words", "start_byte", "end_byte", "kept_in"]
+            yield pa.RecordBatch.from_arrays([pa.array(np.ascontiguousarray(c)) for c in columns], names=names)
+
+
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = 50) -> DataFrame:
     """Passages of at least ``min_words`` words that an earlier document holds too.
 
@@ -173,12 +190,11 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     repeats = single.join(held.select("digest"), "digest")
     by_doc = repeats.groupBy("doc_id").agg(F.collect_list("pos").alias("repeats"))
     runs = chunks.join(by_doc, "doc_id").select("doc_id", "n_words", "firsts", "repeats").mapInArrow(_runs(min_run), "doc_id long, runs array<int>")
-    windows = stored(
-        texts.join(stored(runs.where(F.size("runs") > 0), "runs"), "doc_id")
-        .select("doc_id", "text", "runs")
-        .mapInArrow(_windows(min_words, min_run), "window long, doc_id long, word int, start int, size int"),
-        "windows",
-    )
+    runs = stored(runs.where(F.size("runs") > 0), "runs")
+    discard(chunks)
+    # There is a row for each word of a repeated region, so these rows hold no more than the search needs.
+    windows = texts.join(runs, "doc_id").select("doc_id", "text", "runs")
+    windows = stored(windows.mapInArrow(_windows(min_words, min_run), "window long, doc_id long, word int"), "windows")
     # Counts shuffle in less space than last holders. A window repeated in one document alone has that one as its first.
     firsts = windows.groupBy("window").agg(F.min("doc_id").alias("kept_in"), F.count("*").alias("times")).where("times > 1").drop("times")
     later = windows.join(stored(firsts, "holders"), "window").where("doc_id <> kept_in")
@@ -186,12 +202,7 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     in_order = Window.partitionBy("doc_id", "kept_in").orderBy("word")
     apart = F.coalesce(F.col("word") - F.lag("word").over(in_order) > min_words, F.lit(False)).cast("int")
     passages = later.withColumn("apart", apart).withColumn("passage", F.sum("apart").over(in_order)).groupBy("doc_id", "kept_in", "passage")
-    found = passages.agg(F.min("word").alias("first"), F.max("word").alias("last"), F.min("start").alias("start"), F.max(F.col("start") + F.col("size")).alias("end"))
-    return found.select(
-        "doc_id",
-        F.col("first").cast("long").alias("first_word"),
-        (F.col("last") - F.col("first") + min_words).cast("long").alias("n_words"),
-        F.col("start").cast("long").alias("start_byte"),
-        F.col("end").cast("long").alias("end_byte"),
-        "kept_in",
-    )
+    size = F.max("word") - F.min("word") + min_words
+    found = passages.agg(F.array(F.min("word").cast("long"), size.cast("long"), F.col("kept_in")).alias("passage_of"))
+    by_doc = found.groupBy("doc_id").agg(F.flatten(F.collect_list("passage_of")).alias("passages"))
+    return texts.join(by_doc, "doc_id").select("doc_id", "text", "passages").mapInArrow(_placed, _FOUND)
