@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from navspark.llm.decontaminate import benchmark_hits
-from navspark.llm.language import UNDETERMINED, identify_languages, learn_languages
+from navspark.llm.language import in_known_languages, learn_languages
 from navspark.llm.mixing import mix_sources
 from navspark.llm.neardup import near_duplicates
 from navspark.llm.passages import repeated_passages
@@ -55,18 +55,12 @@ def by_row(stage: Stage) -> Stage:
     return run_stage
 
 
-@by_row
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents without a letter, and those in none of the languages that the labelled ones are in.
-    Without a labelled document, all stay."""
+    Texts of fewer than ``SHORT_TEXT_CHARS`` characters stay if they have a letter, since so little text doesn't
+    show its language. Without a labelled document, all stay."""
     model = learn_languages(docs)
-    if not model.languages:
-        return docs
-    languages = identify_languages(docs, model)
-    foreign = languages.where((F.col("lang_pred") == UNDETERMINED) | (F.col("score") < MIN_LANGUAGE_SCORE)).select("doc_id", "lang_pred")
-    short = F.length(F.coalesce("text", F.lit(""))) < SHORT_TEXT_CHARS
-    kept_short = docs.where(short).select("doc_id").join(foreign.where(F.col("lang_pred") != UNDETERMINED), "doc_id", "left_semi")
-    return docs.join(foreign.select("doc_id").join(kept_short, "doc_id", "left_anti"), "doc_id", "left_anti")
+    return in_known_languages(docs, model, MIN_LANGUAGE_SCORE, SHORT_TEXT_CHARS) if model.languages else docs
 
 
 @by_row
