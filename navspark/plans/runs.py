@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from navspark import schemas
 from navspark.operators import benchmarks as bm
 from navspark.operators import dimensions as dim
-from navspark.operators import feeds
+from navspark.operators import feeds, fit, investing, restatement, scorecard
 from navspark.operators import maintenance as mt
 from navspark.operators import performance as pf
 from navspark.operators import reports as rp
@@ -41,6 +41,7 @@ from navspark.sources.feeds import (
     under,
 )
 from navspark.sources.jdbc import append_jdbc
+from navspark.sources.published import publish, read_published
 from navspark.sources.tables import TableStore, read_table
 
 LISTING_DAY = date(2025, 12, 22)
@@ -49,6 +50,7 @@ YEAR_BEFORE = date(2024, 12, 19)
 LAST_LANDED = date(2025, 12, 31)
 CATCH_UP_START = date(2025, 12, 1)
 RELOAD_START = date(2025, 12, 22)
+REPORTS_FROM, REPORTS_TO = date(2024, 1, 31), date(2025, 11, 30)
 AUDIT_TS = datetime(2025, 12, 22, 6, 0, 0)
 SEEDS_DAILY = (("NIFTY 50", "N50.IX"), ("BSE Sensex", "SNSX.IX"))
 SEEDS_WITH_NEXT = (("NIFTY 50", "N50.IX"), ("BSE Sensex", "SNSX.IX"), ("NIFTY Next 50", "NXT50.IX"))
@@ -386,6 +388,26 @@ def direct_vs_regular(spark: SparkSession, tables_dir: str, as_of: date = LOADED
     return pf.direct_vs_regular(_t(spark, tables_dir, "nav_history"), _t(spark, tables_dir, "mutual_fund_scheme"), as_of, start)
 
 
+def sip_returns(spark: SparkSession, tables_dir: str, as_of: date = LOADED_TO) -> DataFrame:
+    return investing.sip_returns(_t(spark, tables_dir, "nav_history"), as_of)
+
+
+def restated_returns(spark: SparkSession, tables_dir: str, first: date = REPORTS_FROM, last: date = REPORTS_TO) -> DataFrame:
+    return restatement.restated_returns(_t(spark, tables_dir, "nav_history"), restatement.month_ends(first, last))
+
+
+def best_fit_benchmark(spark: SparkSession, tables_dir: str, start: date = YEAR_BEFORE, end: date = LOADED_TO) -> DataFrame:
+    nav, mapping, bench = _compared(spark, tables_dir)
+    return fit.best_fit_benchmark(nav, bench, mapping, start, end)
+
+
+def fund_scorecard(spark: SparkSession, tables_dir: str, as_of: date = LOADED_TO) -> DataFrame:
+    path = new_run_dir(spark, "fund_scorecard")
+    tables = [_t(spark, tables_dir, n) for n in ("nav_history", "mutual_fund_scheme", "mutual_fund_company")]
+    publish(scorecard.fund_scorecard(*tables, as_of), path)
+    return read_published(spark, path)
+
+
 def isin_directory(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dim.isin_directory(_t(spark, tables_dir, "nav_feed_lines"))
 
