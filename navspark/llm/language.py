@@ -29,6 +29,8 @@ MIN_RATIO = 0.2
 MAX_TRAINING_DOCS = 2000
 """Labelled documents that a language is learned from, about; more are thinned by a hash of their id."""
 UNDETERMINED = "und"
+ROWS_AT_ONCE = 1000
+"""Rows that are filtered at a time, so that copies of texts stay small."""
 _FACTORS = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D, 0x27D4EB2F], np.uint32)
 
 _PLAIN = np.arange(256, dtype=np.uint8)
@@ -155,7 +157,7 @@ def in_known_languages(docs: DataFrame, model: LanguageFilter, min_score: float,
     shared, at = docs.sparkSession.sparkContext.broadcast(model), docs.columns.index(text_col)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(start, ROWS_AT_ONCE) for b in batches for start in range(0, b.num_rows, ROWS_AT_ONCE)):
             texts = batch.column(at)
             short = pc.less(pc.fill_null(pc.utf8_length(texts), 0), short_chars).to_numpy(zero_copy_only=False)
             for first, language, score in _identified(texts, shared.value):
