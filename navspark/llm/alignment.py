@@ -33,7 +33,7 @@ from navspark.llm.text import Block, blocks
 MAX_VOCABULARY_BYTES = 64_000_000
 FREQUENT_PAIRS = 1 << 19
 """Pairs whose counts are sent to every executor, at most."""
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 19
 KNOWN_WORDS = 1 << 18
 SPACE = "▁"
 """How pieces write a space."""
