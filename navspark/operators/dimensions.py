@@ -46,14 +46,20 @@ def extract_companies(lines: DataFrame) -> DataFrame:
     return assign_sequential_ids(firsts, ["_first"], "company_id").select("company_id", "company_name")
 
 
-def extract_schemes(lines: DataFrame) -> DataFrame:
+CATEGORY_HEADING = "Open Ended Schemes("
+
+
+def extract_schemes(lines: DataFrame, over_categories: bool = False) -> DataFrame:
     """Scheme lines (4+ fields, all-digit field 0, non-empty field 3) with the
-    nearest company line above them in the same file."""
+    nearest company line above them in the same file. ``over_categories``
+    passes over headings of scheme categories, which stand between a fund
+    house and its schemes."""
     f = split_fields(F.col("line"))
     name = strip(F.col("line"))
-    d = lines.withColumn("_f", f).withColumn(
-        "_company", F.when(~F.col("line").contains(";") & (name != ""), name)
-    )
+    heading = ~F.col("line").contains(";") & (name != "")
+    if over_categories:
+        heading &= ~name.startswith(CATEGORY_HEADING)
+    d = lines.withColumn("_f", f).withColumn("_company", F.when(heading, name))
     d = carry_forward(d, "_company", "company_name")
     f0 = field(F.col("_f"), 0)
     f3 = field(F.col("_f"), 3)
@@ -334,9 +340,13 @@ SELECT CAST(row_number() OVER (ORDER BY min(path || chr(1) || lpad(CAST(line_no
 FROM ({_COMPANY_LINES}) GROUP BY company_name
 """
 
-_SCHEME_LINES = f"""
+
+
+def _scheme_lines_sql(over_categories: bool = False) -> str:
+    skip = f"AND NOT starts_with({_q.strip('line')}, '{CATEGORY_HEADING}')" if over_categories else ""
+    return f"""
 WITH l AS (SELECT path, line_no, line, {_q.fields('line')} AS f,
-                  CASE WHEN NOT contains(line, ';') AND {_q.strip('line')} <> '' THEN {_q.strip('line')} END AS co
+                  CASE WHEN NOT contains(line, ';') AND {_q.strip('line')} <> '' {skip} THEN {_q.strip('line')} END AS co
            FROM nav_feed_lines WHERE starts_with(path, 'landing/amfi/latest/')),
 c AS (SELECT *, last_value(co IGNORE NULLS) OVER (PARTITION BY path ORDER BY line_no
                  ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS company_name FROM l)
@@ -346,10 +356,11 @@ FROM c WHERE len(f) >= 4 AND regexp_full_match({_q.fld('f', 0)}, '[0-9]+') AND {
   AND company_name IS NOT NULL
 """
 
-EXTRACT_SCHEMES_SQL = _SCHEME_LINES
+
+EXTRACT_SCHEMES_SQL = _scheme_lines_sql()
 
 ATTACH_COMPANY_ID_SQL = f"""
-SELECT s.path, s.line_no, s.scheme_code, c.company_id FROM ({_SCHEME_LINES}) s
+SELECT s.path, s.line_no, s.scheme_code, c.company_id FROM ({_scheme_lines_sql(over_categories=True)}) s
 JOIN (SELECT company_name, min(company_id) AS company_id FROM mutual_fund_company GROUP BY company_name) c
   USING (company_name)
 """
@@ -377,7 +388,7 @@ WHERE f.name NOT IN (SELECT company_name FROM mutual_fund_company WHERE company_
 def load_dimensions_sql(listing_prefix: str) -> str:
     """Reference SQL: the scheme lines of one listing with their company."""
     return f"""
-SELECT scheme_code, scheme_name, scheme_type, company_name FROM ({_SCHEME_LINES}) x
+SELECT scheme_code, scheme_name, scheme_type, company_name FROM ({EXTRACT_SCHEMES_SQL}) x
 WHERE starts_with(path, '{listing_prefix}')
 """
 

@@ -78,7 +78,8 @@ def upsert_nav_table(
     if not months:
         return UpsertCounts()
     target = store.read(table, months)
-    id_start = max_id(store.read(table), "nav_id")
+    staged = batch.count()
+    id_start = store.reserve_ids(table, staged)
     merged = upsert_nav(target, batch, lit_ts(ts), id_start, keep_amc=keep_amc)
     obs = Observation(f"upsert_{table}")
     merged = merged.observe(
@@ -88,7 +89,7 @@ def upsert_nav_table(
     )
     store.overwrite_partitions(table, merged)
     m = obs.get
-    return UpsertCounts(staged=None, updated=m["updated"], inserted=m["inserted"])
+    return UpsertCounts(staged=staged, updated=m["updated"], inserted=m["inserted"])
 
 
 def append_audit(store: TableStore, table_name: str, file_name_: str, rows: int, ts: datetime | None = None) -> DataFrame:
@@ -283,7 +284,7 @@ def promote_to_history(store: TableStore, as_of: date, ts: datetime | None = Non
     n = cand.count()
     if n == 0:
         return 0
-    start = max_id(store.read("nav_history"), "nav_id")
+    start = store.reserve_ids("nav_history", n)
     rows = assign_sequential_ids(cand.drop("nav_id"), ["scheme_code"], "nav_id", start).withColumn(
         "created_at", lit_ts(ts)
     )
@@ -320,7 +321,7 @@ def load_current(store: TableStore, lines: DataFrame, as_of: date, listing_prefi
     n = batch.count()
     if n == 0:
         raise NothingParsed("no row of the listing parsed")
-    start = max_id(store.read("current_nav"), "nav_id")
+    start = store.reserve_ids("current_nav", n)
     new_rows = assign_sequential_ids(batch, ["scheme_code", "nav_date"], "nav_id", start).withColumn("created_at", lit_ts(ts))
     months = sorted(set(store.parts_of(batch)) | set(store.parts_of(store.spark.range(1).select(F.lit(as_of).alias("nav_date")))))
     cur = store.read("current_nav", months)
@@ -367,14 +368,14 @@ def reload_dates(
     batch = feeds.parse_sectioned(src, F.col("_fd")).checkpoint(eager=True)
     if batch.isEmpty():
         return batch
-    start = max_id(store.read("nav_history"), "nav_id")
+    start = store.reserve_ids("nav_history", batch.count())
     new_rows = assign_sequential_ids(batch, ["path", "line_no"], "nav_id", start).withColumn("created_at", lit_ts(ts))
     months = store.parts_of(batch)
     hist = store.read("nav_history", months)
     store.rewrite_parts("nav_history", months, replace_dates(hist, conform(new_rows, hist)))
     today = batch.where(F.col("nav_date") == F.lit(as_of))
     if not today.isEmpty():
-        own_start = max_id(store.read("current_nav"), "nav_id")
+        own_start = store.reserve_ids("current_nav", today.count())
         today = assign_sequential_ids(today, ["path", "line_no"], "nav_id", own_start).withColumn("created_at", lit_ts(ts))
         cur_months = store.parts_of(today)
         cur = store.read("current_nav", cur_months)

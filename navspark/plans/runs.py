@@ -2,9 +2,9 @@
 
 Every function takes ``(spark, tables_dir)``, where ``tables_dir`` holds one
 ``<table>.parquet`` per table, and returns its result as a DataFrame.
-Read-only reports plan straight over the files. Jobs that write first copy
-the tables they change into a fresh table store under the session's
-checkpoint folder, run there, and return what the job's caller would read
+Read-only reports plan straight over the files. Jobs that write do so in a
+fresh table store under the session's checkpoint folder, which reads from the
+files all that it hasn't changed, and return what the job's caller would read
 back. Keyword arguments carry the run settings; their defaults are the
 business dates of the current landed drop (warehouse loaded to 2025-12-19,
 feeds landed for 2025-12-15 to 2025-12-31, the full listing of 2025-12-22).
@@ -67,8 +67,9 @@ def _listing(as_of: date) -> str:
     return f"{LATEST_PREFIX}{as_of.isoformat()}/"
 
 
-def _store(spark: SparkSession, tables_dir: str, names: tuple[str, ...], purpose: str) -> TableStore:
-    return TableStore(spark, new_run_dir(spark, purpose)).import_tables(tables_dir, names)
+def _store(spark: SparkSession, tables_dir: str, purpose: str, grain: str = "month") -> TableStore:
+    """A fresh store on top of the exported tables, which stay as they are."""
+    return TableStore(spark, new_run_dir(spark, purpose), grain=grain, base=tables_dir)
 
 
 # ------------------------------------------------------------ feed reports
@@ -165,7 +166,7 @@ def extract_schemes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def attach_company_id(spark: SparkSession, tables_dir: str) -> DataFrame:
-    schemes = dim.extract_schemes(under(_t(spark, tables_dir, "nav_feed_lines"), LATEST_PREFIX))
+    schemes = dim.extract_schemes(under(_t(spark, tables_dir, "nav_feed_lines"), LATEST_PREFIX), over_categories=True)
     return dim.attach_company_id(schemes, _t(spark, tables_dir, "mutual_fund_company")).select(
         "path", "line_no", "scheme_code", "company_id"
     )
@@ -223,7 +224,7 @@ def scheme_dimension_conflicts(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def assign_company_ids(spark: SparkSession, tables_dir: str, ts: datetime = AUDIT_TS) -> DataFrame:
-    store = _store(spark, tables_dir, ("mutual_fund_company",), "assign_company_ids")
+    store = _store(spark, tables_dir, "assign_company_ids")
     lines = under(_t(spark, tables_dir, "nav_feed_lines"), LATEST_PREFIX)
     rows = dim.assign_company_ids(lines, store.read("mutual_fund_company"), F.lit(ts)).checkpoint(eager=True)
     store.replace("mutual_fund_company", rows)
@@ -237,7 +238,7 @@ def load_dimensions(spark: SparkSession, tables_dir: str, as_of: date = LISTING_
 
 
 def refresh_mapping(spark: SparkSession, tables_dir: str, ts: datetime = AUDIT_TS) -> DataFrame:
-    store = _store(spark, tables_dir, ("mutual_fund_scheme", "benchmark_index", "scheme_benchmark_mapping"), "refresh_mapping")
+    store = _store(spark, tables_dir, "refresh_mapping")
     jobs.refresh_mapping(store, ts=ts)
     return store.read("scheme_benchmark_mapping")
 
@@ -265,7 +266,7 @@ def target_date(spark: SparkSession, tables_dir: str, as_of: date = LISTING_DAY)
 
 
 def fill_returns(spark: SparkSession, tables_dir: str, as_of: date = LISTING_DAY) -> DataFrame:
-    store = _store(spark, tables_dir, ("nav_history", "current_nav"), "fill_returns")
+    store = _store(spark, tables_dir, "fill_returns", grain="day")
     jobs.ensure_return_columns(store)
     t = jobs.target_date(store, as_of)
     jobs.fill_returns_on(store, t)
@@ -283,7 +284,7 @@ def mirror_returns(spark: SparkSession, tables_dir: str, as_of: date = LISTING_D
 
 
 def catch_up_returns(spark: SparkSession, tables_dir: str, start: date = CATCH_UP_START, end: date = LOADED_TO) -> DataFrame:
-    store = _store(spark, tables_dir, ("nav_history",), "catch_up_returns")
+    store = _store(spark, tables_dir, "catch_up_returns")
     jobs.ensure_return_columns(store)
     hist = store.read("nav_history")
     filled = rt.catch_up_returns(hist, start, end)
@@ -299,7 +300,7 @@ def catch_up_returns(spark: SparkSession, tables_dir: str, start: date = CATCH_U
 
 
 def fill_benchmark_growth(spark: SparkSession, tables_dir: str, as_of: date = LISTING_DAY) -> DataFrame:
-    store = _store(spark, tables_dir, ("benchmark_history", "benchmark_index", "current_nav"), "fill_benchmark_growth")
+    store = _store(spark, tables_dir, "fill_benchmark_growth")
     jobs.ensure_return_columns(store)
     ids = dim.benchmark_id_for(store.read("benchmark_index"), jobs.DAILY_BENCHMARK)
     t = jobs.target_date(store, as_of)
@@ -484,7 +485,7 @@ def quote_values(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def upsert_benchmarks(spark: SparkSession, tables_dir: str, ts: datetime = AUDIT_TS) -> DataFrame:
-    store = _store(spark, tables_dir, ("benchmark_index",), "upsert_benchmarks")
+    store = _store(spark, tables_dir, "upsert_benchmarks")
     seeds = bm.seeds_frame(spark, SEEDS_WITH_NEXT)
     rows = bm.upsert_benchmarks(store.read("benchmark_index"), seeds, F.lit(ts)).checkpoint(eager=True)
     store.replace("benchmark_index", rows)
@@ -492,7 +493,7 @@ def upsert_benchmarks(spark: SparkSession, tables_dir: str, ts: datetime = AUDIT
 
 
 def upsert_index_history(spark: SparkSession, tables_dir: str, start: date = bm.INDEX_START, as_of: date = LAST_LANDED, ts: datetime = AUDIT_TS) -> DataFrame:
-    store = _store(spark, tables_dir, ("benchmark_history",), "upsert_index_history")
+    store = _store(spark, tables_dir, "upsert_index_history")
     closes = bm.clean_closes(_t(spark, tables_dir, "index_bars"), start, as_of)
     values = bm.closes_for_benchmarks(closes, _t(spark, tables_dir, "benchmark_index"))
     hist = store.read("benchmark_history")
@@ -502,7 +503,7 @@ def upsert_index_history(spark: SparkSession, tables_dir: str, start: date = bm.
 
 
 def upsert_index_quote(spark: SparkSession, tables_dir: str, as_of: date = LISTING_DAY, ts: datetime = AUDIT_TS) -> DataFrame:
-    store = _store(spark, tables_dir, ("benchmark_history",), "upsert_index_quote")
+    store = _store(spark, tables_dir, "upsert_index_quote")
     ids = dim.benchmark_id_for(_t(spark, tables_dir, "benchmark_index"), jobs.DAILY_BENCHMARK)
     t = rp.target_date_value(_t(spark, tables_dir, "current_nav"), as_of)
     quote = bm.day_quote(_t(spark, tables_dir, "index_quotes"), F.lit(as_of)).collect()
@@ -517,7 +518,7 @@ def upsert_index_quote(spark: SparkSession, tables_dir: str, as_of: date = LISTI
 
 
 def load_benchmarks(spark: SparkSession, tables_dir: str, as_of: date = LAST_LANDED, ts: datetime = AUDIT_TS) -> DataFrame:
-    store = _store(spark, tables_dir, ("benchmark_index", "benchmark_history"), "load_benchmarks")
+    store = _store(spark, tables_dir, "load_benchmarks")
     ids = jobs.load_benchmarks(store, _t(spark, tables_dir, "index_bars"), SEEDS_DAILY, as_of, ts=ts)
     return store.read("benchmark_history").join(ids, "benchmark_id", "left_semi").select("benchmark_id", "index_date", "index_value")
 
@@ -531,24 +532,24 @@ def _current_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def upsert_nav(spark: SparkSession, tables_dir: str, ts: datetime = AUDIT_TS) -> DataFrame:
-    store = _store(spark, tables_dir, ("nav_history",), "upsert_nav")
+    store = _store(spark, tables_dir, "upsert_nav")
     jobs.upsert_nav_table(store, "nav_history", _current_batch(spark, tables_dir), ts)
     return store.read("nav_history").select(*NAV_OUT)
 
 
 def upsert_nav_keep_amc(spark: SparkSession, tables_dir: str, ts: datetime = AUDIT_TS) -> DataFrame:
-    store = _store(spark, tables_dir, ("nav_history",), "upsert_nav_keep_amc")
+    store = _store(spark, tables_dir, "upsert_nav_keep_amc")
     jobs.upsert_nav_table(store, "nav_history", _current_batch(spark, tables_dir), ts, keep_amc=True)
     return store.read("nav_history").select(*NAV_OUT)
 
 
 def replace_dates(spark: SparkSession, tables_dir: str, ts: datetime = AUDIT_TS) -> DataFrame:
-    store = _store(spark, tables_dir, ("nav_history",), "replace_dates")
+    store = _store(spark, tables_dir, "replace_dates")
     batch = _t(spark, tables_dir, "current_nav").select(*NAV_OUT)
     months = store.parts_of(batch)
     if not months:
         return store.read("nav_history").limit(0).select(*NAV_OUT)
-    start = jobs.max_id(store.read("nav_history"), "nav_id")
+    start = store.reserve_ids("nav_history", batch.count())
     rows = assign_sequential_ids(batch, ["scheme_code", "nav_date"], "nav_id", start).withColumn("created_at", F.lit(ts).cast("timestamp_ntz"))
     hist = store.read("nav_history", months)
     store.rewrite_parts("nav_history", months, mt.replace_dates(hist, jobs.conform(rows, hist)))
@@ -557,7 +558,7 @@ def replace_dates(spark: SparkSession, tables_dir: str, ts: datetime = AUDIT_TS)
 
 
 def promote_to_history(spark: SparkSession, tables_dir: str, as_of: date = LOADED_TO, ts: datetime = AUDIT_TS) -> DataFrame:
-    store = _store(spark, tables_dir, ("nav_history", "current_nav"), "promote_to_history")
+    store = _store(spark, tables_dir, "promote_to_history")
     before = store.read("nav_history").agg(F.max("nav_id").alias("m")).first()["m"] or 0
     jobs.promote_to_history(store, as_of, ts)
     return store.read("nav_history").where(F.col("nav_id") > F.lit(before)).select(*NAV_OUT)
@@ -566,7 +567,7 @@ def promote_to_history(spark: SparkSession, tables_dir: str, as_of: date = LOADE
 def load_current(spark: SparkSession, tables_dir: str, as_of: date = LISTING_DAY, ts: datetime = AUDIT_TS) -> DataFrame:
     """current_nav after the load; when nothing parses the load refuses to
     write and the table is reported unchanged."""
-    store = _store(spark, tables_dir, ("current_nav",), "load_current")
+    store = _store(spark, tables_dir, "load_current")
     try:
         jobs.load_current(store, _t(spark, tables_dir, "nav_feed_lines"), as_of, _listing(as_of), ts)
     except jobs.NothingParsed:
@@ -581,13 +582,13 @@ def load_history(spark: SparkSession, tables_dir: str, ts: datetime = AUDIT_TS)
 
 
 def backfill_nav(spark: SparkSession, tables_dir: str, as_of: date = LAST_LANDED, days: int = 10, ts: datetime = AUDIT_TS) -> DataFrame:
-    store = _store(spark, tables_dir, ("nav_history", "current_nav"), "backfill_nav")
+    store = _store(spark, tables_dir, "backfill_nav")
     jobs.backfill(store, _t(spark, tables_dir, "nav_feed_lines"), as_of, LATEST_PREFIX, days, ts)
     return feeds.in_window(store.read("nav_history"), as_of, days).select(*NAV_OUT)
 
 
 def reload_dates(spark: SparkSession, tables_dir: str, as_of: date = LAST_LANDED, days: int = 10, ts: datetime = AUDIT_TS) -> DataFrame:
-    store = _store(spark, tables_dir, ("nav_history", "current_nav"), "reload_dates")
+    store = _store(spark, tables_dir, "reload_dates")
     dates = [date.fromordinal(as_of.toordinal() - i) for i in range(days)]
     batch = jobs.reload_dates(store, _t(spark, tables_dir, "nav_feed_lines"), dates, as_of, ts)
     batch_dates = batch.select("nav_date").distinct()
@@ -595,9 +596,7 @@ def reload_dates(spark: SparkSession, tables_dir: str, as_of: date = LAST_LANDED
 
 
 def daily_returns(spark: SparkSession, tables_dir: str, as_of: date = LISTING_DAY, ts: datetime = AUDIT_TS) -> DataFrame:
-    store = _store(
-        spark, tables_dir, ("nav_history", "current_nav", "benchmark_index", "benchmark_history"), "daily_returns"
-    )
+    store = _store(spark, tables_dir, "daily_returns")
     rep = jobs.daily_returns(
         store, _t(spark, tables_dir, "nav_feed_lines"), _t(spark, tables_dir, "index_quotes"), as_of, _listing(as_of), ts
     )
@@ -607,12 +606,7 @@ def daily_returns(spark: SparkSession, tables_dir: str, as_of: date = LISTING_DA
 
 
 def daily_compare(spark: SparkSession, tables_dir: str, as_of: date = LISTING_DAY, ts: datetime = AUDIT_TS) -> DataFrame:
-    store = _store(
-        spark,
-        tables_dir,
-        ("nav_history", "current_nav", "mutual_fund_scheme", "scheme_benchmark_mapping", "benchmark_index", "benchmark_history"),
-        "daily_compare",
-    )
+    store = _store(spark, tables_dir, "daily_compare")
     jobs.daily_compare(
         store, _t(spark, tables_dir, "nav_feed_lines"), _t(spark, tables_dir, "index_quotes"), as_of, _listing(as_of), ts
     )

@@ -11,24 +11,23 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from navspark.sources.files import names_in
 
-def _versions(spark: SparkSession, path: str, marker: str = "") -> list[int]:
-    """Numbers of the version folders under ``path`` that hold ``marker``, in order."""
-    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/version=*{marker}")
-    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern) or []
-    folders = [f.getPath().getParent() if marker else f.getPath() for f in found]
-    return sorted(int(f.getName().removeprefix("version=")) for f in folders)
+
+def _versions(spark: SparkSession, path: str) -> list[str]:
+    return sorted(name for name in names_in(spark, path) if name.startswith("version="))
 
 
 def publish(df: DataFrame, path: str) -> None:
     """Make ``df`` the report at ``path``."""
     taken = _versions(df.sparkSession, path)
-    df.write.parquet(f"{path}/version={taken[-1] + 1 if taken else 1:06d}")
+    number = int(taken[-1].removeprefix("version=")) + 1 if taken else 1
+    df.write.parquet(f"{path}/version={number:06d}")
 
 
 def read_published(spark: SparkSession, path: str) -> DataFrame:
     """The report that was last published at ``path``."""
-    done = _versions(spark, path, "/_SUCCESS")
-    if not done:
-        raise FileNotFoundError(f"nothing is published at {path}")
-    return spark.read.parquet(f"{path}/version={done[-1]:06d}")
+    for version in reversed(_versions(spark, path)):
+        if "_SUCCESS" in names_in(spark, f"{path}/{version}"):
+            return spark.read.parquet(f"{path}/{version}")
+    raise FileNotFoundError(f"nothing is published at {path}")

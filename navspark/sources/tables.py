@@ -11,26 +11,34 @@ job neither reads nor rewrites it without the added columns. The day grain suits
 day's upsert rewrites a few days, not whole months); the month grain keeps
 files large enough where a day holds few rows. Reads pin the table schema, so columns a table gained later
 (such as the return percentages) read as NULL on old files.
+
+A store may stand on a ``base``, a folder of exported tables that it reads and
+never changes. It then holds only the partitions that jobs have written, and
+every other row comes from the base, so that no table is copied to change a
+part of it.
 """
 
 from __future__ import annotations
 
 import json
 from collections.abc import Iterable
-from datetime import date
+from datetime import date, timedelta
+from functools import reduce
+from operator import or_
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from navspark import schemas
+from navspark.sources.files import create_empty, names_in
 
 MONTH_PARTITIONED = {"nav_history": "nav_date", "current_nav": "nav_date"}
 PART_COL = "_part"
 MONTH_COL = "nav_month"
 DAY_COL = "nav_day"
 GRAINS = ("month", "day")
+ID_COLUMNS = {"nav_history": "nav_id", "current_nav": "nav_id"}
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str, schema: StructType | None = None) -> DataFrame:
@@ -56,12 +64,14 @@ class TableStore:
         root: str,
         table_schemas: dict[str, StructType] | None = None,
         grain: str = "month",
+        base: str | None = None,
     ):
         if grain not in GRAINS:
             raise ValueError(f"grain must be one of {GRAINS}")
         self.spark = spark
         self.root = root.rstrip("/")
         self.grain = grain
+        self.base = base
         self.schemas = dict(schemas.TABLES)
         if table_schemas:
             self.schemas.update(table_schemas)
@@ -94,12 +104,9 @@ class TableStore:
         return self.schemas[name]
 
     def _added_columns(self, name: str) -> list:
-        try:
-            return self.spark.read.text(f"{self.root}/_added_columns/{name}").collect()
-        except AnalysisException as e:
-            if e.getCondition() != "PATH_NOT_FOUND":
-                raise
+        if name not in names_in(self.spark, f"{self.root}/_added_columns"):
             return []
+        return self.spark.read.text(f"{self.root}/_added_columns/{name}").collect()
 
     def _widen(self, name: str, columns: StructType) -> list[StructField]:
         have = {f.name for f in self.schemas[name].fields}
@@ -116,13 +123,15 @@ class TableStore:
             added.write.mode("append").text(f"{self.root}/_added_columns/{name}")
 
     def exists(self, name: str) -> bool:
-        try:
-            self.spark.read.schema(self._full_schema(name)).parquet(self.path(name))
-            return True
-        except AnalysisException as e:
-            if e.getCondition() != "PATH_NOT_FOUND":
-                raise
-            return False
+        return name in names_in(self.spark, self.root) or self._in_base(name)
+
+    def _written(self, name: str) -> list[str]:
+        """Values of the partitions that the store itself holds."""
+        prefix = self._part_field(name).name + "="
+        return [n.removeprefix(prefix) for n in names_in(self.spark, self.path(name)) if n.startswith(prefix)]
+
+    def _in_base(self, name: str) -> bool:
+        return self.base is not None and f"{name}.parquet" in names_in(self.spark, self.base)
 
     def ensure_tables(self, names: Iterable[str]) -> list[str]:
         """Create each missing table empty with its schema; existing tables
@@ -140,11 +149,29 @@ class TableStore:
     def read(self, name: str, parts: Iterable[int] | None = None) -> DataFrame:
         """The table's rows; ``parts`` (values from ``parts_of``) prunes a
         fact table to those partitions."""
+        own = self.base is None or name in names_in(self.spark, self.root)
+        from_base = self._in_base(name) and (name in MONTH_PARTITIONED or not own)
+        if from_base:
+            rest = read_table(self.spark, self.base, name, self.schema(name))
+            if own:
+                rest = rest.where(~self._dated_in(name, [int(p) for p in self._written(name) if p.isdigit()]))
+            if parts is not None:
+                rest = rest.where(self._dated_in(name, parts))
+            if not own:
+                return rest
         df = self.spark.read.schema(self._full_schema(name)).parquet(self.path(name))
         if parts is not None:
             df = df.where(F.col(self._fact_col()).isin(sorted(set(parts))))
-        part = self._part_field(name).name
-        return df.drop(part)
+        df = df.drop(self._part_field(name).name)
+        return df.unionByName(rest) if from_base else df
+
+    def _dated_in(self, name: str, parts: Iterable[int]) -> Column:
+        """Whether a row's date lies in one of the partitions, as date ranges that a Parquet scan can skip by."""
+        day = F.col(MONTH_PARTITIONED[name])
+        if self.grain == "day":
+            return F.coalesce(day.isin([date(p // 10000, p // 100 % 100, p % 100) for p in parts]), F.lit(False))
+        months = [(date(p // 100, p % 100, 1), date(p // 100 + p % 100 // 12, p % 100 % 12 + 1, 1) - timedelta(days=1)) for p in sorted(set(parts))]
+        return F.coalesce(reduce(or_, [day.between(*ends) for ends in months], F.lit(False)), F.lit(False))
 
     def _writer(self, df: DataFrame, name: str, cluster: bool = False):
         part = self._part_field(name).name
@@ -204,8 +231,31 @@ class TableStore:
         self._empty_parts(name, set(parts) - set(written.get["parts"]))
 
     def append(self, name: str, df: DataFrame) -> None:
+        if self._in_base(name):
+            # A partition that the store holds hides the base's, so the base's rows have to come along.
+            parts = self.parts_of(df, MONTH_PARTITIONED[name]) if name in MONTH_PARTITIONED else None
+            self.overwrite_partitions(name, self.read(name, parts).unionByName(df))
+            return
         self._writer(df, name).mode("append").parquet(self.path(name))
 
+    def reserve_ids(self, name: str, n: int) -> int:
+        """Set the next ``n`` ids of a table aside, and return the highest id before them.
+
+        The highest id is the name of an empty file kept with the table, so only
+        the first call for a table looks for it in the rows. A job that fails
+        leaves a gap. Two jobs that ask at the same time would both create
+        the same file, and one of them fails.
+        """
+        folder = f"{self.root}/_last_ids/{name}"
+        kept = [int(x) for x in names_in(self.spark, folder) if x.isdigit()]
+        if kept:
+            last = max(kept)
+        else:
+            last = self.read(name).agg(F.coalesce(F.max(ID_COLUMNS[name]), F.lit(0)).alias("last")).first()["last"]
+        if n:
+            create_empty(self.spark, f"{folder}/{last + n}")
+        return last
+
     def import_table(self, tables_dir: str, name: str) -> None:
         """Copy ``<tables_dir>/<name>.parquet`` into the store's layout."""
         src = read_table(self.spark, tables_dir, name, self.schema(name))

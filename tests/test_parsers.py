@@ -7,7 +7,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from navspark.operators import feeds
+from navspark.operators import dimensions, feeds
 from navspark.sources.feeds import read_feed_files
 
 LATEST = "landing/amfi/latest/2025-12-22/d1/NAVAll.txt"
@@ -121,3 +121,11 @@ def test_file_lines_keep_their_order_over_many_splits(spark, tmp_path):
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert got == [(i, f"{i};line {i}") for i in range(1, n + 1)]
+
+
+def test_category_lines_between_a_fund_house_and_its_schemes(spark):
+    text = ["1;x;-;Early;9", "Wren Mutual Fund", "Open Ended Schemes(Debt Scheme - Gilt Fund)", "2;x;-;One;9", "", " Open Ended Schemes(Equity)", "3;x;-;Two;9", "Tern Mutual Fund", "4;x;-;Three;9"]
+    lines = spark.createDataFrame([("f", k, line) for k, line in enumerate(text, 1)], "path string, line_no long, line string")
+    companies = spark.createDataFrame([(7, "Wren Mutual Fund"), (5, "Wren Mutual Fund"), (9, "tern mutual fund")], "company_id long, company_name string")
+    found = dimensions.attach_company_id(dimensions.extract_schemes(lines, over_categories=True), companies)
+    assert sorted((r["scheme_code"], r["company_id"]) for r in found.collect()) == [(2, 5), (3, 5)]

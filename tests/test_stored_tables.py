@@ -103,3 +103,27 @@ def test_a_fund_equal_to_its_index_has_no_tracking_error(spark):
 def test_drawdown_names_the_true_trough(spark):
     row = max_drawdown(navs(spark, [(1, 0, "500"), (1, 1, "400.0001"), (1, 2, "400"), (1, 3, "450")])).first()
     assert (row["trough_nav"], row["max_drawdown_pct"]) == (400, -20.0)
+
+
+def test_a_store_on_exported_tables_writes_only_what_changes(spark, root):
+    exported = f"{root}-exported"
+    navs(spark, [(1, d, "5") for d in range(0, 90, 10)]).write.parquet(f"{exported}/nav_history.parquet")
+    before = files(exported)
+    store = TableStore(spark, root, base=exported)
+    batch = spark.createDataFrame([(1, DAY, Decimal("7"), None, None, 0), (2, DAY, Decimal("8"), None, None, 0)], schemas.NAV_BATCH)
+    counts = jobs.upsert_nav_table(store, "nav_history", batch, T0)
+    assert (counts.staged, counts.updated, counts.inserted) == (2, 1, 1)
+    assert {p.split("/")[-2] for p in files(f"{root}/nav_history")} == {"nav_month=202512"} and files(exported) == before
+    store.append("nav_history", navs(spark, [(3, 35, "9")]))
+    got = sorted((r["scheme_code"], (r["nav_date"] - DAY).days, int(r["nav"])) for r in store.read("nav_history").collect())
+    assert got == [(1, 0, 7), *((1, d, 5) for d in range(10, 90, 10)), (2, 0, 8), (3, 35, 9)]
+    assert store.read("nav_history", [202601]).count() == 4
+
+
+def test_ids_go_on_without_looking_at_the_rows(spark, root, monkeypatch):
+    store = TableStore(spark, root)
+    store.overwrite_partitions("nav_history", navs(spark, [(1, 0, "5"), (2, 0, "6")]))
+    assert store.reserve_ids("nav_history", 5) == 2
+    later = TableStore(spark, root)
+    monkeypatch.setattr(later, "read", lambda *_: pytest.fail("read the rows"))
+    assert [later.reserve_ids("nav_history", n) for n in (3, 0, 1)] == [7, 10, 10]
