@@ -75,7 +75,7 @@ def tracking_error(nav: DataFrame, mapping: DataFrame, bench: DataFrame, as_of:
     benchmark over the trailing ``months`` to ``as_of``.
 
     The two series are paired on the dates of that period on which both have
-    a value above zero. The excess is the fund's return from one such date to
+    a finite value above zero. The excess is the fund's return from one such date to
     the next minus the benchmark's over the same dates, so a missing value on
     either side lengthens a step and adds no error. Reports the number of
     steps, the mean excess, and the tracking error: the sample standard
@@ -88,7 +88,7 @@ def tracking_error(nav: DataFrame, mapping: DataFrame, bench: DataFrame, as_of:
     start_date = add_months(as_of, -months)
     start, end = F.lit(start_date), F.lit(as_of)
     fund = nav_series(nav.where(F.col("nav_date").between(start, end))).where("nav > 0")
-    b = index_series(bench.where(F.col("index_date").between(start, end))).where("index_value > 0").select(
+    b = index_series(bench.where(F.col("index_date").between(start, end))).where((F.col("index_value") > 0) & (F.col("index_value") < float("inf"))).select(
         "benchmark_id", F.col("index_date").alias("nav_date"), "index_value"
     )
     pairs = mapping.select("scheme_code", "benchmark_id").where(F.col("benchmark_id").isNotNull()).distinct()
@@ -166,7 +166,7 @@ def tracking_error_sql(as_of: date, months: int = 12) -> str:
     hi = f"DATE '{as_of.isoformat()}'"
     return f"""
 WITH f AS (SELECT * FROM ({_q.NAV_LAST}) n WHERE nav > 0 AND nav_date >= {lo} AND nav_date <= {hi}),
-b AS (SELECT * FROM ({_q.INDEX_LAST}) i WHERE index_value > 0),
+b AS (SELECT * FROM ({_q.INDEX_LAST}) i WHERE index_value > 0 AND isfinite(index_value)),
 m AS (SELECT DISTINCT scheme_code, benchmark_id FROM scheme_benchmark_mapping WHERE benchmark_id IS NOT NULL),
 x AS (SELECT m.scheme_code, m.benchmark_id,
              100 * (CAST(f.nav AS DOUBLE) / lag(CAST(f.nav AS DOUBLE)) OVER w - b.index_value / lag(b.index_value) OVER w) AS e

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from navspark.functions.text import as_feed_date
+from navspark.operators.sizing import small
 
 LATEST_PREFIX = "landing/amfi/latest/"
 DATED_PREFIX = "landing/amfi/dated/"
@@ -53,10 +54,10 @@ def latest_folder_date(path: Column) -> Column:
 def read_feed_files(spark: SparkSession, folder: str, glob: str | None = None) -> DataFrame:
     """Read landed text feeds under ``folder`` as ``(path, line_no, line)``.
 
-    A text scan has no line index, so each line is numbered within its file
-    by ``(file_block_start, monotonically_increasing_id)``, which follows the
-    file order even when a file is split over several tasks. Only the
-    numbering window is per file.
+    A text scan has no line index. Each split of a file is read by one task,
+    which numbers its rows in order; a count of every split's lines tells how
+    many stand before it. So a long file is numbered by as many tasks as read
+    it, and no line is sorted or shuffled.
     """
     reader = spark.read.option("recursiveFileLookup", "true")
     if glob:
@@ -67,5 +68,8 @@ def read_feed_files(spark: SparkSession, folder: str, glob: str | None = None) -
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_seq"),
     )
-    w = Window.partitionBy("path").orderBy("_block", "_seq")
-    return raw.select("path", F.row_number().over(w).cast("bigint").alias("line_no"), "line")
+    splits = raw.groupBy("path", "_block").agg(F.min("_seq").alias("_first"), F.count("*").alias("_lines"))
+    earlier = Window.partitionBy("path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    before = splits.select("path", "_block", (F.coalesce(F.sum("_lines").over(earlier), F.lit(0)) - F.col("_first")).alias("_shift"))
+    numbered = raw.join(small(before), ["path", "_block"])
+    return numbered.select("path", (F.col("_seq") + F.col("_shift") + 1).alias("line_no"), "line")

@@ -129,3 +129,18 @@ def test_category_lines_between_a_fund_house_and_its_schemes(spark):
     companies = spark.createDataFrame([(7, "Wren Mutual Fund"), (5, "Wren Mutual Fund"), (9, "tern mutual fund")], "company_id long, company_name string")
     found = dimensions.attach_company_id(dimensions.extract_schemes(lines, over_categories=True), companies)
     assert sorted((r["scheme_code"], r["company_id"]) for r in found.collect()) == [(2, 5), (3, 5)]
+
+
+def test_a_long_file_is_numbered_by_several_tasks(spark, tmp_path):
+    lines = {"a.txt": [f"a{k}" for k in range(5000)], "b.txt": ["only"], "c.txt": [f"c{k}" * (k % 7) for k in range(3000)]}
+    for name, of in lines.items():
+        (tmp_path / name).write_text("\n".join(of) + "\n")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        df = read_feed_files(spark, str(tmp_path))
+        assert df.rdd.getNumPartitions() > 5
+        got = {(r["path"].rsplit("/", 1)[1], r["line_no"]): r["line"] for r in df.collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert got == {(name, k): line for name, of in lines.items() for k, line in enumerate(of, 1)}
