@@ -16,6 +16,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,7 +27,7 @@ WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|
 RULES = ("first", "last", "most")
 MAX_VOCABULARY_BYTES = 64_000_000
 PIECE_CHARS = 100_000
-"""A run without white space longer than this is encoded in pieces of this length."""
+"""A match of the word pattern longer than this is encoded in pieces of this length, which bounds the time it takes."""
 
 
 @lru_cache(maxsize=2)
@@ -43,14 +44,20 @@ def _encoding(ranks: bytes, pattern: str):
 def token_ends(text: str, ranks: bytes, pattern: str = WORD_PATTERN) -> np.ndarray:
     """The byte of the UTF-8 text at which each of its tokens ends."""
     encoding, sizes = _encoding(ranks, pattern)
-    tokens: list[int] = []
-    for k in range(0, max(1, len(text)), PIECE_CHARS) if _has_long_run(text) else [None]:
-        tokens += encoding.encode_ordinary(text if k is None else text[k : k + PIECE_CHARS])
+    tokens = [t for piece in _pieces(text, pattern) for t in encoding.encode_ordinary(piece)]
     return np.cumsum(sizes[np.array(tokens, np.int64)])
 
 
-def _has_long_run(text: str) -> bool:
-    return len(text) > PIECE_CHARS and max(map(len, text.split()), default=0) > PIECE_CHARS
+def _pieces(text: str, pattern: str) -> list[str]:
+    """The text, with each overlong match of the word pattern cut and everything else left whole."""
+    if len(text) <= PIECE_CHARS or max(map(len, text.split()), default=0) <= PIECE_CHARS:
+        return [text]
+    pieces, at = [], 0
+    for start, end in (match.span() for match in regex.finditer(pattern, text)):
+        if end - start > PIECE_CHARS:
+            pieces += [text[at:start], *(text[k : min(k + PIECE_CHARS, end)] for k in range(start, end, PIECE_CHARS))]
+            at = end
+    return [*pieces, text[at:]]
 
 
 def allocate(ends: np.ndarray, starts: np.ndarray, rule: str) -> np.ndarray:

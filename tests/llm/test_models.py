@@ -153,3 +153,16 @@ def test_archives_round_trip(spark, tmp_path):
         assert bytes(got[i]["payload"]) == (b"" if i == 1 else data)
     assert [r["target_uri"] for r in read.where("record_type = 'revisit'").select("target_uri").collect()] == ["http://a"]
     assert read.where(F.col("record_type").isin("revisit", "response") & (F.col("payload_bytes") > 5)).count() == 3
+
+
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR is not set")
+def test_a_long_run_leaves_the_tokens_of_other_words_alone():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as file:
+        ranks = file.read()
+    words = brute.prose(random.Random(5), 30_000)
+    alone = tokens.token_ends(words, ranks).tolist()
+    for run in ("x" * tokens.PIECE_CHARS, "x" * (tokens.PIECE_CHARS + 1), "ab, " + "a-1" * tokens.PIECE_CHARS):
+        ends = tokens.token_ends(f"{words} {run} {words}", ranks)
+        size = len(words.encode())
+        after = ends[ends > size + 1 + len(run)] - (size + len(run) + 2)
+        assert ends[ends <= size].tolist() == alone and after.tolist() == alone
