@@ -2,9 +2,9 @@
 
 Every source has a target size in words. A document is first given the whole
 copies that its expected number of copies is certain to hold. What is left is a
-probability, and a sample of fixed size is drawn with it: documents are ranked
-by the odds of a random number divided by the odds of their inclusion, and
-taken in that order until their source's target is met.
+probability, higher for longer documents, and a sample of fixed size is drawn
+with it: documents are ranked by the odds of a random number divided by the odds
+of their inclusion, and taken in that order until their source's target is met.
 """
 
 from __future__ import annotations
@@ -16,7 +16,10 @@ from pyspark.sql.window import Window
 from navspark.llm.storage import stored
 
 BUCKETS = 4096
-"""Parts that each source's ranking is cut into for running totals, so that no task ranks a whole source."""
+"""Parts that each source's ranking is cut into. Only the part in which the target is met has to be sorted."""
+MIDDLING_WORDS = 200
+"""A document of so many words is halfway between the least and the most preferred ones."""
+PREFERENCE_STEPS = 1000
 
 
 def word_count(text: Column) -> Column:
@@ -49,6 +52,20 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = (3, 1, 2), perce
     return shared.select("source", "source_size", F.least("most", F.coalesce(level * F.col("weight"), F.col("most"))).alias("target"))
 
 
+def preference(size: Column, middling_words: int = MIDDLING_WORDS) -> Column:
+    """How much a document is preferred for its length, from 0 to ``PREFERENCE_STEPS``; whole, so that sums are exact."""
+    return F.floor(PREFERENCE_STEPS * size / (size + middling_words))
+
+
+def inclusion_chance(share: Column, liking: Column, mean_liking: Column) -> Column:
+    """A chance for each document such that the expected words are ``share`` of all words of its source.
+
+    It lies between ``share`` squared and as far above ``share``. ``mean_liking``
+    is the mean over the words of the source, so the differences cancel out.
+    """
+    return share + share * (1 - share) * (liking - mean_liking) / PREFERENCE_STEPS
+
+
 def mix_sources(
     docs: DataFrame,
     id_col: str = "doc_id",
@@ -58,40 +75,53 @@ def mix_sources(
     percent: int = 150,
     most_times: int = 2,
     seed: int = 0,
+    middling_words: int = MIDDLING_WORDS,
 ) -> DataFrame:
     """How many copies of each document the mix takes.
 
     Returns one row per document: ``doc_id``, ``source``, ``size`` (words),
     ``source_size``, ``target`` (of its source, see ``source_targets``) and
-    ``copies``. Copies differ by at most one within a source, and the words
+    ``copies``. Copies differ by at most one within a source; longer documents
+    are likelier to get the additional one (see ``preference``). The words
     taken from a source differ from its target by half a document at most.
-    The choice depends on ``seed`` and the ids alone, so a rerun gives the
-    same mix. Null, empty and wordless texts have size 0 and no copies. A null
-    source is a source like any other. Other columns are ignored.
+    The choice depends on ``seed``, ids and texts alone, so a rerun gives the
+    same mix. Null and repeated ids are rows of their own. Null, empty and
+    wordless texts have size 0 and no copies. A null source is a source like
+    any other. Other columns are ignored.
     """
-    sized = stored(
-        docs.select(F.col(id_col).alias("doc_id"), F.col(source_col).cast("string").alias("source"), word_count(F.col(text_col)).alias("size")),
-        "sizes",
+    text = F.col(text_col)
+    # A uniform number in (0, 1) from the id and the text.
+    uniform = (F.shiftrightunsigned(F.xxhash64(F.col(id_col), text, F.lit(seed)), 11) + F.lit(0.5)) / F.lit(float(1 << 53))
+    sized = docs.select(F.col(id_col).alias("doc_id"), F.col(source_col).cast("string").alias("source"), word_count(text).alias("size"), uniform.alias("u"))
+    sized = stored(sized, "sizes")
+    liking = preference(F.col("size"), middling_words)
+    sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.sum(F.col("size") * liking).alias("liked"))
+    share = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
+    targets = source_targets(sizes, weights, percent, most_times).withColumnRenamed("source", "named")
+    targets = targets.join(sizes.select("source", "liked"), F.col("source").eqNullSafe(F.col("named"))).select(
+        "named", "source_size", "target", F.floor(share).alias("whole"), (share - F.floor(share)).alias("share"), F.coalesce(F.try_divide("liked", "source_size"), F.lit(0.0)).alias("mean_liking")
     )
-    sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
-    targets = stored(source_targets(sizes, weights, percent, most_times), "targets")
-    known = targets.withColumnRenamed("source", "named")
-    joined = sized.join(known, F.col("source").eqNullSafe(F.col("named"))).drop("named")
-    expected = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    whole = F.floor(expected)
-    chance = expected - whole
-    # A uniform number in (0, 1) from the id.
-    u = (F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 11) + F.lit(0.5)) / F.lit(float(1 << 53))
-    rank = (u / (1 - u)) / (chance / (1 - chance))
-    ranked = joined.select("*", whole.alias("whole"), F.when(chance > 0, rank).alias("rank"))
+    targets = stored(targets, "targets")
+
+    chance = inclusion_chance(F.col("share"), liking, F.col("mean_liking"))
+    rank = (F.col("u") / (1 - F.col("u"))) / (chance / (1 - chance))
+    # Sources whose target is a multiple of their size need no sample, and documents without words take no part in one.
+    ranked = sized.join(targets, F.col("source").eqNullSafe(F.col("named"))).withColumn("rank", F.when((F.col("share") > 0) & (F.col("size") > 0), rank))
     # rank / (1 + rank) puts the ranks into (0, 1) in order.
     ranked = ranked.withColumn("bucket", F.floor(F.col("rank") / (1 + F.col("rank")) * BUCKETS))
-    totals = ranked.where("rank is not null").groupBy("source", "bucket").agg(F.sum("size").alias("words"))
-    earlier = Window.partitionBy("source").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(F.col("source").alias("named"), F.col("bucket").alias("part"), F.coalesce(F.sum("words").over(earlier), F.lit(0)).alias("offset"))
-    placed = ranked.join(offsets, F.col("source").eqNullSafe(F.col("named")) & (F.col("bucket") == F.col("part")), "left")
-    within = Window.partitionBy("source", "bucket").orderBy("rank", "doc_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    wanted = F.col("target") - F.col("whole") * F.col("source_size")
+
+    totals = ranked.where("rank is not null").groupBy("source", "bucket").agg(F.sum("size").alias("words"), F.first(wanted).alias("wanted"))
+    so_far = Window.partitionBy("source").orderBy("bucket").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    cuts = totals.withColumn("end", F.sum("words").over(so_far)).where("end > wanted").groupBy("source")
+    cuts = cuts.agg(F.min("bucket").alias("cut"), F.min_by(F.col("end") - F.col("words"), "bucket").alias("offset"))
+    cuts = stored(cuts.withColumnRenamed("source", "cut_source"), "cuts")
+
+    placed = ranked.join(cuts, F.col("source").eqNullSafe(F.col("cut_source")), "left")
+    in_cut = F.coalesce(F.col("bucket") == F.col("cut"), F.lit(False))
+    clear = F.col("rank").isNotNull() & (F.col("cut").isNull() | (F.col("bucket") < F.col("cut")))
+    within = Window.partitionBy("source").orderBy("rank", "doc_id", "size").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     middle = F.col("offset") + F.sum("size").over(within) - F.col("size") / 2
-    extra = F.coalesce(middle <= F.col("target") - F.col("whole") * F.col("source_size"), F.lit(False)).cast("long")
-    copies = F.when(F.col("size") > 0, F.col("whole") + extra).otherwise(0).cast("long")
-    return placed.select("doc_id", "source", "size", "source_size", "target", copies.alias("copies"))
+    decided = placed.where(~in_cut).withColumn("extra", clear).unionByName(placed.where(in_cut).withColumn("extra", middle <= wanted))
+    copies = F.when(F.col("size") > 0, F.col("whole") + F.col("extra").cast("long")).otherwise(0).cast("long")
+    return decided.select("doc_id", "source", "size", "source_size", "target", copies.alias("copies"))

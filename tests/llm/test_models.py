@@ -97,6 +97,37 @@ def test_mix_meets_targets(spark):
     assert len(got) == len(rows) and all(abs(taken[s] - target[s]) <= 40 for s in names)
 
 
+def test_mix_prefers_longer_documents_by_their_chances(spark):
+    rng = random.Random(11)
+    sizes = [rng.choice([20, 200, 2000]) for _ in range(12_000)]
+    docs = spark.createDataFrame([(i, "w " * n, "ab"[i % 2]) for i, n in enumerate(sizes)], "doc_id long, text string, source string")
+    got = mixing.mix_sources(docs, weights=(1, 3), percent=100).collect()
+    for source in "ab":
+        own = [r for r in got if r["source"] == source]
+        total = own[0]["source_size"]
+        whole, share = divmod(own[0]["target"] / total, 1)
+        liking = {n: 1000 * n // (n + 200) for n in set(sizes)}
+        mean = sum(r["size"] * liking[r["size"]] for r in own) / total
+        chances = []
+        for n in sorted(liking):
+            alike = [r["copies"] - whole for r in own if r["size"] == n]
+            chances.append(share + share * (1 - share) * (liking[n] - mean) / 1000)
+            assert set(alike) <= {0, 1} and abs(sum(alike) / len(alike) - chances[-1]) < 4 * (0.25 / len(alike)) ** 0.5
+        assert chances[0] + 0.1 < chances[1] < chances[2]
+
+
+def test_mix_of_repeated_rows_and_of_none(spark):
+    schema = "doc_id long, text string, source string, size int, target string, rank int, u int"
+    rows = [(None, "a b c", "s", 1, "x", 1, 1)] * 50 + [(7, f"w{i} w", None, 1, "x", 1, 1) for i in range(50)] + [(8, "", "empty", 1, "x", 1, 1)]
+    docs = spark.createDataFrame(rows, schema)
+    once, again = (sorted(mixing.mix_sources(d).collect(), key=str) for d in (docs, docs.repartition(7)))
+    assert once == again and len(once) == len(rows)
+    for source, longest in (("s", 3), (None, 2), ("empty", 0)):
+        own = [r for r in once if r["source"] == source]
+        assert abs(sum(r["copies"] * r["size"] for r in own) - own[0]["target"]) <= longest
+    assert mixing.mix_sources(docs.limit(0)).count() == 0
+
+
 @pytest.mark.parametrize("rule", tokens.RULES)
 def test_section_tokens_add_up(spark, rule):
     if "TOKENIZER_DIR" not in os.environ:
