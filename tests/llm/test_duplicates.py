@@ -1,5 +1,6 @@
 """Near duplicates, repeated passages and benchmark hits against brute force on small tables."""
 
+import hashlib
 import random
 
 from pyspark.sql import functions as F
@@ -61,11 +62,14 @@ def test_benchmark_hits_in_one_pass_and_in_blocks(spark):
     items = {"1": brute.prose(rng, 30), "2": brute.prose(rng, 4), "10": brute.prose(rng, 12), "3": "", "4": None, "5": "one"}
     docs = dict(enumerate([*brute.ODD_TEXTS, items["1"], f"x {items['10'].upper()}, {items['2']}!", f"{items['1']} {items['10']}", brute.prose(rng, 50)]))
     benchmark = spark.createDataFrame(list(items.items()), "item_id string, text string")
-    want = {i: brute.benchmark_hits(t, items)[:2] for i, t in docs.items()}
+    want = {i: brute.benchmark_hits(t, items) for i, t in docs.items()}
+    repeated = spark.createDataFrame([(None, items["1"]), (7, items["10"]), (7, "x"), (None, items["1"])], "doc_id long, text string")
     for block in (10_000, 100):
         got = benchmark_hits(_frame(spark, docs), benchmark, max_block_bytes=block).collect()
-        assert {r["doc_id"]: (sum(s["last"] - s["first"] for s in r["spans"]), len(r["items"])) for r in got} == want
+        assert {r["doc_id"]: (sum(s["last"] - s["first"] for s in r["spans"]), len(r["items"]), hashlib.sha256(",".join(r["items"]).encode()).hexdigest()) for r in got} == want
         assert all(r["n_words"] == len(brute.words(docs[r["doc_id"]], brute.PLAIN)) for r in got)
+        rows = benchmark_hits(repeated, benchmark, max_block_bytes=block).select("doc_id", "n_words", "items").collect()
+        assert sorted(rows, key=str) == [(7, 1, []), (7, 12, ["10"]), (None, 30, ["1"]), (None, 30, ["1"])]
 
 
 def test_empty_tables(spark):
