@@ -29,8 +29,8 @@ from navspark.sources.feeds import file_name, history_amc_code, history_file_acc
 # ---------------------------------------------------------------- tagging
 
 
-def tag_lines(lines: DataFrame) -> DataFrame:
-    """Kind and field count of every line.
+def tag_lines(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Kind and field count of every line, beside the columns in ``keep``.
 
     kind is the first that applies: blank, header (field 0 is 'Scheme Code'
     in any case), company (no ';'), amc (2+ fields, field 0 of 1-3 digits),
@@ -47,7 +47,7 @@ def tag_lines(lines: DataFrame) -> DataFrame:
         .when((n >= 4) & f0.rlike(r"^[0-9]{4,}\z"), "scheme")
         .otherwise("other")
     )
-    return lines.select("path", "line_no", kind.alias("kind"), n.cast("int").alias("n_fields"))
+    return lines.select("path", "line_no", kind.alias("kind"), n.cast("int").alias("n_fields"), *[F.col(c) for c in keep])
 
 
 def profile_feed(lines: DataFrame) -> DataFrame:
@@ -63,7 +63,7 @@ def profile_samples(lines: DataFrame, head: int = 10, after: int = 100, schemes:
     line ``after`` the first ``schemes`` scheme lines and ``amcs`` amc lines.
     Each sample is a top-k per file taken by ``row_number`` over the few
     candidate kinds, so no file is gathered whole."""
-    tagged = tag_lines(lines).join(lines, ["path", "line_no"])
+    tagged = tag_lines(lines, keep=("line",))
     first = tagged.where(F.col("line_no") <= head).withColumn("sample", F.lit("head"))
     later = tagged.where((F.col("line_no") - 1 > after) & F.col("kind").isin("scheme", "amc"))
     w = Window.partitionBy("path", "kind").orderBy("line_no")
@@ -241,21 +241,21 @@ def in_window(rows: DataFrame, as_of: date, days: int) -> DataFrame:
     return rows.where(F.col("nav_date").between(start, F.lit(as_of)))
 
 
-def rejected_history_lines(lines: DataFrame) -> DataFrame:
+def rejected_history_lines(lines: DataFrame, d: Dialect = HISTORY) -> DataFrame:
     """Every line of the history folder the history load does not keep."""
     return (
-        classify_lines(lines, HISTORY, with_file_rule=True)
+        classify_lines(lines, d, with_file_rule=True)
         .where(F.col("reason").isNotNull())
         .select("path", "line_no", "reason")
     )
 
 
-def load_summary(lines: DataFrame) -> DataFrame:
+def load_summary(lines: DataFrame, d: Dialect = HISTORY) -> DataFrame:
     """Rows loaded and lines skipped per accepted history file, plus a total
     row (path NULL) that also counts files read and files with rows."""
     accepted = history_lines(lines)
     per = (
-        classify_lines(accepted, HISTORY)
+        classify_lines(accepted, d)
         .groupBy("path")
         .agg(
             F.count_if(F.col("reason").isNull()).alias("rows_loaded"),

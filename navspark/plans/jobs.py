@@ -7,6 +7,7 @@ batch touches, a target date, maximum ids and counts.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass, field as dc_field
 from datetime import date, datetime
@@ -18,14 +19,17 @@ from navspark import schemas
 from navspark.functions import sql as _q
 from navspark.operators import benchmarks as bm
 from navspark.operators import dimensions as dim
-from navspark.operators import feeds
+from navspark.operators import feeds, reports
 from navspark.operators import returns as rt
 from navspark.operators.ids import assign_sequential_ids, keep_last
 from navspark.operators.maintenance import promote_candidates, refresh_current, replace_dates, upsert_nav
 from navspark.sources.feeds import DATED_PREFIX, HISTORY_PREFIX, dated_feed_date, file_name, latest_folder_date, under
+from navspark.sources.published import publish
 from navspark.sources.tables import TableStore
 from navspark.operators.sizing import small
 
+log = logging.getLogger(__name__)
+
 NAV_TABLES = ("current_nav", "nav_history")
 DAILY_BENCHMARK = "NIFTY 50"
 
@@ -34,6 +38,19 @@ class NothingParsed(ValueError):
     """A load found no usable row and refused to replace its table."""
 
 
+def report_path(root: str, job: str, part: str) -> str:
+    """Where a job leaves a part of its report; ``read_published`` reads the latest one."""
+    return f"{root}/_reports/{job}/{part}"
+
+
+def publish_report(root: str, job: str, **parts: DataFrame) -> None:
+    """Leave what a job has to report as small tables below ``root``, one for each part."""
+    for part, df in parts.items():
+        path = report_path(root, job, part)
+        publish(df, path)
+        log.info("%s: %s reported at %s", job, part, path)
+
+
 def lit_ts(ts: datetime | None) -> Column:
     return F.lit(ts or datetime.now()).cast("timestamp_ntz")
 
@@ -89,7 +106,9 @@ def upsert_nav_table(
     )
     store.overwrite_partitions(table, merged)
     m = obs.get
-    return UpsertCounts(staged=staged, updated=m["updated"], inserted=m["inserted"])
+    counts = UpsertCounts(staged=staged, updated=m["updated"], inserted=m["inserted"])
+    log.info("%s: %d rows staged, %d updated, %d inserted", table, counts.staged, counts.updated, counts.inserted)
+    return counts
 
 
 def append_audit(store: TableStore, table_name: str, file_name_: str, rows: int, ts: datetime | None = None) -> DataFrame:
@@ -297,8 +316,8 @@ def promote_to_history(store: TableStore, as_of: date, ts: datetime | None = Non
 
 def load_dimensions(store: TableStore, lines: DataFrame, listing_prefix: str, ts: datetime | None = None) -> DataFrame:
     """Rebuild both dimensions from a full listing. Returns the scheme lines
-    with their company names. Refuses to replace anything when no scheme
-    line parses."""
+    with their company names, and reports the ``row_counts`` of both tables.
+    Refuses to replace anything when no scheme line parses."""
     src = under(lines, listing_prefix)
     schemes = dim.extract_schemes(src).checkpoint(eager=True)
     if schemes.isEmpty():
@@ -310,6 +329,8 @@ def load_dimensions(store: TableStore, lines: DataFrame, listing_prefix: str, ts
         "scheme_id", "scheme_code", "scheme_name", "scheme_type", "company_id", lit_ts(ts).alias("created_at")
     )
     store.replace("mutual_fund_scheme", rows)
+    loaded = {name: store.read(name) for name in ("mutual_fund_company", "mutual_fund_scheme")}
+    publish_report(store.root, "load_dimensions", row_counts=reports.table_counts(loaded))
     return schemes.join(store.read("mutual_fund_company").select("company_name"), "company_name", "left_semi")
 
 
@@ -332,7 +353,10 @@ def load_current(store: TableStore, lines: DataFrame, as_of: date, listing_prefi
 
 def load_history(store: TableStore, lines: DataFrame, dialect: feeds.Dialect = feeds.HISTORY, ts: datetime | None = None) -> DataFrame:
     """Full reload of nav_history from the history folder; one row per key,
-    the last line in (path, line_no) order. Returns the load summary."""
+    the last line in (path, line_no) order. Returns the load summary.
+
+    Reports that ``summary`` (rows and skipped lines per file, and totals),
+    the ``skipped_files`` and every one of the ``rejected_lines`` with its reason."""
     src = under(lines, HISTORY_PREFIX)
     rows = feeds.parse_history(src, dialect)
     batch = nav_batch(rows, ["path", "line_no"]).checkpoint(eager=True)
@@ -340,7 +364,11 @@ def load_history(store: TableStore, lines: DataFrame, dialect: feeds.Dialect = f
         raise NothingParsed("no row of the history folder parsed")
     new_rows = assign_sequential_ids(batch, ["scheme_code", "nav_date"], "nav_id").withColumn("created_at", lit_ts(ts))
     store.replace_all("nav_history", new_rows)
-    return feeds.load_summary(src)
+    summary = feeds.load_summary(src, dialect)
+    files = reports.history_folder_files(src)
+    rejected = feeds.rejected_history_lines(src, dialect).where("reason <> 'file_skipped'")
+    publish_report(store.root, "load_history", summary=summary, skipped_files=files.where("not accepted"), rejected_lines=rejected)
+    return summary
 
 
 def backfill(
@@ -362,7 +390,7 @@ def reload_dates(
 ) -> DataFrame:
     """Replace the given dates of nav_history with the dated sectioned feeds
     of those dates, and current_nav's ``as_of`` rows with the batch's. Returns
-    the batch (rows per date and distinct counts are reported from it)."""
+    the batch, and reports its ``rows_by_date`` and ``distinct_counts``."""
     src = under(lines, DATED_PREFIX).withColumn("_fd", dated_feed_date(file_name(F.col("path"))))
     src = src.where(F.col("_fd").isin(list(dates)))
     batch = feeds.parse_sectioned(src, F.col("_fd")).checkpoint(eager=True)
@@ -380,6 +408,7 @@ def reload_dates(
         cur_months = store.parts_of(today)
         cur = store.read("current_nav", cur_months)
         store.rewrite_parts("current_nav", cur_months, replace_dates(cur, conform(today, cur)))
+    publish_report(store.root, "reload_dates", rows_by_date=reports.rows_by_date(batch), distinct_counts=reports.distinct_counts(batch))
     return batch
 
 
@@ -387,7 +416,8 @@ def load_benchmarks(
     store: TableStore, bars: DataFrame, seeds: Sequence[tuple[str, str]], as_of: date, start: date = bm.INDEX_START, ts: datetime | None = None
 ) -> DataFrame:
     """Upsert the seeds into benchmark_index, then their cleaned closes into
-    benchmark_history. Returns the ids of the seed benchmarks."""
+    benchmark_history. Returns the ids of the seed benchmarks, and reports the
+    ``row_counts`` of both tables."""
     seed_df = bm.seeds_frame(store.spark, seeds)
     index = bm.upsert_benchmarks(store.read("benchmark_index"), seed_df, lit_ts(ts)).checkpoint(eager=True)
     store.replace("benchmark_index", index)
@@ -402,6 +432,8 @@ def load_benchmarks(
     hist = store.read("benchmark_history")
     merged = bm.upsert_index_values(hist, values, lit_ts(ts), max_id(hist, "history_id"))
     store.replace("benchmark_history", merged.checkpoint(eager=True))
+    loaded = {name: store.read(name) for name in ("benchmark_index", "benchmark_history")}
+    publish_report(store.root, "load_benchmarks", row_counts=reports.table_counts(loaded))
     return seed_ids.select("benchmark_id")
 
 

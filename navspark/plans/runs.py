@@ -80,7 +80,10 @@ def tag_feed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def profile_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return feeds.profile_feed(_t(spark, tables_dir, "nav_feed_lines"))
+    """Line counts per file; sample lines of each file are left as the report's ``samples``."""
+    lines = _t(spark, tables_dir, "nav_feed_lines")
+    jobs.publish_report(new_run_dir(spark, "profile_feed"), "profile_feed", samples=feeds.profile_samples(lines))
+    return feeds.profile_feed(lines)
 
 
 def history_folder_files(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -624,11 +627,14 @@ def export_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def export_history_external(spark: SparkSession, tables_dir: str, url: str | None = None, table: str = "nav_history") -> DataFrame:
     """Rows of the history folder, read leniently with scheme names, as
-    appended to an external database table over JDBC when ``url`` is given."""
+    appended to an external database table over JDBC when ``url`` is given.
+    Rows per file and their totals are left as the report's ``summary``."""
     lines = under(_t(spark, tables_dir, "nav_feed_lines"), HISTORY_PREFIX)
     rows = feeds.parse_history(lines, feeds.HISTORY_LENIENT).select(
         "scheme_code", "scheme_name", "nav_date", "nav", "repurchase_price", "sale_price", "amc_code"
     )
     if url:
         append_jdbc(rows, url, table)
+    report_dir = new_run_dir(spark, "export_history_external")
+    jobs.publish_report(report_dir, "export_history_external", summary=feeds.load_summary(lines, feeds.HISTORY_LENIENT))
     return rows
