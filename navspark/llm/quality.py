@@ -3,7 +3,7 @@
 A document is kept if it passes every rule, so it can stop at the first one it
 fails. Each rule's cost and the share that it rejects are measured on a sample;
 the rules then run in the order of rejections per cost. The order changes how
-long the job takes and never its result.
+long the job takes and never which documents are kept.
 """
 
 from __future__ import annotations
@@ -115,9 +115,10 @@ def apply_quality_rules(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     Returns ``doc_id``, the statistics, ``base_failed`` (under 50 words, or
     more than half of them in repeated three-word runs), ``kept`` (it passes
     the base and every rule) and ``failed_rule``, the first in the cascade
-    that it fails, null when kept or failed by the base. Null, empty and
-    wordless texts fail the base. Other columns are ignored, whatever their
-    names.
+    that it fails, null when kept or failed by the base. Which one that is can
+    differ between runs for a document that fails several, as costs are
+    measured anew. Null, empty and wordless texts fail the base. Other columns
+    are ignored, whatever their names.
     """
     statistics = text_statistics(docs, id_col, text_col)
     base_failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
