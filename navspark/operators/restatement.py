@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from navspark.functions import sql as _q
 from navspark.functions.returns import pct_change
+from navspark.operators.sizing import spread
 
 PUBLISHED_AFTER_DAYS = 10
 
@@ -55,7 +56,8 @@ def restated_returns(nav: DataFrame, report_dates: Sequence[date], published_aft
     published = [F.lit(datetime.combine(r + timedelta(days=published_after_days), time())).cast("timestamp_ntz") for r in reports]
     ends = sorted({*reports, *map(year_before, reports)})
     later = Window.partitionBy("scheme_code", "nav_date").orderBy("nav_id").rowsBetween(1, Window.unboundedFollowing)
-    rows = nav.where(F.col("nav_date") <= reports[-1]).select("nav_id", "scheme_code", "nav_date", "nav", "created_at").repartition("scheme_code")
+    rows = nav.where(F.col("nav_date") <= reports[-1]).select("nav_id", "scheme_code", "nav_date", "nav", "created_at")
+    rows = spread(rows, "scheme_code")
     rows = rows.withColumn("replaced_at", F.min("created_at").over(later)).where("nav > 0")
     # A row is known to the reports numbered from known_from to before known_to; the number after the last stands for now.
     now = len(reports)
