@@ -8,12 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from navspark import schemas
-from navspark.operators import restatement, risk, sizing
+from navspark.operators import restatement, returns, risk, sizing
 
 FROM, TO = date(2024, 1, 1), date(2024, 1, 5)
 REPORTS = {
     "max_drawdown": lambda t: risk.max_drawdown(t["nav_history"]),
     "restated_returns": lambda t: restatement.restated_returns(t["nav_history"], [TO]),
+    "returns_between": lambda t: returns.returns_between(t["nav_history"], FROM, TO),
 }
 
 
