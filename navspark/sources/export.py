@@ -28,6 +28,9 @@ CSV_OPTIONS = {
     "encoding": "UTF-8",
 }
 
+ROWS_PER_FILE = 1_000_000
+"""Values may hold line breaks, so a file is read by one task; this bounds what that task reads."""
+
 
 def ddl(schema: StructType) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
@@ -43,7 +46,7 @@ def null_mark(df: DataFrame) -> str:
 def write_exported(df: DataFrame, out_dir: str, name: str) -> None:
     spark = df.sparkSession
     mark = null_mark(df)
-    df.write.mode("overwrite").options(**CSV_OPTIONS, nullValue=mark).csv(f"{out_dir}/data/{name}")
+    df.write.mode("overwrite").options(**CSV_OPTIONS, nullValue=mark, maxRecordsPerFile=ROWS_PER_FILE).csv(f"{out_dir}/data/{name}")
     for kind, text in (("schema", ddl(df.schema)), ("null_mark", mark)):
         spark.createDataFrame([(text,)], "value string").coalesce(1).write.mode("overwrite").text(f"{out_dir}/{kind}/{name}")
 

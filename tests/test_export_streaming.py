@@ -12,6 +12,7 @@ from navspark import schemas
 from navspark.operators import feeds
 from navspark.plans import jobs
 from navspark.session import new_run_dir
+from navspark.sources import export
 from navspark.sources.export import export_tables, read_exported
 from navspark.sources.feeds import latest_folder_date
 from navspark.sources.tables import TableStore
@@ -35,6 +36,15 @@ def test_export_reads_back_equal(spark):
     assert sorted(back.collect(), key=lambda r: r["id"]) == sorted(df.collect(), key=lambda r: r["id"])
 
 
+def test_export_bounds_the_rows_of_a_file(spark, monkeypatch):
+    monkeypatch.setattr(export, "ROWS_PER_FILE", 10)
+    out = new_run_dir(spark, "test-export")
+    export_tables(spark, {"t": spark.range(25).coalesce(1)}, out)
+    back = read_exported(spark, out, "t")
+    assert sorted(r["count"] for r in back.groupBy(F.input_file_name()).count().collect()) == [5, 10, 10]
+    assert sorted(r["id"] for r in back.collect()) == list(range(25))
+
+
 def _listing(day: str, rows: list[str]) -> list[tuple[str, int, str]]:
     path = f"landing/amfi/latest/{day}/drop1/NAVAll.txt"
     lines = ["Scheme Code;ISIN;ISIN;Scheme Name;NAV;Repurchase;Sale;Date", "Lark Capital Mutual Fund", *rows]
