@@ -15,6 +15,7 @@ REPORTS = {
     "max_drawdown": lambda t: risk.max_drawdown(t["nav_history"]),
     "restated_returns": lambda t: restatement.restated_returns(t["nav_history"], [TO]),
     "returns_between": lambda t: returns.returns_between(t["nav_history"], FROM, TO),
+    "recompute_returns": lambda t: returns.recompute_returns(t["nav_history"]),
 }
 
 
