@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from navspark import schemas
-from navspark.operators import restatement, returns, risk, sizing
+from navspark.operators import maintenance, restatement, returns, risk, sizing
 
 FROM, TO = date(2024, 1, 1), date(2024, 1, 5)
 REPORTS = {
@@ -16,6 +16,7 @@ REPORTS = {
     "restated_returns": lambda t: restatement.restated_returns(t["nav_history"], [TO]),
     "returns_between": lambda t: returns.returns_between(t["nav_history"], FROM, TO),
     "recompute_returns": lambda t: returns.recompute_returns(t["nav_history"]),
+    "upsert_counts": lambda t: maintenance.upsert_counts(t["nav_history"], t["current_nav"]),
 }
 
 
@@ -29,4 +30,5 @@ def test_history_is_dealt_out_by_its_rows(spark, monkeypatch, capsys, name):
     )
     tables["nav_history"] = tables["nav_history"].unionByName(rows, allowMissingColumns=True)
     REPORTS[name](tables).explain()
-    assert ", 30), REPARTITION_BY_NUM" in capsys.readouterr().out
+    parts = 31 if name == "upsert_counts" else 30
+    assert f", {parts}), REPARTITION_BY_NUM" in capsys.readouterr().out
