@@ -8,13 +8,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from navspark import schemas
-from navspark.operators import maintenance, restatement, returns, risk, sizing
+from navspark.operators import fit, maintenance, restatement, returns, risk, sizing
 
 FROM, TO = date(2024, 1, 1), date(2024, 1, 5)
 REPORTS = {
     "max_drawdown": lambda t: risk.max_drawdown(t["nav_history"]),
     "restated_returns": lambda t: restatement.restated_returns(t["nav_history"], [TO]),
     "returns_between": lambda t: returns.returns_between(t["nav_history"], FROM, TO),
+    "best_fit_benchmark": lambda t: fit.best_fit_benchmark(t["nav_history"], t["benchmark_history"], t["scheme_benchmark_mapping"], FROM, TO),
     "recompute_returns": lambda t: returns.recompute_returns(t["nav_history"]),
     "upsert_counts": lambda t: maintenance.upsert_counts(t["nav_history"], t["current_nav"]),
 }
