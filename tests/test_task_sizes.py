@@ -16,6 +16,7 @@ REPORTS = {
     "restated_returns": lambda t: restatement.restated_returns(t["nav_history"], [TO]),
     "returns_between": lambda t: returns.returns_between(t["nav_history"], FROM, TO),
     "best_fit_benchmark": lambda t: fit.best_fit_benchmark(t["nav_history"], t["benchmark_history"], t["scheme_benchmark_mapping"], FROM, TO),
+    "growth_comparison": lambda t: returns.growth_comparison(t["nav_history"], t["scheme_benchmark_mapping"], t["benchmark_history"]),
     "recompute_returns": lambda t: returns.recompute_returns(t["nav_history"]),
     "upsert_counts": lambda t: maintenance.upsert_counts(t["nav_history"], t["current_nav"]),
 }
