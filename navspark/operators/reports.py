@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from navspark.operators.ids import keep_last
+from navspark.operators.sizing import spread
 from navspark.sources.feeds import dated_feed_date, file_name, history_amc_code, history_file_accepted
 
 
@@ -67,8 +68,7 @@ def day_return_quantiles(nav: DataFrame, accuracy: int = 10000) -> DataFrame:
     # aggregation) and the window; the per-code aggregation merges sketches
     # map-side, so the hot code is no heavier than the others.
     s = (
-        nav.select("nav_id", "scheme_code", "nav_date", "nav", "amc_code")
-        .repartition("scheme_code")
+        spread(nav.select("nav_id", "scheme_code", "nav_date", "nav", "amc_code"), "scheme_code")
         .groupBy("scheme_code", "nav_date")
         .agg(F.max_by("nav", "nav_id").alias("nav"), F.max_by("amc_code", "nav_id").alias("amc_code"))
     )

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from navspark import schemas
-from navspark.operators import fit, maintenance, performance, restatement, returns, risk, sizing
+from navspark.operators import fit, maintenance, performance, reports, restatement, returns, risk, sizing
 
 FROM, TO = date(2024, 1, 1), date(2024, 1, 5)
 REPORTS = {
@@ -19,6 +19,7 @@ REPORTS = {
     "growth_comparison": lambda t: returns.growth_comparison(t["nav_history"], t["scheme_benchmark_mapping"], t["benchmark_history"]),
     "recompute_returns": lambda t: returns.recompute_returns(t["nav_history"]),
     "rolling_returns": lambda t: performance.rolling_returns(t["nav_history"]),
+    "day_return_quantiles": lambda t: reports.day_return_quantiles(t["nav_history"]),
     "upsert_counts": lambda t: maintenance.upsert_counts(t["nav_history"], t["current_nav"]),
 }
 
