@@ -20,6 +20,7 @@ REPORTS = {
     "recompute_returns": lambda t: returns.recompute_returns(t["nav_history"]),
     "rolling_returns": lambda t: performance.rolling_returns(t["nav_history"]),
     "day_return_quantiles": lambda t: reports.day_return_quantiles(t["nav_history"]),
+    "direct_vs_regular": lambda t: performance.direct_vs_regular(t["nav_history"], t["mutual_fund_scheme"], TO, FROM),
     "upsert_counts": lambda t: maintenance.upsert_counts(t["nav_history"], t["current_nav"]),
 }
 
