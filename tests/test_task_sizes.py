@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from navspark import schemas
-from navspark.operators import fit, maintenance, performance, reports, restatement, returns, risk, sizing
+from navspark.operators import fit, maintenance, performance, reports, restatement, returns, risk, scorecard, sizing
 
 FROM, TO = date(2024, 1, 1), date(2024, 1, 5)
 REPORTS = {
@@ -22,6 +22,7 @@ REPORTS = {
     "day_return_quantiles": lambda t: reports.day_return_quantiles(t["nav_history"]),
     "direct_vs_regular": lambda t: performance.direct_vs_regular(t["nav_history"], t["mutual_fund_scheme"], TO, FROM),
     "upsert_counts": lambda t: maintenance.upsert_counts(t["nav_history"], t["current_nav"]),
+    "fund_scorecard": lambda t: scorecard.fund_scorecard(t["nav_history"], t["mutual_fund_scheme"], t["mutual_fund_company"], TO),
 }
 
 
