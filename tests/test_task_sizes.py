@@ -23,6 +23,7 @@ REPORTS = {
     "direct_vs_regular": lambda t: performance.direct_vs_regular(t["nav_history"], t["mutual_fund_scheme"], TO, FROM),
     "upsert_counts": lambda t: maintenance.upsert_counts(t["nav_history"], t["current_nav"]),
     "fund_scorecard": lambda t: scorecard.fund_scorecard(t["nav_history"], t["mutual_fund_scheme"], t["mutual_fund_company"], TO),
+    "category_returns": lambda t: risk.category_returns(t["nav_history"], t["mutual_fund_scheme"], TO),
     "trailing_period_returns": lambda t: returns.trailing_period_returns(t["nav_history"], TO),
 }
 
