@@ -11,6 +11,8 @@ Large groups stay cheap. Documents with equal sets are collapsed before any
 table is built. Members of a bucket are compared with one hub, not with each
 other; a bucket is looked at again only while its members still lie in
 different components, and after a few hubs what is left is compared in full.
+In a crowded bucket, only members that share enough of their differences from
+the hub are compared, since no others can be alike.
 The hub is the member that shares most buckets with most documents, which is
 where edited copies of one text put their original.
 """
@@ -22,7 +24,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from navspark.llm.graph import connected_components
@@ -35,6 +37,8 @@ ROWS = 3
 """Minhashes in each hash, so that a table's key holds twice as many."""
 HUB_ROUNDS = 1
 """Times that a bucket's members are compared with one hub before what is left is compared in full."""
+CROWDED = 50
+"""Members from which on a bucket's remaining pairs are found by their differences from the hub."""
 MARKS = 256
 """Further minhashes of which ``MARK_BITS`` bits each are kept, to tell apart a bucket's members that are not alike."""
 MARK_BITS = 3
@@ -200,7 +204,15 @@ def _links(texts: DataFrame, distinct: DataFrame, min_percent: int, shingle_word
         if round_no < HUB_ROUNDS:
             pairs = members.join(hubs, "bucket").where(alike)
         else:
-            pairs = _remaining_pairs(members, hubs.select("bucket"), min_percent, alike)
+            held = members.join(hubs.select("bucket"), "bucket")
+            hub = F.min_by("doc_id", F.struct(-F.col("reach"), "doc_id")).alias("hub")
+            sizes = stored(held.groupBy("bucket").agg(F.count("*").alias("n"), hub), "sizes")
+            pairs = _remaining_pairs(members, sizes.where(F.col("n") < CROWDED).select("bucket"), min_percent, alike)
+            pairs = pairs.select("doc_id", "other_doc_id")
+            crowds = members.join(sizes.where(F.col("n") >= CROWDED), "bucket")
+            crowds = stored(crowds.select("hub", "doc_id", "part").distinct(), "crowds")
+            if not crowds.isEmpty():
+                pairs = pairs.unionByName(_pairs_by_differences(texts, crowds, min_percent, shingle_words))
         pairs = pairs.select(F.least("doc_id", "other_doc_id").alias("a"), F.greatest("doc_id", "other_doc_id").alias("b"))
         pairs = stored(pairs.distinct().join(tested, ["a", "b"], "left_anti"), "pairs")
         if pairs.isEmpty():
@@ -266,13 +278,47 @@ def _remaining_pairs(members: DataFrame, buckets: DataFrame, min_percent: int, a
     return held.withColumn("step", step).join(few, ["bucket", "step"]).where(once & alike & ~F.arrays_overlap("earlier", "other_earlier"))
 
 
+def _pairs_by_differences(texts: DataFrame, crowds: DataFrame, min_percent: int, shingle_words: int) -> DataFrame:
+    """Pairs of different components around one hub that can be similar enough; none that is gets lost.
+
+    ``crowds`` has ``hub``, ``doc_id`` and ``part``. Two sets differ in what only one of them has changed against the
+    hub's, so similar ones share at least ``(d + d' - (n + n') * (100 - p) / (100 + p)) / 2`` of their ``d`` and ``d'``
+    differences, with ``n`` and ``n'`` shingles and ``p`` the least percentage. That is above zero unless both are
+    similar to the hub, which connects them. Differences are put in order, the rarest first. The first one
+    that a pair shares must leave enough of them from there on, on both sides.
+    """
+    wanted = crowds.select("doc_id").unionByName(crowds.select(F.col("hub").alias("doc_id"))).distinct()
+    sets = _stored_sets(texts, wanted, shingle_words)
+    both = crowds.join(sets, "doc_id").join(sets.select(F.col("doc_id").alias("hub"), F.col("shingles").alias("of_hub")), "hub")
+    changes = F.concat(F.array_except("shingles", "of_hub"), F.array_except("of_hub", "shingles"))
+    n, of_hub = F.size("shingles").cast("long"), F.size("of_hub").cast("long")
+    near, far = 100 - min_percent, 100 + min_percent
+    changed = both.select("hub", "doc_id", "part", n.alias("n"), of_hub.alias("n_hub"), changes.alias("changes"))
+    # ``slack`` is how much a member adds to twice the number of differences to share, times ``far``.
+    changed = changed.withColumn("d", F.size("changes").cast("long")).withColumn("slack", F.col("d") * far - F.col("n") * near)
+    changed = stored(changed.withColumn("apart", F.col("slack") > F.col("n_hub") * near), "changes")
+    to_hub = changed.where("not apart and doc_id <> hub").select("doc_id", F.col("hub").alias("other_doc_id"))
+    each = changed.select("hub", "doc_id", "part", "n_hub", "slack", "apart", F.explode("changes").alias("change"))
+    common = each.groupBy("hub", "change").agg(F.count("*").alias("holders")).where("holders > 1")
+    left = F.row_number().over(Window.partitionBy("hub", "doc_id").orderBy(F.desc("holders"), "change"))
+    ranked = stored(each.join(common, ["hub", "change"]).withColumn("left", left.cast("long") * 2 * far), "common")
+    # One of a pair is not similar to the hub, which sets the least that the other has to share.
+    other = ranked.where(F.col("left") > F.col("slack") + F.col("n_hub") * near)
+    other = other.select("hub", "change", *[F.col(c).alias(f"other_{c}") for c in ("doc_id", "part", "slack", "left")])
+    enough = F.least("left", "other_left") >= F.col("slack") + F.col("other_slack")
+    met = ranked.where("apart").join(other, ["hub", "change"]).where(enough & (F.col("part") != F.col("other_part")))
+    return to_hub.unionByName(met.select("doc_id", "other_doc_id"))
+
+
+def _stored_sets(texts: DataFrame, wanted: DataFrame, shingle_words: int) -> DataFrame:
+    found = texts.join(wanted, "doc_id", "left_semi").mapInArrow(_shingle_sets(shingle_words), "doc_id long, shingles array<long>")
+    return stored(found, "shingles")
+
+
 def _verified(texts: DataFrame, pairs: DataFrame, min_percent: int, shingle_words: int) -> DataFrame:
     """The pairs whose full shingle sets are similar enough."""
     wanted = pairs.select(F.col("a").alias("doc_id")).unionByName(pairs.select(F.col("b").alias("doc_id"))).distinct()
-    sets = stored(
-        texts.join(wanted, "doc_id", "left_semi").mapInArrow(_shingle_sets(shingle_words), "doc_id long, shingles array<long>"),
-        "shingles",
-    )
+    sets = _stored_sets(texts, wanted, shingle_words)
     left = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("of_a"))
     right = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("of_b"))
     both = pairs.join(left, "a").join(right, "b").select("a", "b", "of_a", "of_b")

@@ -5,6 +5,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from navspark.llm import neardup
 from navspark.llm.decontaminate import benchmark_hits
 from navspark.llm.graph import connected_components
 from navspark.llm.neardup import near_duplicates
@@ -37,6 +38,30 @@ def test_classes_equal_those_over_all_pairs(spark):
     assert all(r["n_shingles"] == len(brute.shingles(docs[i])) and r["kept"] == (r["component_id"] == i) for i, r in got.items())
 
 
+def test_edited_copies_of_one_text_are_not_all_compared(spark, monkeypatch):
+    rng = random.Random(11)
+    base = brute.prose(rng, 150)
+    texts = [base, *(brute.edited(rng, base, k) for k in [1, 2] * 30 + [4, 5] * 60)]
+    texts += [brute.edited(rng, t, 1) for t in texts[-15:]]
+    docs, compared, verified = dict(enumerate(texts)), [], neardup._verified
+
+    def counted(texts, pairs, *args):
+        compared.append(pairs.count())
+        return verified(texts, pairs, *args)
+
+    monkeypatch.setattr(neardup, "_verified", counted)
+    got = {r["doc_id"]: r["component_id"] for r in near_duplicates(_frame(spark, docs), min_percent=80).collect()}
+    assert got == brute.classes(docs, 80) and len(set(got.values())) > 50
+    assert compared[-1] < 2 * len(docs)
+
+
+def test_classes_in_crowded_buckets_equal_those_over_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(neardup, "CROWDED", 2)
+    docs = _documents(random.Random(12))
+    got = {r["doc_id"]: r["component_id"] for r in near_duplicates(_frame(spark, docs), min_percent=85).collect()}
+    assert got == brute.classes(docs, 85)
+
+
 def test_passages_cover_words_that_earlier_documents_hold(spark):
     docs = _documents(random.Random(6))
     found = {i: set() for i in docs}
